@@ -75,11 +75,12 @@ def cap_hits(hits: DataFrame, k: int = 100, by: Sequence[str] = ("component",))
             .filter(F.col("rank") <= k))
 
 
-def chunk_hits(hits: DataFrame, chunk_size: int, by: Sequence[str] = ("component",)) -> DataFrame:
+def chunk_hits(hits: DataFrame, chunk_size: int, by: Sequence[str] = ("component",),
+               partitions: int | None = None) -> DataFrame:
     """Number every hit of a group oldest first and cut the groups into chunks of
     ``chunk_size``: ``chunk`` 0 holds the first ones.  Large groups are ranked in
     parallel (range partitioning), never in one task."""
-    ranked = ordered_rank(hits, list(by), oldest_first(), out="rank")
+    ranked = ordered_rank(hits, list(by), oldest_first(), out="rank", partitions=partitions)
     return ranked.withColumn("chunk", F.floor((F.col("rank") - 1) / chunk_size).cast("int"))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,15 +29,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set on the context).
 
     Jobs that cut lineage or write intermediate tables put them here, so that they
-    survive the loss of an executor.  Raises when no folder is configured.
+    survive the loss of an executor.  A local-mode session with no folder configured
+    gets a fresh temporary one; any other session must configure it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "no shared folder configured: set spark.checkpoint.dir or call "
-            "sparkContext.setCheckpointDir(...)")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "no shared folder configured: set spark.checkpoint.dir or call "
+                "sparkContext.setCheckpointDir(...)")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="pipewatch-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -48,5 +52,6 @@ def fresh_work_dir(spark: SparkSession, name: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the context at the configured checkpoint root for ``DataFrame.checkpoint``."""
     sc = spark.sparkContext
+    root = checkpoint_root(spark)
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(checkpoint_root(spark))
+        sc.setCheckpointDir(root)
