@@ -122,3 +122,31 @@ def duplicate_incidents(incident_docs: DataFrame) -> DataFrame:
                    F.count(F.lit(1)).alias("copies")))
     return (groups.filter(F.col("copies") >= 2)
             .select(F.col("incident_ids")[0].alias("keep_id"), "incident_ids", "copies"))
+
+
+MERGE_COLUMNS = ["doc_id", "component", "date", "errorcode", "message", "origin"]
+
+
+def stored_for_merge(event_docs: DataFrame) -> DataFrame:
+    """Indexed events in the merge table's form (four-digit-year dates, origin stored)."""
+    return event_docs.select("doc_id", "component", expand_year(F.col("date")).alias("date"),
+                             "errorcode", "message", F.lit("stored").alias("origin"))
+
+
+def merge_events(table: DataFrame, new_events: DataFrame) -> DataFrame:
+    """Merge newly ingested events into the event table by record identity
+    (component, date, errorcode, message).  Rows already in the table win and keep
+    their id and origin; a new row is added only when no row has its identity.  Rows
+    with no component or no date never match anything.  Merging the result again
+    with the same new events gives the same table."""
+    new = new_events.select(F.col("event_id").alias("doc_id"), "component",
+                            expand_year(F.col("date")).alias("date"), "errorcode", "message",
+                            F.lit("new").alias("origin"))
+    both = (table.select(*MERGE_COLUMNS).withColumn("_prio", F.lit(0))
+            .unionByName(new.withColumn("_prio", F.lit(1))))
+    alone = F.col("component").isNull() | F.col("date").isNull()
+    keyed = both.withColumn("_alone", F.when(alone, F.col("doc_id")))
+    best = (keyed.groupBy("_alone", "component", "date", "errorcode", "message")
+            .agg(F.min(F.struct("_prio", "doc_id", "origin")).alias("_w")))
+    return best.select(F.col("_w.doc_id").alias("doc_id"), "component", "date", "errorcode",
+                       "message", F.col("_w.origin").alias("origin"))
