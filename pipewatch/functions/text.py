@@ -53,14 +53,40 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
 
 
+def _plain_word(term: str) -> bool:
+    return bool(term) and all(c.isalnum() or c == "_" for c in term)
+
+
+def token_regex(term: str) -> str:
+    """A case-insensitive pattern that finds ``term`` only where it is a whole token:
+    no word character next to it, and no joining punctuation that would extend it
+    (a '.', ':' or apostrophe followed by a letter, or a '.', ',', ';' or apostrophe
+    followed by a digit, on the side where the term has a letter or digit)."""
+    before = [r"(?<![\p{L}\p{N}_])"]
+    after = [r"(?![\p{L}\p{N}_])"]
+    first, last = term[0], term[-1]
+    if first.isalpha():
+        before.append(r"(?<!\p{L}[.:'])")
+    if first.isdigit():
+        before.append(r"(?<!\p{N}[.,;'])")
+    if last.isalpha():
+        after.append(r"(?![.:']\p{L})")
+    if last.isdigit():
+        after.append(r"(?![.,;']\p{N})")
+    return "(?iu)" + "".join(before) + r"\Q" + term + r"\E" + "".join(after)
+
+
 def has_token(text: Column, term: str) -> Column:
     """True when ``text`` has a token equal to ``term`` ignoring case; null text is false.
 
-    A cheap substring test runs first so the tokenizer only sees likely matches.
+    For a plain word one regex scan with token boundaries answers it, without
+    copying or splitting the text; other terms are compared against the token list.
     """
+    if _plain_word(term):
+        return F.coalesce(text.rlike(token_regex(term)), F.lit(False))
     t = term.lower()
-    low = F.lower(text)
-    return F.coalesce(low.contains(t) & F.array_contains(tokens(text), t), F.lit(False))
+    return F.coalesce(F.lower(text).contains(t) & F.array_contains(tokens(text), t),
+                      F.lit(False))
 
 
 def contains_text(text: Column, needle: str) -> Column:

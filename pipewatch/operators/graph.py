@@ -132,39 +132,65 @@ def match_vertices(g: Graph, label: str | None = None, name: str | None = None)
     return out
 
 
+def labelled_edges(g: Graph) -> DataFrame:
+    """Distinct edges whose two ends exist, with both ends' label and name."""
+    v = g.vertices
+    src = v.select(F.col("vertex_id").alias("src"), F.col("label").alias("src_label"),
+                   F.col("name").alias("src_name"))
+    dst = v.select(F.col("vertex_id").alias("dst"), F.col("label").alias("dst_label"),
+                   F.col("name").alias("dst_name"))
+    return g.edges.distinct().join(src, "src").join(dst, "dst")
+
+
 def owner_candidates(g: Graph) -> DataFrame:
-    """(component, owner_id, value): vertices with an OWNS edge into a component."""
-    e = g.distinct_edges().filter(F.col("rel") == "OWNS")
-    comp = g.components().withColumnRenamed("vertex_id", "dst")
-    names = g.vertices.select(F.col("vertex_id").alias("src"), F.col("name").alias("value"))
-    return (e.join(comp, "dst", "inner").join(names, "src", "inner")
-            .select("component", F.col("src").alias("value_id"), "value").distinct())
-
-
-def facet_candidates(g: Graph, first_rel: str, second_rel: str, concept: str) -> DataFrame:
-    """(component, value_id, value): vertices x with component -[first_rel]- x and
-    x -[second_rel]- the Element named ``concept``, edges taken in either direction."""
-    sym = g.symmetric_edges()
-    concept_ids = (g.vertices.filter((F.col("label") == "Element") & (F.col("name") == concept))
-                   .select(F.col("vertex_id").alias("b")))
-    hop2 = (sym.filter(F.col("rel") == second_rel).join(concept_ids, "b", "left_semi")
-            .select(F.col("a").alias("x")).distinct())
-    comp = g.components().withColumnRenamed("vertex_id", "a")
-    hop1 = (sym.filter(F.col("rel") == first_rel).join(comp, "a", "inner")
-            .select("component", F.col("b").alias("x")))
-    names = g.vertices.select(F.col("vertex_id").alias("x"), F.col("name").alias("value"))
-    return (hop1.join(hop2, "x", "left_semi").join(names, "x", "inner")
-            .select("component", F.col("x").alias("value_id"), "value").distinct())
+    """(component, value_id, value): vertices with an OWNS edge into a component."""
+    e = labelled_edges(g).filter((F.col("rel") == "OWNS") & (F.col("dst_label") == PIPELINE))
+    return e.select(F.col("dst_name").alias("component"), F.col("src").alias("value_id"),
+                    F.col("src_name").alias("value")).distinct()
+
+
+def all_facet_candidates(g: Graph) -> DataFrame:
+    """(component, field, value_id, value) for every taxonomy facet at once: vertices x
+    with component -[first]- x and x -[second]- the facet's concept, either direction.
+    One self-join of the labelled edges answers all facets."""
+    e = labelled_edges(g)
+    fwd = e.select(F.col("src").alias("a"), F.col("src_label").alias("a_label"),
+                   F.col("src_name").alias("a_name"), "rel", F.col("dst").alias("b"),
+                   F.col("dst_label").alias("b_label"), F.col("dst_name").alias("b_name"))
+    rev = e.select(F.col("dst").alias("a"), F.col("dst_label").alias("a_label"),
+                   F.col("dst_name").alias("a_name"), "rel", F.col("src").alias("b"),
+                   F.col("src_label").alias("b_label"), F.col("src_name").alias("b_name"))
+    sym = fwd.unionByName(rev)
+    second = F.lit(False)
+    for _, _, rel2, concept in FACETS:
+        second = second | ((F.col("rel") == rel2) & (F.col("b_name") == concept))
+    hop2 = (sym.filter((F.col("b_label") == "Element") & second)
+            .select(F.col("a").alias("x"), F.col("rel").alias("rel2"),
+                    F.col("b_name").alias("concept")).distinct())
+    firsts = sorted({rel1 for _, rel1, _, _ in FACETS})
+    hop1 = (sym.filter((F.col("a_label") == PIPELINE) & F.col("rel").isin(*firsts))
+            .select(F.col("a_name").alias("component"), F.col("rel").alias("rel1"),
+                    F.col("b").alias("x"), F.col("b_name").alias("value")))
+    field = F.lit(None).cast("string")
+    for name, rel1, rel2, concept in FACETS:
+        field = F.when((F.col("rel1") == rel1) & (F.col("rel2") == rel2)
+                       & (F.col("concept") == concept), F.lit(name)).otherwise(field)
+    paired = hop1.join(hop2, "x").withColumn("field", field).filter(F.col("field").isNotNull())
+    return paired.select("component", "field", F.col("x").alias("value_id"), "value").distinct()
+
+
+def facet_candidates(g: Graph, field: str) -> DataFrame:
+    """(component, value_id, value) for one facet."""
+    return (all_facet_candidates(g).filter(F.col("field") == field)
+            .select("component", "value_id", "value"))
 
 
 def upstream_neighbors(g: Graph) -> DataFrame:
     """Distinct (component, predecessor): components with an edge of any type into it."""
-    names = g.components()
-    e = g.pipeline_edges()
-    return (e.join(names.select(F.col("vertex_id").alias("dst"), "component"), "dst")
-            .join(names.select(F.col("vertex_id").alias("src"),
-                               F.col("component").alias("predecessor")), "src")
-            .select("component", "predecessor").distinct())
+    e = labelled_edges(g).filter((F.col("src_label") == PIPELINE)
+                                 & (F.col("dst_label") == PIPELINE))
+    return e.select(F.col("dst_name").alias("component"),
+                    F.col("src_name").alias("predecessor")).distinct()
 
 
 def downstream_neighbors(g: Graph) -> DataFrame:
@@ -187,8 +213,7 @@ def component_owner(g: Graph) -> DataFrame:
 
 def component_facet(g: Graph, field: str) -> DataFrame:
     """(component, <field>, n_values) for one taxonomy facet."""
-    spec = {f: (a, b, c) for f, a, b, c in FACETS}[field]
-    picked = _pick(facet_candidates(g, *spec), field, "n_values")
+    picked = _pick(facet_candidates(g, field), field, "n_values")
     out = g.component_names().join(picked, "component", "left")
     return out.select("component", field,
                       F.coalesce(F.col("n_values"), F.lit(0)).cast("long").alias("n_values"))
@@ -196,10 +221,8 @@ def component_facet(g: Graph, field: str) -> DataFrame:
 
 def all_candidates(g: Graph) -> DataFrame:
     """(component, field, value) for every profile field and every candidate value."""
-    parts = [owner_candidates(g).select("component", F.lit("owner").alias("field"), "value")]
-    for field, a, b, c in FACETS:
-        parts.append(facet_candidates(g, a, b, c)
-                     .select("component", F.lit(field).alias("field"), "value"))
+    parts = [owner_candidates(g).select("component", F.lit("owner").alias("field"), "value"),
+             all_facet_candidates(g).select("component", "field", "value")]
     parts.append(upstream_neighbors(g).select("component", F.lit("predecessor").alias("field"),
                                               F.col("predecessor").alias("value")))
     parts.append(downstream_neighbors(g).select("component", F.lit("successor").alias("field"),
