@@ -69,9 +69,16 @@ def assemble_records(lines: DataFrame, start_pattern: str = T.HEADER_PATTERN,
     """
     deduped = _dedupe(lines, block_size)
     header = F.coalesce(F.col("line").rlike(start_pattern), F.lit(False))
+    # Last header of each block, aggregated map-side from the raw lines: copies of a
+    # line do not change it, so this needs no de-duplication and only a tiny shuffle.
+    raw_header = F.coalesce(T.clean_line(F.col("line"), F.col("line_no")).rlike(start_pattern),
+                            F.lit(False))
+    summary = (lines.groupBy("source", block_of(F.col("line_no"), block_size).alias("_blk"))
+               .agg(F.max(F.when(raw_header, F.col("line_no"))).alias("_bval")))
     marked = running_value(deduped, ["source"], "line_no",
                            F.when(header, F.col("line_no")), "_start", how="last",
-                           inclusive=True, block_size=block_size, block_col="_blk")
+                           inclusive=True, block_size=block_size, block_col="_blk",
+                           summary=summary)
     marked = marked.withColumn("_start", F.coalesce(F.col("_start"), F.lit(0)))
     parts = F.array_sort(F.collect_list(F.struct("line_no", "line")))
     aggs = [F.min("component").alias("component"),
@@ -163,10 +170,14 @@ def oversized_records(records: DataFrame, max_lines: int = 100,
 
 def missing_line_ranges(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Maximal ranges of line numbers between 1 and a file's last line never delivered."""
-    present = (lines.select("source", "component", "line_no")
-               .groupBy("source", "line_no").agg(F.min("component").alias("component")))
+    blk = block_of(F.col("line_no"), block_size)
+    present = (lines.select("source", "component", "line_no", blk.alias("_blk"))
+               .groupBy("source", "_blk", "line_no").agg(F.min("component").alias("component")))
+    summary = (lines.groupBy("source", blk.alias("_blk"))
+               .agg(F.max("line_no").alias("_bval")))
     prev = running_value(present, ["source"], "line_no", F.col("line_no"), "_prev",
-                         how="last", inclusive=False, block_size=block_size)
+                         how="last", inclusive=False, block_size=block_size, block_col="_blk",
+                         summary=summary).drop("_blk")
     prev = prev.withColumn("_prev", F.coalesce(F.col("_prev"), F.lit(0)))
     gaps = prev.filter(F.col("line_no") - F.col("_prev") > 1)
     return gaps.select("source", "component",

@@ -33,7 +33,8 @@ def _join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
 
 def running_value(df: DataFrame, key: Sequence[str], pos: str, value: Column, out: str,
                   how: str = "last", inclusive: bool = True,
-                  block_size: int = DEFAULT_BLOCK, block_col: str | None = None) -> DataFrame:
+                  block_size: int = DEFAULT_BLOCK, block_col: str | None = None,
+                  summary: DataFrame | None = None) -> DataFrame:
     """Add ``out``: the last non-null (``how="last"``) or greatest (``how="max"``) value
     of ``value`` over the rows of the same ``key`` at earlier positions of ``pos``
     (and the row itself when ``inclusive``).
@@ -42,7 +43,10 @@ def running_value(df: DataFrame, key: Sequence[str], pos: str, value: Column, ou
     ``pos // block_size``; one small table of per-block summaries carries values from
     earlier blocks.  Positions should be unique per key for "last" to be well defined.
     Key columns must not be null.  Pass ``block_col`` to reuse a block column the input
-    already holds (and is partitioned on), which saves a shuffle.
+    already holds (and is partitioned on), which saves a shuffle.  ``summary`` may give
+    the per-block values (``key``, block column, ``_bval``) computed more cheaply
+    elsewhere, e.g. aggregated from the raw input before an expensive step; it must
+    hold a row for every block that has rows (``_bval`` null when nothing counts).
     """
     key = list(key)
     if block_col is None:
@@ -56,15 +60,16 @@ def running_value(df: DataFrame, key: Sequence[str], pos: str, value: Column, ou
             .rowsBetween(Window.unboundedPreceding, frame_end))
     if how == "last":
         local = F.last("_val", ignorenulls=True).over(w_in)
-        summary = F.max_by(F.col("_val"), F.when(F.col("_val").isNotNull(), F.col(pos)))
+        block_value = F.max_by(F.col("_val"), F.when(F.col("_val").isNotNull(), F.col(pos)))
     elif how == "max":
         local = F.max("_val").over(w_in)
-        summary = F.max("_val")
+        block_value = F.max("_val")
     else:
         raise ValueError(f"unknown how={how!r}")
     staged = staged.withColumn("_local", local)
 
-    blocks = staged.groupBy(*key, blk).agg(summary.alias("_bval"))
+    blocks = (staged.groupBy(*key, blk).agg(block_value.alias("_bval")) if summary is None
+              else summary.select(*key, blk, "_bval"))
     w_blk = Window.partitionBy(*key).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     carry_expr = (F.last("_bval", ignorenulls=True) if how == "last" else F.max("_bval"))
     blocks = blocks.withColumn("_carry", carry_expr.over(w_blk)).drop("_bval")
