@@ -3,6 +3,7 @@ incidents, the backlog drain and the multi-rule run, plus claim bookkeeping."""
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as _dt
 from collections.abc import Sequence
 
@@ -159,16 +160,33 @@ def rule_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 def run_rule(spark: SparkSession, event_docs: DataFrame, incident_docs: DataFrame, g: Graph,
              rule: Rule, incidents_path: str, run_id: int,
-             detected_at: _dt.datetime = DEFAULT_DETECTED_AT) -> DataFrame:
+             detected_at: _dt.datetime = DEFAULT_DETECTED_AT,
+             confirm: str = "before_cap") -> DataFrame:
     """One run of ``rule``: claim up to ``cap`` new hits per component and write one
     classified incident each into partition ``run_id`` of ``incidents_path``.
 
     Claims are the stored incidents' listings, the in-place flags and the incidents
     of earlier runs in the table; the write replaces the run's own partition only, so
-    a retry of the run leaves the table as it was.  Returns the run's incidents."""
+    a retry of the run leaves the table as it was.  Returns the run's incidents.
+
+    ``confirm="after_cap"`` applies the exact-text test after the cap, as the original
+    rule did: an incident then lists only the confirmed hits among the first ``cap``
+    word matches (possibly none), and unconfirmed matches stay unclaimed, so they are
+    capped again by every later run."""
     prior = claims_before(spark, incidents_path, run_id)
-    hits = D.passing_events(event_docs, incident_docs, rule, extra_claims=prior)
-    groups = D.group_hits(D.cap_hits(hits, rule.cap))
+    if confirm == "before_cap":
+        hits = D.passing_events(event_docs, incident_docs, rule, extra_claims=prior)
+        groups = D.group_hits(D.cap_hits(hits, rule.cap))
+    elif confirm == "after_cap":
+        words_only = dataclasses.replace(rule, substring=None)
+        hits = D.passing_events(event_docs, incident_docs, words_only, extra_claims=prior)
+        capped = D.cap_hits(hits, rule.cap)
+        if rule.substring is not None:
+            capped = capped.withColumn(
+                "doc_id", F.when(F.col("message").contains(rule.substring), F.col("doc_id")))
+        groups = D.group_hits(capped)
+    else:
+        raise ValueError(f"confirm must be 'before_cap' or 'after_cap', not {confirm!r}")
     incidents = with_incident_id(classify(groups, profiles(g), rule, detected_at), run_id)
     write_incidents(incidents.select(*INCIDENT_COLUMNS), incidents_path, run_id)
     return read_incidents(spark, incidents_path).filter(F.col("run_id") == run_id)

@@ -118,3 +118,28 @@ def test_search_must_not_passes_nulls(spark):
     assert [r.doc_id for r in got] == ["b"]
     got = D.search(df, [], [("loglevel", "error")]).collect()
     assert [r.doc_id for r in got] == ["a"]
+
+
+def test_confirming_after_the_cap_starves(spark):
+    """Lower-case matches fill the cap, so the confirmed hit is never claimed."""
+    import tempfile
+    from pipewatch.operators.graph import Graph
+    # Made-up indexed events for the test.
+    rows = [(f"d{i:03d}", "c1", f"hdfs slow {i}", f"2026-03-02 00:{i % 60:02d}:00",
+             f"{i:03d}", "ERROR") for i in range(3)]
+    rows.append(("z999", "c1", "HDFS write failed", "2026-03-03 00:00:00", "000", "ERROR"))
+    ev = spark.createDataFrame(rows, "doc_id string, component string, message string, "
+                                     "date string, errorcode string, loglevel string") \
+        .withColumn("partofincident", F.lit(None).cast("string")) \
+        .withColumn("tags", F.lit(None).cast("array<string>"))
+    inc = spark.createDataFrame([], "incident_id string, events array<string>")
+    g = Graph(spark.createDataFrame([], "vertex_id long, label string, name string"),
+              spark.createDataFrame([], "src long, rel string, dst long"))
+    rule = STORAGE_RULE.__class__(**{**STORAGE_RULE.__dict__, "cap": 3})
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/incidents"
+    first = P.run_rule(spark, ev, inc, g, rule, path, 1).collect()
+    assert [list(r.event_ids) for r in first] == [["z999"]]
+    path2 = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/incidents"
+    for run in (1, 2):
+        late = P.run_rule(spark, ev, inc, g, rule, path2, run, confirm="after_cap").collect()
+        assert [list(r.event_ids) for r in late] == [[]]
