@@ -249,3 +249,29 @@ def write_incidents_twice(spark: SparkSession, root: str) -> DataFrame:
         run_rule(spark, t.event_docs, t.incident_docs, g, rule, path, run_id)
     return read_incidents(spark, path).select("incident_id", "run_id", "component",
                                               "event_ids", "n_events")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the claim queries.
+CLAIM_PAIRS_SQL = """
+SELECT DISTINCT e.doc_id, i.incident_id
+FROM incident_docs i, UNNEST(i.events) AS e(doc_id)
+WHERE e.doc_id IS NOT NULL
+"""
+
+UNCLAIMED_EVENTS_SQL = """
+SELECT d.doc_id FROM event_docs d
+WHERE coalesce(d.partofincident = 'YES', false) = false
+  AND d.doc_id NOT IN (SELECT e.doc_id FROM incident_docs i, UNNEST(i.events) AS e(doc_id)
+                       WHERE e.doc_id IS NOT NULL)
+"""
+
+CLAIM_MARKS_SQL = """
+WITH c AS (SELECT e.doc_id, count(DISTINCT i.incident_id) AS n
+           FROM incident_docs i, UNNEST(i.events) AS e(doc_id)
+           WHERE e.doc_id IS NOT NULL GROUP BY 1)
+SELECT d.doc_id, c.n IS NOT NULL AS listed,
+       coalesce(d.partofincident = 'YES', false) AS flagged,
+       c.n IS NOT NULL OR coalesce(d.partofincident = 'YES', false) AS part_of_incident,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS n_incidents
+FROM event_docs d LEFT JOIN c USING (doc_id)
+"""

@@ -116,3 +116,34 @@ def infrastructure_error_counts(spark: SparkSession, root: str) -> DataFrame:
     """Error events per host through the components placed on it."""
     t = tables(spark, root)
     return _infra_errors(t.event_docs, G.hosts_of_components(graph(t)))
+
+
+# Reference SQL (DuckDB) for the owner lookup and the direct neighbours.
+COMPONENT_OWNER_SQL = """
+WITH e AS (SELECT DISTINCT src, rel, dst FROM graph_edges
+           WHERE src IN (SELECT vertex_id FROM graph_vertices)
+             AND dst IN (SELECT vertex_id FROM graph_vertices)),
+c AS (SELECT vertex_id, name AS component FROM graph_vertices WHERE label = 'DataPipeline'),
+o AS (SELECT c.component, v.vertex_id, v.name FROM e
+      JOIN c ON e.dst = c.vertex_id JOIN graph_vertices v ON e.src = v.vertex_id
+      WHERE e.rel = 'OWNS')
+SELECT c.component, min(o.name) AS owner, count(DISTINCT o.vertex_id) AS n_owners
+FROM (SELECT DISTINCT component FROM c) c LEFT JOIN o USING (component)
+GROUP BY c.component
+"""
+
+UPSTREAM_NEIGHBORS_SQL = """
+WITH c AS (SELECT vertex_id, name FROM graph_vertices WHERE label = 'DataPipeline')
+SELECT DISTINCT d.name AS component, s.name AS predecessor
+FROM graph_edges e JOIN c s ON e.src = s.vertex_id JOIN c d ON e.dst = d.vertex_id
+"""
+
+DOWNSTREAM_NEIGHBORS_SQL = """
+WITH c AS (SELECT vertex_id, name FROM graph_vertices WHERE label = 'DataPipeline')
+SELECT DISTINCT s.name AS component, d.name AS successor
+FROM graph_edges e JOIN c s ON e.src = s.vertex_id JOIN c d ON e.dst = d.vertex_id
+"""
+
+MATCH_PIPELINE_VERTICES_SQL = """
+SELECT vertex_id, label, name FROM graph_vertices WHERE label = 'DataPipeline'
+"""

@@ -55,3 +55,14 @@ def profile_drift(spark: SparkSession, root: str) -> DataFrame:
     """Stored classifications that differ from the current profile."""
     t = tables(spark, root)
     return I.profile_drift(t.incident_docs, profiles(graph(t)))
+
+
+# Reference SQL (DuckDB) for the dashboard summary.
+INCIDENT_SUMMARY_SQL = """
+SELECT CAST(strptime(date, '%Y-%m-%d %H:%M:%S') AS DATE) AS day, owner, component,
+       count(*) AS incidents,
+       count(*) FILTER (WHERE events IS NULL OR len(events) = 0) AS empty_incidents,
+       CAST(sum(coalesce(len(list_distinct(list_filter(events, lambda x: x IS NOT NULL))), 0))
+            AS BIGINT) AS events
+FROM incident_docs GROUP BY ALL
+"""

@@ -114,3 +114,33 @@ def backfill_days(spark: SparkSession, lines: DataFrame, events_path: str, first
     chosen = events.filter(utc_day(F.col("event_time"))
                            .between(F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day))))
     write_events(chosen, events_path)
+
+
+# Reference SQL (DuckDB) for the per-file delivery counts.
+REDELIVERY_SQL = """
+WITH per_line AS (
+  SELECT source, line_no, min(component) AS component, count(*) AS n_rows,
+         count(DISTINCT shipped_at) AS n_times
+  FROM log_lines GROUP BY source, line_no),
+exact AS (
+  SELECT source, sum(c - 1) AS doubled FROM (
+    SELECT source, line_no, shipped_at, line, component, count(*) AS c
+    FROM log_lines GROUP BY ALL) t GROUP BY source)
+SELECT p.source, min(p.component) AS component, CAST(sum(p.n_rows) AS BIGINT) AS rows,
+       count(*) AS lines, CAST(sum(p.n_rows) - count(*) AS BIGINT) AS extra_rows,
+       count(*) FILTER (WHERE p.n_times >= 2) AS resent_lines,
+       CAST(min(e.doubled) AS BIGINT) AS doubled_rows
+FROM per_line p JOIN exact e USING (source) GROUP BY p.source
+"""
+
+# Reference SQL (DuckDB) for components that log but have no pipeline vertex.
+UNKNOWN_COMPONENTS_SQL = """
+WITH l AS (SELECT component, count(*) AS lines FROM log_lines
+           WHERE component IS NOT NULL GROUP BY 1),
+d AS (SELECT component, count(*) AS docs FROM event_docs
+      WHERE component IS NOT NULL GROUP BY 1)
+SELECT component, CAST(coalesce(lines, 0) AS BIGINT) AS lines,
+       CAST(coalesce(docs, 0) AS BIGINT) AS docs
+FROM l FULL OUTER JOIN d USING (component)
+WHERE component NOT IN (SELECT name FROM graph_vertices WHERE label = 'DataPipeline')
+"""
