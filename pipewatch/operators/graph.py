@@ -303,27 +303,38 @@ def downstream_impact(g: Graph) -> DataFrame:
 
 
 def flow_groups(g: Graph, max_rounds: int = 10_000) -> DataFrame:
-    """Connected groups of components, ignoring edge direction.  Each component takes
-    the smallest name it can reach; labels spread one hop per round until stable."""
-    names = g.components().select("vertex_id", F.col("component").alias("label")).distinct()
+    """Connected groups of components, ignoring edge direction; ``group_id`` is the
+    smallest name in the group.
+
+    Each round every component takes the smallest label among itself and its
+    neighbours, then jumps: it takes the label currently held by the component its
+    label names.  Jumping shortens label chains geometrically, so long pipelines need
+    far fewer rounds than one hop per round.  Each round is checkpointed."""
+    names = g.components().select("vertex_id", F.col("component").alias("name")).distinct()
     e = g.pipeline_edges()
     und = _checkpointed(e.select(F.col("src").alias("a"), F.col("dst").alias("b"))
                         .unionByName(e.select(F.col("dst").alias("a"), F.col("src").alias("b")))
                         .distinct())
     # A component named twice starts from its smallest name.
-    labels = _checkpointed(names.groupBy("vertex_id").agg(F.min("label").alias("label")))
+    labels = _checkpointed(names.groupBy("vertex_id").agg(F.min("name").alias("label")))
+    holder = names.groupBy("name").agg(F.min("vertex_id").alias("_holder"))
     for _ in range(max_rounds):
         offered = (und.join(labels.withColumnRenamed("vertex_id", "b"), "b")
-                   .groupBy(F.col("a").alias("vertex_id")).agg(F.min("label").alias("offer")))
-        nxt = (labels.join(offered, "vertex_id", "left")
-               .select("vertex_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                       (F.col("offer") < F.col("label")).alias("_changed")))
-        nxt = _checkpointed(nxt)
+                   .groupBy(F.col("a").alias("vertex_id")).agg(F.min("label").alias("_offer")))
+        step = labels.join(offered, "vertex_id", "left").select(
+            "vertex_id", F.least("label", F.coalesce("_offer", "label")).alias("label"))
+        held = step.select(F.col("vertex_id").alias("_holder"), F.col("label").alias("_held"))
+        jumped = (step.join(holder.withColumnRenamed("name", "label"), "label", "left")
+                  .join(held, "_holder", "left")
+                  .select("vertex_id", F.least("label", F.coalesce("_held", "label"))
+                          .alias("label")))
+        nxt = _checkpointed(jumped.join(labels.withColumnRenamed("label", "_old"), "vertex_id")
+                            .withColumn("_changed", F.col("label") < F.col("_old")).drop("_old"))
         changed = nxt.filter(F.col("_changed")).limit(1).count() > 0
         labels = nxt.drop("_changed")
         if not changed:
             break
-    named = names.select("vertex_id", F.col("label").alias("component")).join(labels, "vertex_id")
+    named = names.select("vertex_id", F.col("name").alias("component")).join(labels, "vertex_id")
     per = named.groupBy("component").agg(F.min("label").alias("group_id"))
     sizes = per.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return per.join(sizes, "group_id").select("component", "group_id", "group_size")

@@ -44,14 +44,34 @@ def sliding_error_windows(event_docs: DataFrame, width: str = "60 minutes",
                       F.col("w.end").alias("window_end"), "errors")
 
 
-def error_bursts(event_docs: DataFrame, gap: str = "5 minutes") -> DataFrame:
+def error_bursts(event_docs: DataFrame, gap_minutes: int = 5, bucket_minutes: int = 60
+                 ) -> DataFrame:
     """Bursts of errors per component: runs where each error follows the previous by
-    less than ``gap``.  ``burst_end`` is the last error plus the gap."""
-    errors = _timed(event_docs).filter(F.col("is_error"))
-    out = (errors.groupBy("component", F.session_window("event_time", gap).alias("s"))
-           .agg(F.max("event_time").alias("last_error"), F.count(F.lit(1)).alias("errors")))
-    return out.select("component", F.col("s.start").alias("burst_start"), "last_error",
-                      F.col("s.end").alias("burst_end"), "errors")
+    less than ``gap_minutes``; ``burst_end`` is the last error plus the gap.
+
+    Built in two steps so that no task sorts all errors of a busy component: session
+    windows inside each (component, time bucket), then pieces that touch across bucket
+    edges are merged.  The merge works on pieces, and bursts are at least one gap apart,
+    so a component has at most one piece per gap-length of time plus one per bucket."""
+    gap = F.make_interval(mins=F.lit(gap_minutes))
+    bucket_us = bucket_minutes * 60 * 1_000_000
+    errors = (_timed(event_docs).filter(F.col("is_error"))
+              .withColumn("_bucket", F.floor(F.unix_micros("event_time") / bucket_us)))
+    pieces = (errors.groupBy("component", "_bucket",
+                             F.session_window("event_time", f"{gap_minutes} minutes").alias("s"))
+              .agg(F.min("event_time").alias("_first"), F.max("event_time").alias("_last"),
+                   F.count(F.lit(1)).alias("_n")))
+    w = Window.partitionBy("component").orderBy("_first", "_last")
+    prev_last = F.max("_last").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    marked = pieces.withColumn("_new", F.when(prev_last.isNull(), 1)
+                               .when(F.col("_first") >= prev_last + gap, 1).otherwise(0))
+    marked = marked.withColumn("_burst", F.sum("_new").over(
+        w.rowsBetween(Window.unboundedPreceding, 0)))
+    bursts = marked.groupBy("component", "_burst").agg(
+        F.min("_first").alias("burst_start"), F.max("_last").alias("last_error"),
+        F.sum("_n").cast("long").alias("errors"))
+    return bursts.select("component", "burst_start", "last_error",
+                         (F.col("last_error") + gap).alias("burst_end"), "errors")
 
 
 def _delays(event_docs: DataFrame) -> DataFrame:
