@@ -257,17 +257,21 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 
 
 def reachability(g: Graph, max_rounds: int = 10_000) -> DataFrame:
-    """(ancestor_id, node_id, hops): every pair joined by a directed path of pipeline
-    edges, with the shortest length.  Semi-naive breadth-first expansion: each round
-    extends only the pairs found in the previous round."""
-    e = g.pipeline_edges()
-    e = _checkpointed(e)
-    known = _checkpointed(e.select(F.col("src").alias("anc"), F.col("dst").alias("node"),
+    """(anc, node, hops): every pair joined by a directed path of pipeline edges, with
+    the shortest length.  Semi-naive breadth-first expansion: each round extends only
+    the pairs found in the previous round.  Every round's new pairs are checkpointed,
+    so the pairs known so far are a union of checkpointed tables with a short lineage."""
+    e = _checkpointed(g.pipeline_edges())
+    first = _checkpointed(e.select(F.col("src").alias("anc"), F.col("dst").alias("node"),
                                    F.lit(1).alias("hops")))
-    frontier = known
+    rounds = [first]
+    frontier = first
     hops = 1
     while hops < max_rounds:
         hops += 1
+        known = rounds[0]
+        for r in rounds[1:]:
+            known = known.unionByName(r)
         step = (frontier.join(e.withColumnRenamed("src", "node"), "node")
                 .select("anc", F.col("dst").alias("node")).distinct()
                 .join(known.select("anc", "node"), ["anc", "node"], "left_anti")
@@ -275,8 +279,11 @@ def reachability(g: Graph, max_rounds: int = 10_000) -> DataFrame:
         step = _checkpointed(step)
         if step.isEmpty():
             break
-        known = _checkpointed(known.unionByName(step))
+        rounds.append(step)
         frontier = step
+    known = rounds[0]
+    for r in rounds[1:]:
+        known = known.unionByName(r)
     return known
 
 
