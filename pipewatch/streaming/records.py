@@ -6,18 +6,24 @@ Parquet tables under one folder, each written per micro-batch into partition
 ``batch_id=K`` with dynamic overwrite, so a replayed batch rewrites exactly what it
 wrote before:
 
-``lines``     every delivered line (the raw input of batch K);
-``rows``      rows emitted by batch K (records, or events derived from them);
-``cuts``      per source, the first line from which batch K re-assembled the file;
-              rows of earlier batches at or after that line are superseded;
-``open``      the open (not yet emitted) last record of each file after batch K;
-``progress``  the stream clock (largest ``shipped_at`` seen) after batch K.
-
-A record is emitted when its file's next header has arrived, when its file has
-been idle for ``idle_seconds`` of stream time, or when the input ends (``flush``).
-A late line re-assembles its file from the header before it, so the final table
-holds each record once and whole.  Work per batch is bounded by the lines of the
-files it touches, from the first changed record on.
+``lines``       every delivered line (the raw input of batch K);
+``rows``        rows emitted by batch K (records, or events derived from them);
+``cuts``        per file, the first line from which batch K re-assembled it; rows of
+                earlier batches at or after that line are superseded;
+``files``       per file after batch K: last line number, start of the open record
+                (null when none) and last delivery time;
+``open_lines``  the lines of every open (not yet emitted) record after batch K;
+``progress``    the stream clock (largest ``shipped_at`` seen) after batch K.
+
+A record is emitted when its file's next header has arrived, when its file has been
+idle for ``idle_seconds`` of stream time, or when the input ends (``flush``).
+
+In the usual case a batch re-assembles a file from its open record: the open lines
+plus the new lines, never the stored history.  Only a file that receives a line
+before its open record (a late or re-sent line), or a continuation after its last
+record was already emitted, is re-read from ``lines``, from the header before its
+first new line.  So the final table holds each record once and whole, and the work
+of a batch is its new lines, the open records and the files with late lines.
 """
 
 from __future__ import annotations
@@ -78,11 +84,10 @@ class RecordStore:
     def process(self, batch: DataFrame, batch_id: int, final: bool = False) -> None:
         """Handle micro-batch ``batch_id`` (idempotent; safe to replay)."""
         spark = self.spark
+        k = F.lit(batch_id)
         lines_path = f"{self.path}/lines"
-        _overwrite(batch.select(*LINE_COLUMNS).withColumn("batch_id", F.lit(batch_id)),
-                   lines_path)
-        stored = spark.read.parquet(lines_path).filter(F.col("batch_id") <= batch_id)
-        new = stored.filter(F.col("batch_id") == batch_id)
+        _overwrite(batch.select(*LINE_COLUMNS).withColumn("batch_id", k), lines_path)
+        new = spark.read.parquet(lines_path).filter(F.col("batch_id") == batch_id).drop("batch_id")
 
         prev_clock = self._latest_before("progress", batch_id)
         clock_now = new.agg(F.max("shipped_at")).first()[0]
@@ -93,61 +98,117 @@ class RecordStore:
                                          "clock timestamp, batch_id int"),
                    f"{self.path}/progress")
 
-        touched = new.groupBy("source").agg(F.min("line_no").alias("_min_new"))
-        prev_open = self._latest_before("open", batch_id)
-        if prev_open is None:
-            prev_open = spark.createDataFrame([], "source string, open_start long, "
-                                                  "last_shipped timestamp")
+        files = self._latest_before("files", batch_id)
+        if files is None:
+            files = spark.createDataFrame([], "source string, max_line long, open_start long, "
+                                              "last_shipped timestamp")
+        open_lines = self._latest_before("open_lines", batch_id)
+        if open_lines is None:
+            open_lines = spark.createDataFrame([], "source string, component string, "
+                                                   "line_no long, line string, "
+                                                   "shipped_at timestamp")
+
+        first_clean = T.clean_line(F.min_by("line", "line_no"), F.min("line_no"))
+        touched = (new.groupBy("source")
+                   .agg(F.min("line_no").alias("_min_new"), F.max("line_no").alias("_max_new"),
+                        F.max("shipped_at").alias("_new_ship"),
+                        T.is_header(first_clean).alias("_first_is_header"))
+                   .join(files, "source", "left"))
+        # Fast: the new lines extend the open record, start a new file, or start with a
+        # header after everything emitted so far.  Slow: anything else (late lines).
+        fast = (F.col("max_line").isNull()
+                | (F.col("open_start").isNotNull() & (F.col("_min_new") >= F.col("open_start")))
+                | (F.col("open_start").isNull() & (F.col("_min_new") > F.col("max_line"))
+                   & F.col("_first_is_header")))
+        touched = touched.withColumn("_fast", fast).persist()
+        try:
+            self._assemble_and_write(batch_id, final, clock_now, new, files, open_lines, touched)
+        finally:
+            touched.unpersist()
+
+    def _assemble_and_write(self, batch_id, final, clock_now, new, files, open_lines, touched):
+        spark = self.spark
+        k = F.lit(batch_id)
+        idle_cut = None
+        if self.idle_seconds is not None and clock_now is not None:
+            idle_cut = F.lit(clock_now) - F.make_interval(secs=F.lit(float(self.idle_seconds)))
+
         # Files not touched now whose open record is due: idle, or the input ended.
-        waiting = prev_open.join(touched, "source", "left_anti")
+        waiting = (files.filter(F.col("open_start").isNotNull())
+                   .join(touched.select("source"), "source", "left_anti"))
         if final:
             due = waiting
-        elif self.idle_seconds is not None and clock_now is not None:
-            limit = F.lit(clock_now) - F.make_interval(secs=F.lit(float(self.idle_seconds)))
-            due = waiting.filter(F.col("last_shipped") <= limit)
+        elif idle_cut is not None:
+            due = waiting.filter(F.col("last_shipped") <= idle_cut)
         else:
             due = waiting.limit(0)
+        due = due.select("source", F.col("open_start").alias("start"))
+
+        fast = touched.filter(F.col("_fast")).select(
+            "source", F.coalesce("open_start", F.when(F.col("max_line").isNotNull(),
+                                                      F.col("_min_new")),
+                                 F.lit(0)).cast("long").alias("start"))
+        from_open = fast.unionByName(due)
+        redo = (open_lines.join(from_open.select("source"), "source", "left_semi")
+                .unionByName(new.join(fast.select("source"), "source", "left_semi")))
+        starts = from_open
 
-        # Where each touched file must be re-assembled from: the last header before the
-        # first new line (or the file start).  Due files restart at their open record.
-        file_lines = stored.join(touched.select("source"), "source", "left_semi")
-        cleaned = file_lines.withColumn("_clean", T.clean_line(F.col("line"), F.col("line_no")))
-        headers = (cleaned.join(touched, "source")
-                   .filter(T.is_header(F.col("_clean")) & (F.col("line_no") < F.col("_min_new")))
-                   .groupBy("source").agg(F.max("line_no").alias("_h")))
-        starts = (touched.join(headers, "source", "left")
-                  .select("source", F.coalesce("_h", F.lit(0)).cast("long").alias("start"))
-                  .unionByName(due.select("source", F.col("open_start").alias("start"))))
-        redo = (stored.join(starts, "source")
+        slow = touched.filter(~F.col("_fast")).select("source", "_min_new")
+        if slow.limit(1).count() > 0:
+            stored = (spark.read.parquet(f"{self.path}/lines")
+                      .filter(F.col("batch_id") <= batch_id).drop("batch_id")
+                      .join(slow.select("source"), "source", "left_semi"))
+            clean = T.clean_line(F.col("line"), F.col("line_no"))
+            headers = (stored.join(slow, "source")
+                       .filter(T.is_header(clean) & (F.col("line_no") < F.col("_min_new")))
+                       .groupBy("source").agg(F.max("line_no").alias("_h")))
+            slow_starts = (slow.join(headers, "source", "left")
+                           .select("source", F.coalesce("_h", F.lit(0)).cast("long")
+                                   .alias("start")))
+            redo = redo.unionByName(
+                stored.join(slow_starts, "source")
                 .filter(F.col("line_no") >= F.col("start")).drop("start"))
-        records = assemble_records(redo, keep_arrival=False)
-        last_ship = (redo.groupBy("source").agg(F.max("shipped_at").alias("last_shipped")))
+            starts = starts.unionByName(slow_starts)
+
+        records = assemble_records(redo.select(*LINE_COLUMNS))
+        last_ship = redo.groupBy("source").agg(F.max("shipped_at").alias("last_shipped"))
         records = records.join(last_ship, "source")
         w = Window.partitionBy("source")
         records = records.withColumn("_last", F.col("line_no") == F.max("line_no").over(w))
-        idle_closed = F.lit(False)
-        if self.idle_seconds is not None and clock_now is not None:
-            idle_closed = F.col("last_shipped") <= (
-                F.lit(clock_now) - F.make_interval(secs=F.lit(float(self.idle_seconds))))
+        idle_closed = F.lit(False) if idle_cut is None else F.col("last_shipped") <= idle_cut
         due_files = due.select("source", F.lit(True).alias("_due"))
         records = records.join(due_files, "source", "left")
         closed = (~F.col("_last") | F.lit(final) | idle_closed
                   | F.coalesce(F.col("_due"), F.lit(False)))
         records = records.withColumn("_closed", closed).persist()
         try:
-            emitted = self.transform(records.filter(F.col("_closed")).drop("_last", "_due",
-                                                                            "_closed"))
-            emitted = emitted.withColumn("batch_id", F.lit(batch_id)).persist()
+            emitted = self.transform(records.filter(F.col("_closed"))
+                                     .drop("_last", "_due", "_closed"))
+            emitted = emitted.withColumn("batch_id", k).persist()
             for sink in (self.path + "/rows",) + self.extra_sinks:
                 _overwrite(emitted, sink)
             emitted.unpersist()
-            _overwrite(starts.withColumn("batch_id", F.lit(batch_id)), f"{self.path}/cuts")
-            still_open = (records.filter(~F.col("_closed"))
-                          .select("source", F.col("line_no").alias("open_start"),
-                                  "last_shipped"))
-            carried = prev_open.join(starts.select("source"), "source", "left_anti")
-            _overwrite(carried.unionByName(still_open).withColumn("batch_id", F.lit(batch_id)),
-                       f"{self.path}/open")
+            _overwrite(starts.withColumn("batch_id", k), f"{self.path}/cuts")
+
+            reopened = (records.filter(~F.col("_closed"))
+                        .select("source", F.col("line_no").alias("_open")))
+            changed = starts.select("source").distinct()
+            # Per-file state: untouched files carry over; re-assembled ones get their new
+            # open record (or none) and delivery time.
+            updated = (changed.join(files, "source", "left")
+                       .join(touched.select("source", "_max_new", "_new_ship"), "source", "left")
+                       .join(reopened, "source", "left")
+                       .select("source",
+                               F.greatest("max_line", "_max_new").alias("max_line"),
+                               F.col("_open").cast("long").alias("open_start"),
+                               F.greatest("last_shipped", "_new_ship").alias("last_shipped")))
+            kept = files.join(changed, "source", "left_anti")
+            _overwrite(kept.unionByName(updated).withColumn("batch_id", k), f"{self.path}/files")
+            open_now = (redo.join(reopened, "source")
+                        .filter(F.col("line_no") >= F.col("_open")).drop("_open"))
+            carried = open_lines.join(changed, "source", "left_anti")
+            _overwrite(carried.unionByName(open_now.select(*LINE_COLUMNS))
+                       .withColumn("batch_id", k), f"{self.path}/open_lines")
         finally:
             records.unpersist()
 
@@ -164,8 +225,17 @@ class RecordStore:
     # -- reading -----------------------------------------------------------------------
     def view(self, rows_path: str | None = None) -> DataFrame:
         """The current table: every emitted row not superseded by a later cut."""
-        rows = self.spark.read.parquet(rows_path or f"{self.path}/rows")
-        cuts = self.spark.read.parquet(f"{self.path}/cuts")
+        try:
+            rows = self.spark.read.parquet(rows_path or f"{self.path}/rows")
+        except AnalysisException:
+            # Nothing emitted yet: an empty table with the rows' columns.
+            empty = self.spark.createDataFrame([], "source string, component string, "
+                                                   "line_no long, n_lines long, message string, "
+                                                   "last_shipped timestamp")
+            return self.transform(empty)
+        cuts = self._table("cuts")
+        if cuts is None:
+            return rows.drop("batch_id")
         emitted = rows.select("source", F.col("batch_id").alias("_b")).distinct()
         later = (emitted.join(cuts, "source")
                  .filter(F.col("batch_id") > F.col("_b"))
