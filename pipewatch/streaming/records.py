@@ -28,6 +28,7 @@ of a batch is its new lines, the open records and the files with late lines.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,8 +37,23 @@ from pyspark.sql.utils import AnalysisException
 
 from pipewatch.functions import text as T
 from pipewatch.operators.logs import assemble_records
+from pipewatch.session import ensure_checkpoint_dir
 
 LINE_COLUMNS = ["source", "component", "line_no", "line", "shipped_at"]
+_BATCH_IN_PATH = re.compile(r"/batch_id=(\d+)/")
+
+
+def _cut(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved to the checkpoint folder, with a short plan.
+
+    The intermediates of a batch feed several writes; reading them back from the
+    checkpoint keeps each write's plan small and survives the loss of an executor.
+    Caching first stops the checkpoint from computing ``df`` a second time.
+    """
+    cached = df.persist()
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved
 
 
 def _overwrite(df: DataFrame, path: str) -> None:
@@ -62,6 +78,7 @@ class RecordStore:
             "source", "component", "line_no", "n_lines", "message"))
         self.idle_seconds = idle_seconds
         self.extra_sinks = tuple(p.rstrip("/") for p in extra_sinks)
+        ensure_checkpoint_dir(spark)
 
     # -- tables ----------------------------------------------------------------------
     def _table(self, name: str) -> DataFrame | None:
@@ -71,14 +88,20 @@ class RecordStore:
             return None
 
     def _latest_before(self, name: str, batch_id: int) -> DataFrame | None:
+        """The newest partition of table ``name`` written by a batch before ``batch_id``.
+
+        The batch ids come from the table's file listing, which Spark holds for
+        planning anyway, so no job scans the growing history of the state tables.
+        """
         table = self._table(name)
         if table is None:
             return None
-        earlier = table.filter(F.col("batch_id") < batch_id)
-        last = earlier.agg(F.max("batch_id")).first()[0]
-        if last is None:
+        written = {int(m.group(1)) for m in map(_BATCH_IN_PATH.search, table.inputFiles())
+                   if m is not None}
+        earlier = [b for b in written if b < batch_id]
+        if not earlier:
             return None
-        return earlier.filter(F.col("batch_id") == last).drop("batch_id")
+        return table.filter(F.col("batch_id") == max(earlier)).drop("batch_id")
 
     # -- one micro-batch -------------------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int, final: bool = False) -> None:
@@ -120,11 +143,8 @@ class RecordStore:
                 | (F.col("open_start").isNotNull() & (F.col("_min_new") >= F.col("open_start")))
                 | (F.col("open_start").isNull() & (F.col("_min_new") > F.col("max_line"))
                    & F.col("_first_is_header")))
-        touched = touched.withColumn("_fast", fast).persist()
-        try:
-            self._assemble_and_write(batch_id, final, clock_now, new, files, open_lines, touched)
-        finally:
-            touched.unpersist()
+        touched = _cut(touched.withColumn("_fast", fast))
+        self._assemble_and_write(batch_id, final, clock_now, new, files, open_lines, touched)
 
     def _assemble_and_write(self, batch_id, final, clock_now, new, files, open_lines, touched):
         spark = self.spark
@@ -170,7 +190,15 @@ class RecordStore:
                 .filter(F.col("line_no") >= F.col("start")).drop("start"))
             starts = starts.unionByName(slow_starts)
 
-        records = assemble_records(redo.select(*LINE_COLUMNS))
+        # Both are read by several writes below; save them rather than re-reading the
+        # stored lines for each.
+        redo = _cut(redo.select(*LINE_COLUMNS))
+        starts = _cut(starts)
+        self._emit(batch_id, final, idle_cut, files, open_lines, touched, due, redo, starts)
+
+    def _emit(self, batch_id, final, idle_cut, files, open_lines, touched, due, redo, starts):
+        k = F.lit(batch_id)
+        records = assemble_records(redo)
         last_ship = redo.groupBy("source").agg(F.max("shipped_at").alias("last_shipped"))
         records = records.join(last_ship, "source")
         w = Window.partitionBy("source")
@@ -180,37 +208,34 @@ class RecordStore:
         records = records.join(due_files, "source", "left")
         closed = (~F.col("_last") | F.lit(final) | idle_closed
                   | F.coalesce(F.col("_due"), F.lit(False)))
-        records = records.withColumn("_closed", closed).persist()
-        try:
-            emitted = self.transform(records.filter(F.col("_closed"))
-                                     .drop("_last", "_due", "_closed"))
-            emitted = emitted.withColumn("batch_id", k).persist()
-            for sink in (self.path + "/rows",) + self.extra_sinks:
-                _overwrite(emitted, sink)
-            emitted.unpersist()
-            _overwrite(starts.withColumn("batch_id", k), f"{self.path}/cuts")
-
-            reopened = (records.filter(~F.col("_closed"))
-                        .select("source", F.col("line_no").alias("_open")))
-            changed = starts.select("source").distinct()
-            # Per-file state: untouched files carry over; re-assembled ones get their new
-            # open record (or none) and delivery time.
-            updated = (changed.join(files, "source", "left")
-                       .join(touched.select("source", "_max_new", "_new_ship"), "source", "left")
-                       .join(reopened, "source", "left")
-                       .select("source",
-                               F.greatest("max_line", "_max_new").alias("max_line"),
-                               F.col("_open").cast("long").alias("open_start"),
-                               F.greatest("last_shipped", "_new_ship").alias("last_shipped")))
-            kept = files.join(changed, "source", "left_anti")
-            _overwrite(kept.unionByName(updated).withColumn("batch_id", k), f"{self.path}/files")
-            open_now = (redo.join(reopened, "source")
-                        .filter(F.col("line_no") >= F.col("_open")).drop("_open"))
-            carried = open_lines.join(changed, "source", "left_anti")
-            _overwrite(carried.unionByName(open_now.select(*LINE_COLUMNS))
-                       .withColumn("batch_id", k), f"{self.path}/open_lines")
-        finally:
-            records.unpersist()
+        records = _cut(records.withColumn("_closed", closed))
+        emitted = self.transform(records.filter(F.col("_closed"))
+                                 .drop("_last", "_due", "_closed"))
+        emitted = emitted.withColumn("batch_id", k).persist()
+        for sink in (self.path + "/rows",) + self.extra_sinks:
+            _overwrite(emitted, sink)
+        emitted.unpersist()
+        _overwrite(starts.withColumn("batch_id", k), f"{self.path}/cuts")
+
+        reopened = (records.filter(~F.col("_closed"))
+                    .select("source", F.col("line_no").alias("_open")))
+        changed = starts.select("source").distinct()
+        # Per-file state: untouched files carry over; re-assembled ones get their new
+        # open record (or none) and delivery time.
+        updated = (changed.join(files, "source", "left")
+                   .join(touched.select("source", "_max_new", "_new_ship"), "source", "left")
+                   .join(reopened, "source", "left")
+                   .select("source",
+                           F.greatest("max_line", "_max_new").alias("max_line"),
+                           F.col("_open").cast("long").alias("open_start"),
+                           F.greatest("last_shipped", "_new_ship").alias("last_shipped")))
+        kept = files.join(changed, "source", "left_anti")
+        _overwrite(kept.unionByName(updated).withColumn("batch_id", k), f"{self.path}/files")
+        open_now = (redo.join(reopened, "source")
+                    .filter(F.col("line_no") >= F.col("_open")).drop("_open"))
+        carried = open_lines.join(changed, "source", "left_anti")
+        _overwrite(carried.unionByName(open_now.select(*LINE_COLUMNS))
+                   .withColumn("batch_id", k), f"{self.path}/open_lines")
 
     def flush(self, batch_id: int) -> None:
         """End of input: emit every open record (as batch ``batch_id``)."""
