@@ -18,6 +18,7 @@ from pipewatch.functions.time import (seconds_between, timestamp_literal, utc_da
                                       utc_timestamp)
 from pipewatch.operators.events import incident_claims, typed_events
 from pipewatch.operators.graph import PROFILE_COLUMNS
+from pipewatch.operators.metrics import HOUR_MICROS, hourly_errors
 from pipewatch.operators.rules import Rule
 
 DEFAULT_DETECTED_AT = _dt.datetime(2026, 4, 1, 0, 0, 0, tzinfo=_dt.timezone.utc)
@@ -151,6 +152,53 @@ def correlated_incidents(incident_docs: DataFrame, upstream: DataFrame,
                         (gap / 1_000_000).cast("long").alias("gap_seconds"))
 
 
+def incident_timeline(incident_docs: DataFrame, event_docs: DataFrame, upstream: DataFrame,
+                      hours_before: int = 6, hours_after: int = 1) -> DataFrame:
+    """Per stored incident, the hours around its run time (``hours_before`` before to
+    ``hours_after`` after the hour it was raised in): errors of its own component and,
+    summed, of its direct upstream neighbours, for triage along the pipeline.
+
+    Events are first reduced to error counts per component and hour, so a busy
+    component adds one row per hour.  Each incident then becomes one row per hour for
+    itself and per upstream neighbour, and a single join with the hourly counts and a
+    single aggregation give the timeline.  Hours without errors count 0.
+    """
+    hourly = hourly_errors(event_docs).withColumnRenamed("component", "_target")
+    inc = (incident_time(incident_docs)
+           .filter(F.col("component").isNotNull() & F.col("incident_time").isNotNull())
+           .select("incident_id", "component",
+                   F.floor(F.unix_micros("incident_time") / HOUR_MICROS).cast("long")
+                   .alias("_h0"))
+           .dropDuplicates())
+    frame = (inc.withColumn("offset_hours",
+                            F.explode(F.sequence(F.lit(-hours_before), F.lit(hours_after))))
+             .withColumn("hour", F.col("_h0") + F.col("offset_hours")))
+    # Each component's upstream neighbours as one list: bounded by the graph's degree,
+    # not by the data, and joined once so every incident is read a single time.
+    neighbours = (upstream.filter(F.col("predecessor") != F.col("component"))
+                  .groupBy("component")
+                  .agg(F.array_sort(F.collect_set("predecessor")).alias("_nb")))
+    self_target = F.array(F.struct(F.col("component").alias("t"), F.lit(False).alias("up")))
+    up_targets = F.transform(F.coalesce("_nb", F.array().cast("array<string>")),
+                             lambda n: F.struct(n.alias("t"), F.lit(True).alias("up")))
+    targets = (frame.join(neighbours, "component", "left")
+               .select("incident_id", "component", "offset_hours", "hour",
+                       F.explode(F.concat(self_target, up_targets)).alias("_x"))
+               .select("incident_id", "component", "offset_hours", "hour",
+                       F.col("_x.t").alias("_target"), F.col("_x.up").alias("_up")))
+    counted = (targets.join(hourly, ["_target", "hour"], "left")
+               .withColumn("errors", F.coalesce("errors", F.lit(0))))
+    out = (counted.groupBy("incident_id", "component", "offset_hours", "hour")
+           .agg(F.sum(F.when(~F.col("_up"), F.col("errors")).otherwise(0)).alias("own"),
+                F.sum(F.when(F.col("_up"), F.col("errors")).otherwise(0)).alias("upstream"),
+                F.count_if("_up").alias("upstream_components")))
+    return out.select("incident_id", "component", "offset_hours",
+                      F.timestamp_micros(F.col("hour") * HOUR_MICROS).alias("hour_start"),
+                      F.col("own").cast("long").alias("component_errors"),
+                      F.col("upstream").cast("long").alias("upstream_errors"),
+                      F.col("upstream_components").cast("long").alias("upstream_components"))
+
+
 def root_cause_candidates(correlated: DataFrame, incident_docs: DataFrame) -> DataFrame:
     """For each incident with correlated upstream incidents, the most likely cause: the
     upstream incident closest before it; ties go to the one holding more events, then

@@ -26,6 +26,17 @@ def _timed(event_docs: DataFrame) -> DataFrame:
                                                F.lit(False))))
 
 
+def hourly_errors(event_docs: DataFrame) -> DataFrame:
+    """Errors per component and hour number (hours since the epoch, UTC), hours with
+    no error left out.  The partial counts are combined map-side, so the result has
+    one row per component and hour however many events a component writes."""
+    errors = _timed(event_docs).filter(F.col("is_error"))
+    return (errors.groupBy("component",
+                           F.floor(F.unix_micros("event_time") / HOUR_MICROS).cast("long")
+                           .alias("hour"))
+            .agg(F.count(F.lit(1)).alias("errors")))
+
+
 def error_rate_windows(event_docs: DataFrame, width: str = "1 hour") -> DataFrame:
     """Events and errors per component in tumbling windows of event time."""
     out = (_timed(event_docs).groupBy("component", F.window("event_time", width).alias("w"))

@@ -45,6 +45,15 @@ def root_cause_candidates(spark: SparkSession, root: str, window_minutes: int =
     return I.root_cause_candidates(corr, t.incident_docs)
 
 
+def incident_timeline(spark: SparkSession, root: str, hours_before: int = 6,
+                      hours_after: int = 1) -> DataFrame:
+    """Hourly errors of each incident's component and its upstream neighbours around
+    the time the incident was raised."""
+    t = tables(spark, root)
+    return I.incident_timeline(t.incident_docs, t.event_docs, upstream_neighbors(graph(t)),
+                               hours_before, hours_after)
+
+
 def owner_incident_load(spark: SparkSession, root: str) -> DataFrame:
     """Weekly incident and event load per current owner."""
     t = tables(spark, root)

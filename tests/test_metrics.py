@@ -153,3 +153,36 @@ def test_anomalies_against_pandas(spark):
         .withColumn("tags", F.lit(None).cast("array<string>"))
     got = [(r.hour, r.errors) for r in M.error_rate_anomalies(ev).collect()]
     assert got == [(base + dt.timedelta(hours=28), 9)]
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_incident_timeline_brute_force(spark, which, request):
+    root = request.getfixturevalue(which)
+    ev, p = _events(spark, root)
+    inc = spark.read.parquet(f"{root}/incident_docs.parquet")
+    g = Graph(spark.read.parquet(f"{root}/graph_vertices.parquet"),
+              spark.read.parquet(f"{root}/graph_edges.parquet"))
+    up = {}
+    for r in upstream_neighbors(g).collect():
+        if r.predecessor != r.component:
+            up.setdefault(r.component, set()).add(r.predecessor)
+    p = p[p.event_time.notna() & p.component.notna() & p.is_error].copy()
+    p["h"] = pd.to_datetime(p.event_time).dt.floor("h")
+    per_hour = p.groupby(["component", "h"]).size().to_dict()
+    want = set()
+    for r in inc.toPandas().itertuples():
+        raised = brute.event_time(r.date, None)
+        if r.component is None or raised is None:
+            continue
+        h0 = pd.Timestamp(raised).floor("h")
+        for off in range(-6, 2):
+            h = h0 + pd.Timedelta(hours=off)
+            neighbours = up.get(r.component, set())
+            want.add((r.incident_id, r.component, off, h,
+                      per_hour.get((r.component, h), 0),
+                      sum(per_hour.get((n, h), 0) for n in neighbours), len(neighbours)))
+    rows = I.incident_timeline(inc, ev, upstream_neighbors(g)).collect()
+    got = {(r.incident_id, r.component, r.offset_hours, pd.Timestamp(r.hour_start),
+            r.component_errors, r.upstream_errors, r.upstream_components) for r in rows}
+    assert len(rows) == len(got)
+    assert got == want
