@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pipewatch.functions import text as T
-from pipewatch.operators.events import listed_ids, typed_events, unclaimed
+from pipewatch.functions.time import utc_day
+from pipewatch.operators.events import incident_claims, listed_ids, typed_events, unclaimed
 from pipewatch.operators.rules import Rule
 from pipewatch.operators.sequence import ordered_rank
 
@@ -186,3 +187,60 @@ def rule_funnel(event_docs: DataFrame, incident_docs: DataFrame,
     return out.select("rule_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                                    for c in ("level_ok", "message_ok", "unclaimed", "capped",
                                              "components")])
+
+
+def rule_backtest(event_docs: DataFrame, incident_docs: DataFrame,
+                  rules: Sequence[Rule]) -> DataFrame:
+    """Per rule on its own and UTC event day, over every stored event whatever its
+    claim state: the events the rule matches (``hits``), the components they come
+    from, the incidents a daily run would raise (``cap``-sized chunks per component),
+    and, set against the stored incidents, the hits they already list and how many
+    distinct stored incidents list them.  Days without hits are left out.
+
+    Each pass over the events tests every rule at once; counts are combined per
+    component and day before they are spread per rule, so a busy component adds one
+    row per day.  The count of holding incidents reads the matched events separately.
+    """
+    events = (typed_events(event_docs)
+              .filter(F.col("component").isNotNull() & F.col("event_time").isNotNull()))
+    flags = [(f"_m{i}", r.matches()) for i, r in enumerate(rules)]
+    staged = events.select("doc_id", "component", utc_day(F.col("event_time")).alias("day"),
+                           *[c.alias(n) for n, c in flags])
+    any_match = F.lit(False)
+    for n, _ in flags:
+        any_match = any_match | F.col(n)
+    staged = staged.filter(any_match)
+
+    # The stored incidents listing each event: a few per event at most.
+    holders_of = (incident_claims(incident_docs).groupBy("doc_id")
+                  .agg(F.collect_set("incident_id").alias("_holders")))
+    marked = (staged.join(holders_of, "doc_id", "left")
+              .withColumn("_listed", F.col("_holders").isNotNull()))
+    aggs = []
+    for i in range(len(rules)):
+        aggs += [F.count_if(F.col(f"_m{i}")).alias(f"_h{i}"),
+                 F.count_if(F.col(f"_m{i}") & F.col("_listed")).alias(f"_c{i}")]
+    per_comp = marked.groupBy("component", "day").agg(*aggs)
+    spread = F.explode(F.array(*[
+        F.struct(F.lit(r.rule_id).alias("rule_id"), F.lit(r.cap).cast("long").alias("cap"),
+                 F.col(f"_h{i}").alias("h"), F.col(f"_c{i}").alias("c"))
+        for i, r in enumerate(rules)]))
+    long = (per_comp.select("day", spread.alias("x")).select("day", "x.*")
+            .filter(F.col("h") > 0))
+    per_day = long.groupBy("rule_id", "day").agg(
+        F.sum("h").cast("long").alias("hits"),
+        F.count(F.lit(1)).cast("long").alias("components"),
+        F.sum(F.ceil(F.col("h") / F.col("cap"))).cast("long").alias("would_raise"),
+        F.sum("c").cast("long").alias("claimed_hits"))
+
+    rule_ids = F.array(*[F.when(F.col(n), F.lit(r.rule_id))
+                         for (n, _), r in zip(flags, rules)])
+    holders = (marked.select("day", F.explode("_holders").alias("incident_id"),
+                             F.filter(rule_ids, lambda x: x.isNotNull()).alias("_rules"))
+               .select("day", "incident_id", F.explode("_rules").alias("rule_id"))
+               .groupBy("rule_id", "day")
+               .agg(F.count_distinct("incident_id").cast("long").alias("stored_incidents")))
+    out = per_day.join(holders, ["rule_id", "day"], "left")
+    return out.select("rule_id", "day", "hits", "components", "would_raise", "claimed_hits",
+                      F.coalesce("stored_incidents", F.lit(0)).cast("long")
+                      .alias("stored_incidents"))

@@ -154,6 +154,13 @@ def rule_funnel(spark: SparkSession, root: str) -> DataFrame:
     return D.rule_funnel(t.event_docs, t.incident_docs, load_rules(t.detection_rules))
 
 
+def rule_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Per rule and event day: what the rule matches over all stored events, the
+    incidents a daily run would raise, and the share the stored incidents hold."""
+    t = tables(spark, root)
+    return D.rule_backtest(t.event_docs, t.incident_docs, load_rules(t.detection_rules))
+
+
 # ----------------------------------------------------------------------------------
 # Whole runs
 

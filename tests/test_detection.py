@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 import brute
 from pipewatch.operators import detection as D
-from pipewatch.operators.rules import STORAGE_RULE
+from pipewatch.operators.rules import STORAGE_RULE, load_rules
 from pipewatch.plans import detection as P
 
 
@@ -143,3 +143,49 @@ def test_confirming_after_the_cap_starves(spark):
     for run in (1, 2):
         late = P.run_rule(spark, ev, inc, g, rule, path2, run, confirm="after_cap").collect()
         assert [list(r.event_ids) for r in late] == [[]]
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_rule_backtest_brute_force(spark, which, request):
+    root = request.getfixturevalue(which)
+    ev = spark.read.parquet(f"{root}/event_docs.parquet")
+    inc = spark.read.parquet(f"{root}/incident_docs.parquet")
+    rules = load_rules(spark.read.parquet(f"{root}/detection_rules.parquet"))
+    events = ev.toPandas()
+    holders = {}
+    for r in inc.toPandas().itertuples():
+        if r.events is None or (isinstance(r.events, float) and pd.isna(r.events)):
+            continue
+        for d in r.events:
+            if d is not None:
+                holders.setdefault(d, set()).add(r.incident_id)
+    per = {}
+    for e in events.itertuples(index=False):
+        t = brute.event_time(e.date, e.errorcode)
+        if e.component is None or t is None:
+            continue
+        for rule in rules:
+            if rule.component is not None and e.component != rule.component:
+                continue
+            if not brute.has_token(e.loglevel, rule.level_term):
+                continue
+            if rule.message_term is not None and not brute.has_token(e.message, rule.message_term):
+                continue
+            if rule.substring is not None and (e.message is None or rule.substring not in e.message):
+                continue
+            key = (rule.rule_id, t.date())
+            slot = per.setdefault(key, {"comp": {}, "claimed": 0, "inc": set()})
+            slot["comp"][e.component] = slot["comp"].get(e.component, 0) + 1
+            if e.doc_id in holders:
+                slot["claimed"] += 1
+                slot["inc"] |= holders[e.doc_id]
+    caps = {r.rule_id: r.cap for r in rules}
+    want = {(rid, day, sum(v["comp"].values()), len(v["comp"]),
+             sum(-(-n // caps[rid]) for n in v["comp"].values()), v["claimed"], len(v["inc"]))
+            for (rid, day), v in per.items()}
+    rows = D.rule_backtest(ev, inc, rules).collect()
+    got = {(r.rule_id, r.day, r.hits, r.components, r.would_raise, r.claimed_hits,
+            r.stored_incidents) for r in rows}
+    assert len(rows) == len(got)
+    assert got == want
+    assert want
