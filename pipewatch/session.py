@@ -21,6 +21,9 @@ def local_session(app_name: str = "pipewatch", cores: int | str = "*",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        # Let Spark remove checkpoint files of DataFrames that are no longer referenced
+        # (stream batches checkpoint their intermediates).
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
 
