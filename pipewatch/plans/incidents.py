@@ -75,3 +75,52 @@ SELECT CAST(strptime(date, '%Y-%m-%d %H:%M:%S') AS DATE) AS day, owner, componen
             AS BIGINT) AS events
 FROM incident_docs GROUP BY ALL
 """
+
+
+# Reference SQL (DuckDB) for the incident timeline: times parsed as UTC text (a two-digit
+# year gains '20', malformed text gives no time), errors counted per component and hour,
+# upstream neighbours as pipeline-to-pipeline edges between different components.
+INCIDENT_TIMELINE_SQL = """
+WITH ev AS (
+  SELECT component, errorcode, upper(trim(loglevel)) AS lvl,
+         CASE WHEN regexp_matches(date, '^\\d{2}-\\d{2}-\\d{2}[ T]') THEN '20' || date
+              ELSE date END AS txt
+  FROM event_docs),
+errs AS (
+  SELECT component,
+         date_trunc('hour', TRY_CAST(substr(txt, 1, 10) || ' ' || substr(txt, 12, 8) AS TIMESTAMP)
+                            + to_milliseconds(coalesce(TRY_CAST(errorcode AS BIGINT), 0))) AS hour
+  FROM ev
+  WHERE component IS NOT NULL
+    AND regexp_matches(txt, '^\\d{4}-\\d{2}-\\d{2}[ T]\\d{2}:\\d{2}:\\d{2}')
+    AND lvl IN ('ERROR', 'ERR', 'FATAL', 'SEVERE', 'CRITICAL')),
+hourly AS (SELECT component, hour, count(*) AS errors FROM errs
+           WHERE hour IS NOT NULL GROUP BY component, hour),
+pipe AS (SELECT vertex_id, name FROM graph_vertices WHERE label = 'DataPipeline'),
+up AS (SELECT DISTINCT d.name AS component, s.name AS predecessor
+       FROM graph_edges e JOIN pipe s ON e.src = s.vertex_id JOIN pipe d ON e.dst = d.vertex_id
+       WHERE s.name <> d.name),
+raised AS (
+  SELECT incident_id, component,
+         CASE WHEN regexp_matches(date, '^\\d{2}-\\d{2}-\\d{2}[ T]') THEN '20' || date
+              ELSE date END AS txt
+  FROM incident_docs),
+inc AS (
+  SELECT DISTINCT incident_id, component,
+         date_trunc('hour', TRY_CAST(substr(txt, 1, 10) || ' ' || substr(txt, 12, 8)
+                                     AS TIMESTAMP)) AS h0
+  FROM raised
+  WHERE component IS NOT NULL
+    AND regexp_matches(txt, '^\\d{4}-\\d{2}-\\d{2}[ T]\\d{2}:\\d{2}:\\d{2}')),
+frame AS (
+  SELECT incident_id, component, off AS offset_hours, h0 + to_hours(off) AS hour
+  FROM inc, range(-6, 2) AS r(off)
+  WHERE h0 IS NOT NULL)
+SELECT f.incident_id, f.component, f.offset_hours, f.hour AS hour_start,
+       coalesce(o.errors, 0) AS component_errors,
+       CAST(coalesce((SELECT sum(h.errors) FROM up u JOIN hourly h
+                      ON h.component = u.predecessor AND h.hour = f.hour
+                      WHERE u.component = f.component), 0) AS BIGINT) AS upstream_errors,
+       (SELECT count(*) FROM up u WHERE u.component = f.component) AS upstream_components
+FROM frame f LEFT JOIN hourly o ON o.component = f.component AND o.hour = f.hour
+"""
