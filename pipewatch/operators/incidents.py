@@ -19,6 +19,7 @@ from pipewatch.functions.time import (seconds_between, timestamp_literal, utc_da
 from pipewatch.operators.events import incident_claims, typed_events
 from pipewatch.operators.graph import PROFILE_COLUMNS
 from pipewatch.operators.metrics import HOUR_MICROS, hourly_errors
+from pipewatch.operators.sequence import running_value
 from pipewatch.operators.rules import Rule
 
 DEFAULT_DETECTED_AT = _dt.datetime(2026, 4, 1, 0, 0, 0, tzinfo=_dt.timezone.utc)
@@ -114,16 +115,27 @@ def incident_spans(incident_docs: DataFrame, event_docs: DataFrame) -> DataFrame
                       .alias("span_seconds"))
 
 
-def time_between_incidents(incident_docs: DataFrame) -> DataFrame:
-    """Per component with two or more incidents: count, mean and largest gap in hours."""
+def time_between_incidents(incident_docs: DataFrame, block_hours: int = 24 * 7) -> DataFrame:
+    """Per component with two or more incidents: count, mean and largest gap in hours
+    between consecutive incident times (incidents without a readable time count, but
+    have no gap).
+
+    Each incident's predecessor is the latest earlier time of its component, found
+    within fixed blocks of ``block_hours`` and carried across blocks through a small
+    per-block table, so no task sorts all incidents of a busy component.
+    """
     staged = incident_time(incident_docs).filter(F.col("component").isNotNull())
-    w = Window.partitionBy("component").orderBy("incident_time", "incident_id")
-    gaps = staged.withColumn("_gap", seconds_between(F.col("incident_time"),
-                                                     F.lag("incident_time").over(w)) / 3600.0)
-    return (gaps.groupBy("component")
-            .agg(F.count(F.lit(1)).alias("incidents"), F.avg("_gap").alias("mean_gap_hours"),
-                 F.max("_gap").alias("max_gap_hours"))
-            .filter(F.col("incidents") >= 2))
+    counts = staged.groupBy("component").agg(F.count(F.lit(1)).alias("incidents"))
+    timed = (staged.filter(F.col("incident_time").isNotNull())
+             .select("component", F.unix_micros("incident_time").alias("_t")))
+    prev = running_value(timed, ["component"], "_t", F.col("_t"), "_prev", how="max",
+                         inclusive=False, block_size=block_hours * HOUR_MICROS)
+    gaps = (prev.select("component", ((F.col("_t") - F.col("_prev")) / HOUR_MICROS)
+                        .alias("_gap"))
+            .groupBy("component")
+            .agg(F.avg("_gap").alias("mean_gap_hours"), F.max("_gap").alias("max_gap_hours")))
+    return (counts.filter(F.col("incidents") >= 2).join(gaps, "component", "left")
+            .select("component", "incidents", "mean_gap_hours", "max_gap_hours"))
 
 
 def correlated_incidents(incident_docs: DataFrame, upstream: DataFrame,

@@ -122,11 +122,12 @@ def test_correlated_incidents_brute_force(spark, odd):
     assert got == want
 
 
-def test_time_between_incidents(spark, odd):
+@pytest.mark.parametrize("block_hours", [1, 24 * 7])
+def test_time_between_incidents(spark, odd, block_hours):
     inc = spark.read.parquet(f"{odd}/incident_docs.parquet")
     rows = inc.toPandas()
     rows = rows[rows.component.notna()]
-    got = {r.component: r for r in I.time_between_incidents(inc).collect()}
+    got = {r.component: r for r in I.time_between_incidents(inc, block_hours).collect()}
     for comp, grp in rows.groupby("component"):
         ts = sorted(dt.datetime.strptime(d, "%Y-%m-%d %H:%M:%S") for d in grp.date)
         if len(ts) < 2:
