@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pipewatch.session import fresh_work_dir
 
 #: Bytes of text in a block, and of codes in a group. A task holds a few times as much in memory.
-BLOCK_BYTES = 16 << 20
-GROUP_BYTES = 32 << 20
+BLOCK_BYTES = 12 << 20
+GROUP_BYTES = 16 << 20
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
