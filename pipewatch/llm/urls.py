@@ -75,7 +75,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] | DataFrame, key: str = "
     rules with different verdicts, `allow` wins. Rules without a host are passed over.
     """
     if not isinstance(rules, DataFrame):
-        rules = pages.sparkSession.createDataFrame(list(rules), "verdict string, host string, path string")
+        each = F.array(*(F.struct(*(F.lit(v).alias(k) for k, v in r._asdict().items())) for r in rules))
+        rules = pages.sparkSession.range(1).select(F.inline(each))
     stacks = rule_stacks(rules)
     parsed = pages.select(F.col(key).alias("key"), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
     rows = parsed.select(host_key(F.col("host")).alias("place"), F.lit(1).alias("kind"), "*")
