@@ -23,9 +23,9 @@ COSINE = 0.95
 #: Blocks of coordinates after the rotation.
 BLOCKS = 4
 #: Vectors of a strip that one task compares with each other or with as many of another part.
-PART_VECTORS = 8192
+PART_VECTORS = 4096
 #: Rows compared at once; bounds a task's memory.
-TILE = 1024
+TILE = 512
 
 
 def rotation(dim: int, seed: int = 7) -> np.ndarray:
@@ -61,33 +61,47 @@ def link_vectors(x: np.ndarray, home: np.ndarray, part: np.ndarray | None, block
     turned, budget = x @ rotation(x.shape[1]), budgets(x.shape[1], cosine)
     cuts = cuts_of(x.shape[1])
     links, label = np.zeros(len(x), dtype=np.int64), np.arange(len(x))
-
-    def gaps(k: int, a: slice, b: slice) -> np.ndarray:
-        one, other = turned[a, cuts[k]], turned[b, cuts[k]]
-        return (one**2).sum(axis=1)[:, None] + (other**2).sum(axis=1) - 2 * one @ other.T
-
-    for at in range(0, len(x), TILE):
-        a = slice(at, at + TILE)
-        for to in range(at, len(x), TILE):
-            b = slice(to, to + TILE)
-            near = gaps(block, a, b) <= budget[block]
-            if to == at:
-                near = np.triu(near, 1)
-            near &= home[a, None] | home[b]
-            if part is not None:
-                near &= part[a, None] != part[b]
-            if not near.any():
-                continue
-            for earlier in range(block):
-                near &= gaps(earlier, a, b) > budget[earlier]
-            near &= x[a] @ x[b].T >= cosine
-            links[a] += near @ weights[b]
-            links[b] += weights[a] @ near
-            i, j = np.nonzero(near)
-            label = merge_groups(label, i + at, j + to)
+    # One product of these gives squared distances in the block, to about six digits.
+    own = turned[:, cuts[block]]
+    norm, one = (own**2).sum(axis=1, keepdims=True), np.ones((len(x), 1))
+    left, right = np.hstack([-2 * own, norm, one]).astype(np.float32), np.hstack([own, one, norm]).astype(np.float32)
+
+    def gaps(k: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        p, q = turned[a, cuts[k]], turned[b, cuts[k]]
+        return (p**2).sum(axis=1)[:, None] + (q**2).sum(axis=1) - 2 * p @ q.T
+
+    for rows, columns in _sides(home, part):
+        for at in range(0, len(rows), TILE):
+            for to in range(at if rows is columns else 0, len(columns), TILE):
+                a, b = rows[at : at + TILE], columns[to : to + TILE]
+                rough = left[a] @ right[b].T
+                if rough.min() > budget[block] + 1e-5:
+                    continue
+                near = rough <= budget[block] + 1e-5
+                a, b, near = a[near.any(axis=1)], b[near.any(axis=0)], near[near.any(axis=1)][:, near.any(axis=0)]
+                near &= gaps(block, a, b) <= budget[block]
+                if rows is columns:
+                    near &= a[:, None] < b
+                for earlier in range(block):
+                    near &= gaps(earlier, a, b) > budget[earlier]
+                near &= x[a] @ x[b].T >= cosine
+                links[a] += near @ weights[b]
+                links[b] += weights[a] @ near
+                i, j = np.nonzero(near)
+                label = merge_groups(label, a[i], b[j])
     return links, label
 
 
+def _sides(home: np.ndarray, part: np.ndarray | None) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Which vectors to compare with which: all but those that are both from the strip above."""
+    if part is None:
+        own, above = np.flatnonzero(home), np.flatnonzero(~home)
+        return [(own, own), (own, above)]
+    low = part == part.min()
+    (own, above), (own_high, above_high) = ((np.flatnonzero(p & home), np.flatnonzero(p & ~home)) for p in (low, ~low))
+    return [(own, own_high), (own, above_high), (above, own_high)]
+
+
 def link_embeddings(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", cosine: float = COSINE) -> DataFrame:
     """One row per vector: key, n_links (other vectors at `cosine` or more) and component (smallest key that links lead to).
 
