@@ -154,8 +154,8 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang") -> La
     return LanguageModel(names, np.log(table / table.sum(axis=1, keepdims=True)))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, key: str | Column, text: str = "text") -> DataFrame:
-    """One row per document: key, lang_pred, score and langs.
+def identify_languages(docs: DataFrame, model: LanguageModel, key: str | Column, text: str = "text", keep_text: bool = False) -> DataFrame:
+    """One row per document: key, lang_pred, score and langs, and text with `keep_text`.
 
     `lang_pred` is the language with the largest share, `score` that share, and `langs` the whole
     set, largest share first. A null text and one without a letter give `und`, 0 and an empty set.
@@ -171,12 +171,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: str | Column,
             order = np.argsort(-np.where(chosen, shares + 1, 0), axis=1, kind="stable")
             langs = [[model.names[k] for k in order[d, : chosen[d].sum()]] if lettered[d] else [] for d in range(len(texts))]
             score = np.where(lettered, shares.max(axis=1, initial=0), 0.0)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([x[0] if x else UNDETERMINED for x in langs], pa.string()), pa.array(np.clip(score, 0, 1)), pa.array(langs, pa.list_(pa.string()))],
-                ["key", "lang_pred", "score", "langs"],
-            )
+            columns = [batch.column(0), pa.array([x[0] if x else UNDETERMINED for x in langs], pa.string()), pa.array(np.clip(score, 0, 1)), pa.array(langs, pa.list_(pa.string()))]
+            yield pa.RecordBatch.from_arrays([*columns, *([texts] if keep_text else [])], ["key", "lang_pred", "score", "langs", *(["text"] if keep_text else [])])
 
-    return rows.mapInArrow(predict, f"key {key_type}, lang_pred string, score double, langs array<string>")
+    return rows.mapInArrow(predict, f"key {key_type}, lang_pred string, score double, langs array<string>" + ", text string" * keep_text)
 
 
 def _has_letter(texts: pa.Array) -> np.ndarray:
