@@ -1,8 +1,8 @@
 """Exact Jaccard join of documents by the sets of their word n-grams.
 
 Candidates: a set's hashes, in order, are cut by position into more blocks than two similar sets can
-differ in, so that similar sets agree in a whole block. Sets that share blocks make a family, and
-families are joined inside tasks. There, an index lists the sets of each n-gram by size. The first
+differ in, so that similar sets agree in a whole block. Sets of similar size that share blocks make
+a family, and families are joined inside tasks. There, an index lists the sets of each n-gram by size. The first
 set's overlaps with all others are counted from the lists; the next, similar set's are derived from
 them by following only the n-grams in which the two differ, and only the sets whose size allows a
 link are looked at.
@@ -81,8 +81,11 @@ def ngram_sets(texts: pa.Array, size: int) -> Sets:
     return Sets(np.concatenate(found), np.concatenate([[0], np.cumsum(n)]).astype(np.int64))
 
 
-def block_codes(sets: Sets, like: Similarity) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of the position blocks of each set, and the number of the set.
+def block_codes(sets: Sets, like: Similarity) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Codes of the position blocks of each set, the number of the set, and the level they are for.
+
+    A set has codes for its own level, where it meets sets of this level and the next, and for the
+    one below.
 
     Sets of a level with at most n n-grams in the smaller one differ in `differ` at most. They are
     cut into more blocks than that, and `spare` more, so that one block is equal and not empty
@@ -91,7 +94,7 @@ def block_codes(sets: Sets, like: Similarity) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.diff(sets.first)
     firsts = like.levels(int(sizes.max(initial=1)))
     level = np.searchsorted(firsts, sizes, side="right") - 1
-    codes, owners = [], []
+    codes, owners, levels = [], [], []
     for down in (0, 1):
         own = level - down
         rows = np.flatnonzero((sizes > 0) & (own >= 0))
@@ -112,18 +115,21 @@ def block_codes(sets: Sets, like: Similarity) -> tuple[np.ndarray, np.ndarray]:
         where = (own[doc[starts]].astype(np.uint64) << _U(32)) | block[starts]
         codes.append(mix(np.add.reduceat(mix(grams ^ _U(0x2545F4914F6CDD1D)), starts) + mix(where + _U(1))))
         owners.append(doc[starts])
+        levels.append(own[doc[starts]])
         filled = np.bincount(doc[starts], minlength=len(sizes))
         for d in rows[n_blocks[rows].astype(np.int64) - filled[rows] > spare].tolist():
             empty = np.setdiff1d(np.arange(int(n_blocks[d]), dtype=np.uint64), block[starts][doc[starts] == d])
             codes.append(mix(mix((_U(own[d]) << _U(32)) | empty) + _U(7)))
             owners.append(np.full(len(empty), d))
-    return np.concatenate([*codes, np.zeros(0, np.uint64)]), np.concatenate([*owners, np.zeros(0, np.int64)])
+            levels.append(np.full(len(empty), own[d]))
+    none = np.zeros(0, np.int64)
+    return np.concatenate([*codes, none.view(np.uint64)]), np.concatenate([*owners, none]), np.concatenate([*levels, none])
 
 
-def join_sets(sets: list[np.ndarray], weights: np.ndarray, percent: int, part: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def join_sets(sets: list[np.ndarray], weights: np.ndarray, percent: int, home: np.ndarray, part: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Links among sets: the weight of each one's partners, and each one's group as its smallest member.
 
-    With `part`, only sets of different parts are compared.
+    Two sets are compared if one of them is `home`, and with `part` only if their parts differ.
     """
     n = len(sets)
     sizes = np.array([len(s) for s in sets])
@@ -146,7 +152,7 @@ def join_sets(sets: list[np.ndarray], weights: np.ndarray, percent: int, part: n
     sequence = sorted(range(n), key=lambda k: (int(own[k].min()), int(sizes[k])))
     links, label = np.zeros(n, dtype=np.int64), np.arange(n)
     weight = weights[by_size]
-    side = None if part is None else part[by_size]
+    home, side = home[by_size], None if part is None else part[by_size]
     before, common = own[0][:0], np.zeros(n, dtype=np.int64)
     for k in sequence:
         lost, won = np.setdiff1d(before, own[k], assume_unique=True), np.setdiff1d(own[k], before, assume_unique=True)
@@ -155,6 +161,7 @@ def join_sets(sets: list[np.ndarray], weights: np.ndarray, percent: int, part: n
         low, high = np.searchsorted(sizes * 100, percent * sizes[k]), np.searchsorted(sizes * percent, 100 * sizes[k], side="right")
         both = common[low:high]
         near = low + np.flatnonzero(100 * both >= percent * (sizes[low:high] + sizes[k] - both))
+        near = near[home[near] | home[k]]
         near = near[near != k] if side is None else near[side[near] != side[k]]
         if len(near):
             links[k] = weight[near].sum()
@@ -183,50 +190,55 @@ def jaccard_join(docs: DataFrame, key: str = "doc_id", text: str = "text", like:
 
     def describe(table: pa.Table, known: np.ndarray) -> pa.Table:
         sets = sets_of(table)
-        codes, owner = block_codes(sets, like)
+        codes, owner, level = block_codes(sets, like)
         prints = sets.fingerprints()
         # Codes of two different sets in this block of documents count as well as those that other blocks share.
         order = np.lexsort((prints[owner], codes))
-        codes, owner = codes[order], owner[order]
+        codes, owner, level = codes[order], owner[order], level[order]
         here = np.zeros(len(codes), dtype=bool)
         here[1:] = (codes[1:] == codes[:-1]) & (prints[owner[1:]] != prints[owner[:-1]])
         own_codes = np.unique(codes[here])
         kept = np.isin(codes, np.concatenate([known, own_codes]))
         by_owner = np.argsort(owner[kept], kind="stable")
-        codes = codes[kept][by_owner].view(np.int64)
+        shared_by = pa.StructArray.from_arrays([pa.array(level[kept][by_owner], pa.int32()), pa.array(codes[kept][by_owner].view(np.int64))], ["level", "code"])
         cut = np.searchsorted(owner[kept][by_owner], np.arange(len(table) + 1)).astype(np.int32)
         grams = [sets.grams[a:b].tobytes() if c > 0 else None for a, b, c in zip(sets.first[:-1], sets.first[1:], np.diff(cut), strict=True)]
         return pa.table({
             "key": table["key"],
             "n_grams": np.diff(sets.first),
             "print": prints.view(np.int64),
-            "codes": pa.ListArray.from_arrays(pa.array(cut), pa.array(codes)),
+            "codes": pa.ListArray.from_arrays(pa.array(cut), shared_by),
             "grams": pa.array(grams, pa.binary()),
         })
 
     shared = shared_codes(blocks, lambda table: block_codes(sets_of(table), like)[0], size // 20, earlier=False)
     key_type = rows.schema["key"].dataType.simpleString()
-    described = saved(with_shared_codes(blocks, shared, describe, f"key {key_type}, n_grams long, print long, codes array<long>, grams binary"), "ngram-sets")
+    described = saved(with_shared_codes(blocks, shared, describe, f"key {key_type}, n_grams long, print long, codes array<struct<level:int,code:long>>, grams binary"), "ngram-sets")
 
-    # Equal sets are one set from here on; families join the sets that share a code.
-    entries = described.where("grams is not null").select("print", F.explode("codes").alias("code")).distinct()
-    centres = entries.groupBy("code").agg(F.min("print").alias("centre"), F.max("print").alias("last")).where("centre < last").select("code", "centre")
-    families = connected(entries.join(centres, "code").select(F.col("print").alias("a"), F.col("centre").alias("b")))
+    # Equal sets are one set from here on; families join the sets that share a code of one level.
+    entries = described.where("grams is not null").select("print", F.inline("codes")).distinct().withColumn("member", F.xxhash64("print", "level"))
+    centres = entries.groupBy("code").agg(F.min("member").alias("centre"), F.max("member").alias("last")).where("centre < last").select("code", "centre")
+    families = connected(entries.join(centres, "code").select(F.col("member").alias("a"), F.col("centre").alias("b")))
     copies = described.where("n_grams > 0").groupBy("print").agg(F.count(F.lit(1)).alias("copies"), F.min("key").alias("least"))
-    in_family = families.join(copies, families["node"] == copies["print"]).select("print", F.col("label").alias("family"), "copies")
+    named = entries.groupBy("member").agg(F.first("print").alias("print"), F.first("level").alias("level"))
+    in_family = named.join(families.select(F.col("node").alias("member"), F.col("label").alias("family")), "member").join(copies.select("print", "copies"), "print")
     sizes = in_family.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / PART_SETS).cast("int").alias("parts"))
-    whole = described.where("grams is not null").select("print", "grams").dropDuplicates(["print"])
-    members = whole.join(in_family.join(sizes, "family"), "print").withColumn("part", F.pmod(F.xxhash64("print"), "parts").cast("int"))
+    placed = in_family.join(sizes, "family").withColumn("part", F.pmod(F.xxhash64("print"), "parts").cast("int"))
     # Every pair of parts meets in one task; a family of one part is a task of its own.
-    paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-        "family", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "print", "copies", "grams"
+    pairs = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).groupBy("print").agg(
+        F.collect_list(F.struct("family", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "level", "copies")).alias("tasks")
     )
+    whole = described.where("grams is not null").select("key", "print", "grams")
+    first = copies.select("print", F.col("least").alias("key"))
+    paired = whole.join(first.join(pairs, "print"), ["print", "key"]).select("print", "grams", F.inline("tasks"))
 
     def link(table: pa.Table) -> pa.Table:
         sets = [np.frombuffer(x.as_py(), dtype=np.uint64) for x in table["grams"]]
         prints = table["print"].to_numpy()
         across = table["part"].to_numpy() if table["low"][0].as_py() != table["high"][0].as_py() else None
-        links, label = join_sets(sets, table["copies"].to_numpy(), like.percent, across)
+        sizes = np.array([len(s) for s in sets])
+        home = np.searchsorted(like.levels(int(sizes.max())), sizes, side="right") - 1 == table["level"].to_numpy()
+        links, label = join_sets(sets, table["copies"].to_numpy(), like.percent, home, across)
         found = links > 0
         return pa.table({"node": prints[found], "links": links[found], "root": prints[label[found]]})
 
