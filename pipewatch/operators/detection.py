@@ -145,6 +145,9 @@ def rule_funnel(event_docs: DataFrame, incident_docs: DataFrame,
     """Per rule on its own: events passing the level test, then the message tests,
     then the claim test, and the events the caps would keep.  One scan of the events
     and one small per-component aggregate serve all rules."""
+    if not rules:
+        counts = "level_ok long, message_ok long, unclaimed long, capped long, components long"
+        return event_docs.sparkSession.createDataFrame([], f"rule_id string, {counts}")
     events = event_docs.select("doc_id", "component", "loglevel", "message", "partofincident")
     events = events.filter(F.col("component").isNotNull())
     stages = []
@@ -201,6 +204,10 @@ def rule_backtest(event_docs: DataFrame, incident_docs: DataFrame,
     component and day before they are spread per rule, so a busy component adds one
     row per day.  The count of holding incidents reads the matched events separately.
     """
+    if not rules:
+        counts = ("hits long, components long, would_raise long, claimed_hits long, "
+                  "stored_incidents long")
+        return event_docs.sparkSession.createDataFrame([], f"rule_id string, day date, {counts}")
     events = (typed_events(event_docs)
               .filter(F.col("component").isNotNull() & F.col("event_time").isNotNull()))
     flags = [(f"_m{i}", r.matches()) for i, r in enumerate(rules)]

@@ -256,7 +256,7 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def reachability(g: Graph, max_rounds: int = 10_000) -> DataFrame:
+def reachability(g: Graph) -> DataFrame:
     """(anc, node, hops): every pair joined by a directed path of pipeline edges, with
     the shortest length.  Semi-naive breadth-first expansion: each round extends only
     the pairs found in the previous round.  Every round's new pairs are checkpointed,
@@ -267,7 +267,7 @@ def reachability(g: Graph, max_rounds: int = 10_000) -> DataFrame:
     rounds = [first]
     frontier = first
     hops = 1
-    while hops < max_rounds:
+    while True:
         hops += 1
         known = rounds[0]
         for r in rounds[1:]:
@@ -309,7 +309,7 @@ def downstream_impact(g: Graph) -> DataFrame:
                       F.coalesce(F.col("depth"), F.lit(0)).cast("int").alias("depth"))
 
 
-def flow_groups(g: Graph, max_rounds: int = 10_000) -> DataFrame:
+def flow_groups(g: Graph) -> DataFrame:
     """Connected groups of components, ignoring edge direction; ``group_id`` is the
     smallest name in the group.
 
@@ -325,7 +325,7 @@ def flow_groups(g: Graph, max_rounds: int = 10_000) -> DataFrame:
     # A component named twice starts from its smallest name.
     labels = _checkpointed(names.groupBy("vertex_id").agg(F.min("name").alias("label")))
     holder = names.groupBy("name").agg(F.min("vertex_id").alias("_holder"))
-    for _ in range(max_rounds):
+    while True:
         offered = (und.join(labels.withColumnRenamed("vertex_id", "b"), "b")
                    .groupBy(F.col("a").alias("vertex_id")).agg(F.min("label").alias("_offer")))
         step = labels.join(offered, "vertex_id", "left").select(

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pipewatch.functions.time import (seconds_between, timestamp_literal, utc_day, utc_text,
@@ -76,13 +76,18 @@ def incident_time(incident_docs: DataFrame) -> DataFrame:
     return incident_docs.withColumn("incident_time", utc_timestamp(F.col("date")))
 
 
+def _distinct_events() -> Column:
+    """Distinct ids an incident lists; 0 for a null list, whose ``size`` depends on the session."""
+    ids = F.array_distinct(F.filter("events", lambda x: x.isNotNull()))
+    return F.when(F.col("events").isNull(), 0).otherwise(F.size(ids))
+
+
 def incident_summary(incident_docs: DataFrame) -> DataFrame:
     """Incidents, empty incidents and distinct claimed events per day, owner, component."""
     staged = (incident_time(incident_docs)
               .withColumn("day", utc_day(F.col("incident_time")))
-              .withColumn("_n", F.coalesce(F.size(F.array_distinct(
-                  F.filter("events", lambda x: x.isNotNull()))), F.lit(0)))
-              .withColumn("_empty", F.coalesce(F.size("events"), F.lit(0)) <= 0))
+              .withColumn("_n", _distinct_events())
+              .withColumn("_empty", F.coalesce(F.size("events") <= 0, F.lit(True))))
     return (staged.groupBy("day", "owner", "component")
             .agg(F.count(F.lit(1)).alias("incidents"),
                  F.count_if("_empty").alias("empty_incidents"),
@@ -237,8 +242,7 @@ def owner_incident_load(incident_docs: DataFrame, profiles: DataFrame) -> DataFr
     staged = (incident_time(incident_docs).drop("owner")
               .join(owners, "component", "left")
               .withColumn("week", F.trunc(utc_day(F.col("incident_time")), "week"))
-              .withColumn("_n", F.coalesce(F.size(F.array_distinct(
-                  F.filter("events", lambda x: x.isNotNull()))), F.lit(0))))
+              .withColumn("_n", _distinct_events()))
     return (staged.groupBy(F.col("_owner").alias("owner"), "week")
             .agg(F.count(F.lit(1)).alias("incidents"), F.sum("_n").cast("long").alias("events")))
 

@@ -68,8 +68,9 @@ def error_bursts(event_docs: DataFrame, gap_minutes: int = 5, bucket_minutes: in
     bucket_us = bucket_minutes * 60 * 1_000_000
     errors = (_timed(event_docs).filter(F.col("is_error"))
               .withColumn("_bucket", F.floor(F.unix_micros("event_time") / bucket_us)))
-    pieces = (errors.groupBy("component", "_bucket",
-                             F.session_window("event_time", f"{gap_minutes} minutes").alias("s"))
+    # A session window also takes in an event at its very end, so it is a microsecond shorter.
+    session = F.session_window("event_time", f"{gap_minutes * 60_000_000 - 1} microseconds")
+    pieces = (errors.groupBy("component", "_bucket", session.alias("s"))
               .agg(F.min("event_time").alias("_first"), F.max("event_time").alias("_last"),
                    F.count(F.lit(1)).alias("_n")))
     w = Window.partitionBy("component").orderBy("_first", "_last")
@@ -178,7 +179,7 @@ def top_templates(event_docs: DataFrame, k: int = 5) -> DataFrame:
 # A stack-trace line naming an exception: optional 'Caused by: ', a dotted class name
 # ending in Exception or Error, then ':' or the end of the line.
 EXCEPTION_LINE = (r"^(?:Caused by: )?([A-Za-z_$][A-Za-z0-9_$]*(?:\.[A-Za-z_$][A-Za-z0-9_$]*)*"
-                  r"\.[A-Za-z_$][A-Za-z0-9_$]*(?:Exception|Error))(?::.*)?$")
+                  r"\.(?:[A-Za-z_$][A-Za-z0-9_$]*)?(?:Exception|Error))(?::.*)?$")
 
 
 def exception_counts(event_docs: DataFrame) -> DataFrame:

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from pipewatch.functions import text as T
 
-MAX_RULES = 10_000
 
 
 @dataclass(frozen=True)
@@ -73,9 +72,6 @@ def load_rules(detection_rules: DataFrame) -> list[Rule]:
     Rules are configuration: the table is small and bounded, and it is read on the
     driver to build the predicates.
     """
-    n = detection_rules.count()
-    if n > MAX_RULES:
-        raise ValueError(f"detection_rules has {n} rows, more than {MAX_RULES}")
     rows = detection_rules.orderBy("priority", "rule_id").collect()
     return [Rule(rule_id=r["rule_id"], level_term=r["level_term"],
                  message_term=r["message_term"], substring=r["substring"],

@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pipewatch.session import saved_once
+
 DEFAULT_BLOCK = 50_000
 
 
@@ -99,13 +101,13 @@ def ordered_rank(df: DataFrame, key: Sequence[str], order: Sequence[Column], out
     key in earlier partitions plus its position in its own partition.
     """
     key = list(key)
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sort_exprs = [F.col(k).asc_nulls_last() for k in key] + list(order)
     ranged = (df.repartitionByRange(n, *sort_exprs)
               .sortWithinPartitions(*sort_exprs)
               .withColumn("_seq", F.monotonically_increasing_id()))
-    ranged = ranged.withColumn("_part", F.shiftright(F.col("_seq"), 33))
+    # Saved, because the two reads below must see the same range boundaries.
+    ranged = saved_once(ranged.withColumn("_part", F.shiftright(F.col("_seq"), 33)), "ranks")
     spans = ranged.groupBy("_part", *key).agg(F.min("_seq").alias("_first"),
                                               F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

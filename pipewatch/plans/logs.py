@@ -3,6 +3,8 @@ file-level quality checks.  Each takes a session and the folder of tables."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from pipewatch.operators import logs as L
 from pipewatch.operators.graph import unknown_components as _unknown
 from pipewatch.plans.common import graph, tables
 from pipewatch.session import fresh_work_dir
-from pipewatch.sources.sinks import read_events, write_events
+from pipewatch.sources.sinks import clear_event_days, read_events, write_events
 
 
 def clean_log_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -46,8 +48,9 @@ def assign_event_ids(spark: SparkSession, root: str) -> DataFrame:
 def ingest_logs_to(spark: SparkSession, root: str, events_path: str) -> DataFrame:
     """Ingest all lines into the event table at ``events_path`` (partitioned by event
     day, re-runs replace the same partitions) and read the table back."""
-    write_events(L.ingest(tables(spark, root).log_lines), events_path)
-    return read_events(spark, events_path).select(*L.EVENT_COLUMNS)
+    events = L.ingest(tables(spark, root).log_lines)
+    write_events(events, events_path)
+    return read_events(spark, events_path, events.schema).select(*L.EVENT_COLUMNS)
 
 
 def ingest_logs(spark: SparkSession, root: str) -> DataFrame:
@@ -114,6 +117,13 @@ def backfill_days(spark: SparkSession, lines: DataFrame, events_path: str, first
     chosen = events.filter(utc_day(F.col("event_time"))
                            .between(F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day))))
     write_events(chosen, events_path)
+    first, last = date.fromisoformat(first_day), date.fromisoformat(last_day)
+    stored = (read_events(spark, events_path, chosen.schema).select("event_time")
+              .filter(utc_day(F.col("event_time")).between(F.lit(first), F.lit(last))))
+    lines_left = chosen.select(utc_day(F.col("event_time")).alias("day")).distinct()
+    emptied = (stored.select(utc_day(F.col("event_time")).alias("day")).distinct()
+               .join(lines_left, "day", "left_anti").collect())
+    clear_event_days(chosen, events_path, [r["day"] for r in emptied])
 
 
 # Reference SQL (DuckDB) for the per-file delivery counts.

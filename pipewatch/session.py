@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(app_name: str = "pipewatch", cores: int | str = "*",
@@ -52,6 +52,14 @@ def fresh_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/pipewatch-work/{name}-{uuid.uuid4().hex[:16]}"
 
 
+def saved_once(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to the work folder and read it back: later reads all see the same rows
+    in the same partitions, and a lost executor does not compute them again."""
+    path = fresh_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the context at the configured checkpoint root for ``DataFrame.checkpoint``."""
     sc = spark.sparkContext

@@ -11,8 +11,12 @@ replaces exactly the partitions it owns and leaves the others untouched:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from pipewatch.functions.time import utc_day
@@ -29,22 +33,38 @@ def write_events(events: DataFrame, path: str) -> None:
     _overwrite_partitions(staged, path, "event_day")
 
 
-def read_events(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_events(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The event table.  Pass ``schema`` (of the events written) where it may hold no row."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
+
+
+def clear_event_days(events: DataFrame, path: str, days: Sequence[date]) -> None:
+    """Leave no rows in the partitions of ``days``."""
+    none = events.limit(0)
+    for day in days:
+        none.write.mode("overwrite").parquet(f"{path}/event_day={day.isoformat()}")
 
 
 def write_incidents(incidents: DataFrame, path: str, run_id: int) -> None:
-    """Write one run's incidents to partition ``run_id``, replacing that run only."""
-    _overwrite_partitions(incidents.withColumn("run_id", F.lit(run_id).cast("long")), path,
-                          "run_id")
+    """Write one run's incidents to partition ``run_id``, replacing that run only, also
+    with nothing."""
+    incidents.write.mode("overwrite").parquet(f"{path}/run_id={run_id}")
 
 
 def read_incidents(spark: SparkSession, path: str) -> DataFrame | None:
     """The incident table, or None when nothing was written yet."""
+    return read_if_written(spark, path)
+
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """A table, or None while its folder is missing or holds no file; other errors are raised."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def claims_before(spark: SparkSession, path: str, run_id: int) -> DataFrame | None:

@@ -33,11 +33,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from pipewatch.functions import text as T
 from pipewatch.operators.logs import assemble_records
 from pipewatch.session import ensure_checkpoint_dir
+from pipewatch.sources.sinks import read_if_written
 
 LINE_COLUMNS = ["source", "component", "line_no", "line", "shipped_at"]
 _BATCH_IN_PATH = re.compile(r"/batch_id=(\d+)/")
@@ -82,10 +82,7 @@ class RecordStore:
 
     # -- tables ----------------------------------------------------------------------
     def _table(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.path}/{name}")
-        except AnalysisException:
-            return None
+        return read_if_written(self.spark, f"{self.path}/{name}")
 
     def _latest_before(self, name: str, batch_id: int) -> DataFrame | None:
         """The newest partition of table ``name`` written by a batch before ``batch_id``.
@@ -250,9 +247,8 @@ class RecordStore:
     # -- reading -----------------------------------------------------------------------
     def view(self, rows_path: str | None = None) -> DataFrame:
         """The current table: every emitted row not superseded by a later cut."""
-        try:
-            rows = self.spark.read.parquet(rows_path or f"{self.path}/rows")
-        except AnalysisException:
+        rows = read_if_written(self.spark, rows_path or f"{self.path}/rows")
+        if rows is None:
             # Nothing emitted yet: an empty table with the rows' columns.
             empty = self.spark.createDataFrame([], "source string, component string, "
                                                    "line_no long, n_lines long, message string, "
