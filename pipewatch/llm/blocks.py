@@ -12,7 +12,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipewatch.session import fresh_work_dir
@@ -29,6 +29,27 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Intermediate tables of one job, in a folder that goes when the job's result is saved."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.path, self.tables = spark, fresh_work_dir(spark, "scratch"), 0
+
+    def saved(self, df: DataFrame) -> DataFrame:
+        """Like the function `saved`, until `finish`."""
+        self.tables += 1
+        path = f"{self.path}/{self.tables}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def finish(self, result: DataFrame) -> DataFrame:
+        """Saves the result, then deletes the tables it was made from."""
+        kept = saved(result, "result")
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        return kept
+
+
 def text_bytes(docs: DataFrame, text: str) -> int:
     """The bytes of all texts together."""
     return docs.agg(F.sum(F.octet_length(text))).head()[0] or 0

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pipewatch.llm.blocks import saved
+from pipewatch.llm.blocks import Scratch
 from pipewatch.llm.components import group_summary, merge_groups
 
 COSINE = 0.95
@@ -108,6 +108,7 @@ def link_embeddings(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
     Vectors that are null, empty, all zero or hold a null or non-finite part link with nothing.
     Vectors of different length are never linked. Keys must be orderable.
     """
+    scratch = Scratch(vectors.sparkSession)
     rows = vectors.select(F.col(key).alias("key"), F.col(vector).cast("array<double>").alias("vector"))
     key_type = rows.schema["key"].dataType.simpleString()
 
@@ -130,9 +131,9 @@ def link_embeddings(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
                     packed[row], strips[row] = x.tobytes(), own
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary()), pa.array(strips, pa.list_(pa.int32()))], ["key", "vector", "strips"])
 
-    placed = saved(rows.mapInArrow(place, f"key {key_type}, vector binary, strips array<int>"), "vectors")
+    placed = scratch.saved(rows.mapInArrow(place, f"key {key_type}, vector binary, strips array<int>"))
     # Equal vectors are one vector from here on.
-    distinct = saved(placed.where("vector is not null").groupBy("vector").agg(F.min("key").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("strips").alias("strips")), "distinct")
+    distinct = scratch.saved(placed.where("vector is not null").groupBy("vector").agg(F.min("key").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("strips").alias("strips")))
     strips = distinct.select("node", "copies", "vector", F.octet_length("vector").alias("dim"), F.posexplode("strips").alias("block", "own"))
     cells = strips.withColumn("strip", F.explode(F.array(F.col("own"), F.col("own") - 1))).withColumn("home", F.col("own") == F.col("strip"))
     cell = ["dim", "block", "strip"]
@@ -150,7 +151,8 @@ def link_embeddings(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
         found = np.flatnonzero(links)
         return pa.table({"node": table["node"].take(pa.array(found)), "links": links[found], "root": table["node"].take(pa.array(label[found]))})
 
-    linked = saved(paired.groupBy(*cell, "low", "high").applyInArrow(link, f"node {key_type}, links long, root {key_type}"), "links")
-    found = group_summary(distinct.select("node", "copies", F.col("node").alias("least")), linked)
+    linked = scratch.saved(paired.groupBy(*cell, "low", "high").applyInArrow(link, f"node {key_type}, links long, root {key_type}"))
+    found = group_summary(distinct.select("node", "copies", F.col("node").alias("least")), linked, scratch)
     usable = placed.where("vector is not null").join(distinct.select("vector", "node"), "vector").join(found, "node").select("key", "n_links", "component")
-    return usable.unionAll(placed.where("vector is null").select("key", F.lit(0).cast("long").alias("n_links"), F.col("key").alias("component")))
+    alone = placed.where("vector is null").select("key", F.lit(0).cast("long").alias("n_links"), F.col("key").alias("component"))
+    return scratch.finish(usable.unionAll(alone))

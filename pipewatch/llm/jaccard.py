@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pipewatch.llm.blocks import BLOCK_BYTES, saved, shared_codes, text_bytes, with_shared_codes
+from pipewatch.llm.blocks import BLOCK_BYTES, Scratch, shared_codes, text_bytes, with_shared_codes
 from pipewatch.llm.components import connected, group_summary
 from pipewatch.llm.words import BLANK_SEPARATED_LOWER, mix, run_hashes, slices, split_words
 
@@ -180,6 +180,7 @@ def jaccard_join(docs: DataFrame, key: str = "doc_id", text: str = "text", like:
     texts, and blanks only, make empty sets, which link with nothing. Keys must be orderable and
     distinct; rows that repeat a key count as documents of their own.
     """
+    scratch = Scratch(docs.sparkSession)
     size = text_bytes(docs, text)
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     n_blocks = max(1, -(-size // BLOCK_BYTES))
@@ -213,12 +214,12 @@ def jaccard_join(docs: DataFrame, key: str = "doc_id", text: str = "text", like:
 
     shared = shared_codes(blocks, lambda table: block_codes(sets_of(table), like)[0], size // 20, earlier=False)
     key_type = rows.schema["key"].dataType.simpleString()
-    described = saved(with_shared_codes(blocks, shared, describe, f"key {key_type}, n_grams long, print long, codes array<struct<level:int,code:long>>, grams binary"), "ngram-sets")
+    described = scratch.saved(with_shared_codes(blocks, shared, describe, f"key {key_type}, n_grams long, print long, codes array<struct<level:int,code:long>>, grams binary"))
 
     # Equal sets are one set from here on; families join the sets that share a code of one level.
     entries = described.where("grams is not null").select("print", F.inline("codes")).distinct().withColumn("member", F.xxhash64("print", "level"))
     centres = entries.groupBy("code").agg(F.min("member").alias("centre"), F.max("member").alias("last")).where("centre < last").select("code", "centre")
-    families = connected(entries.join(centres, "code").select(F.col("member").alias("a"), F.col("centre").alias("b")))
+    families = connected(entries.join(centres, "code").select(F.col("member").alias("a"), F.col("centre").alias("b")), scratch)
     copies = described.where("n_grams > 0").groupBy("print").agg(F.count(F.lit(1)).alias("copies"), F.min("key").alias("least"))
     named = entries.groupBy("member").agg(F.first("print").alias("print"), F.first("level").alias("level"))
     in_family = named.join(families.select(F.col("node").alias("member"), F.col("label").alias("family")), "member").join(copies.select("print", "copies"), "print")
@@ -242,8 +243,8 @@ def jaccard_join(docs: DataFrame, key: str = "doc_id", text: str = "text", like:
         found = links > 0
         return pa.table({"node": prints[found], "links": links[found], "root": prints[label[found]]})
 
-    linked = saved(paired.groupBy("family", "low", "high").applyInArrow(link, "node long, links long, root long"), "links")
-    by_set = group_summary(copies.withColumnRenamed("print", "node"), linked).withColumnRenamed("node", "print")
+    linked = scratch.saved(paired.groupBy("family", "low", "high").applyInArrow(link, "node long, links long, root long"))
+    by_set = group_summary(copies.withColumnRenamed("print", "node"), linked, scratch).withColumnRenamed("node", "print")
     found = described.where("n_grams > 0").select("key", "n_grams", "print").join(by_set, "print").select("key", "n_grams", "n_links", "component")
     empty = described.where("n_grams = 0").select("key", "n_grams", F.lit(0).cast("long").alias("n_links"), F.col("key").alias("component"))
-    return found.unionAll(empty)
+    return scratch.finish(found.unionAll(empty))

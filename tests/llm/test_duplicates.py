@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pipewatch.llm import jaccard as jaccard_module
 from pipewatch.llm import queries
+from pipewatch.llm.blocks import Scratch
 from pipewatch.llm.components import connected
 from pipewatch.llm.embeddings import link_embeddings
 from pipewatch.llm.jaccard import Similarity, jaccard_join
@@ -85,7 +86,7 @@ def test_empty_tables(spark):
 
 def test_connected_groups_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(0, 60)] + [(100, i) for i in range(101, 140)] + [(200, 200)] + [(5, 4), (139, 101)]
-    found = {r["node"]: r["label"] for r in connected(spark.createDataFrame(links, "a long, b long")).collect()}
+    found = {r["node"]: r["label"] for r in connected(spark.createDataFrame(links, "a long, b long"), Scratch(spark)).collect()}
     assert set(found) == {*range(61), *range(100, 140)}
     assert len({found[k] for k in range(61)}) == len({found[k] for k in range(100, 140)}) == 1
     assert found[0] != found[100]
