@@ -121,7 +121,7 @@ def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     out = hashes.copy()
     for k in range(1, size):
         out *= _STEP
-        out[: len(out) - k] += hashes[k:]
+        out[: max(0, len(out) - k)] += hashes[k:]
     return mix(out)
 
 
