@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pipewatch.llm.words import LETTERS, HashIndex, mix, slices, split_words
 
 #: The model is fitted on at most so many labelled documents, chosen by a hash of their key.
-SAMPLE_DOCS = 12_000
+SAMPLE_DOCS = 8_000
 #: Words in fewer documents of the sample than this are left out of the model...
 LEAST_DOCS = 5
 #: ... and so are words whose share of the graded documents differs by less than these standard errors.
