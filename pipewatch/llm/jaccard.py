@@ -23,6 +23,8 @@ from pipewatch.llm.words import BLANK_SEPARATED_LOWER, mix, run_hashes, slices,
 
 #: Sets that one task compares; larger families are split, and each pair of parts is a task.
 PART_SETS = 2000
+#: N-grams whose block codes are worked out at once; a larger set is worked out alone.
+CODED_GRAMS = 1 << 17
 
 _U = np.uint64
 
@@ -91,6 +93,21 @@ def block_codes(sets: Sets, like: Similarity) -> tuple[np.ndarray, np.ndarray, n
     cut into more blocks than that, and `spare` more, so that one block is equal and not empty
     unless more than `spare` blocks are empty; only then empty blocks get codes too.
     """
+    codes, owners, levels = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
+    row, n = 0, len(sets.first) - 1
+    while row < n:
+        to = max(row + 1, int(np.searchsorted(sets.first, sets.first[row] + CODED_GRAMS, side="right")) - 1)
+        a, b = sets.first[row], sets.first[to]
+        code, owner, level = _block_codes(Sets(sets.grams[a:b], sets.first[row : to + 1] - a), like)
+        codes.append(code)
+        owners.append((owner + row).astype(np.int32))
+        levels.append(level.astype(np.int32))
+        row = to
+    return np.concatenate(codes), np.concatenate(owners), np.concatenate(levels)
+
+
+def _block_codes(sets: Sets, like: Similarity) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """`block_codes` of a few sets."""
     sizes = np.diff(sets.first)
     firsts = like.levels(int(sizes.max(initial=1)))
     level = np.searchsorted(firsts, sizes, side="right") - 1
