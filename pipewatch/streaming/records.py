@@ -2,9 +2,10 @@
 
 Lines arrive in shipping order, so a record's lines can span micro-batches, come
 hours late, or be delivered twice.  The store below keeps everything it needs in
-Parquet tables under one folder, each written per micro-batch into partition
-``batch_id=K`` with dynamic overwrite, so a replayed batch rewrites exactly what it
-wrote before:
+Parquet tables under one folder, each written per step into partition ``batch_id=K``
+with dynamic overwrite, so a replayed step rewrites exactly what it wrote before.
+Micro-batch n is step 2n; a flush after it is step 2n + 1, so that no later batch takes
+its place:
 
 ``lines``       every delivered line (the raw input of batch K);
 ``rows``        rows emitted by batch K (records, or events derived from them);
@@ -13,7 +14,8 @@ wrote before:
 ``files``       per file after batch K: last line number, start of the open record
                 (null when none) and last delivery time;
 ``open_lines``  the lines of every open (not yet emitted) record after batch K;
-``progress``    the stream clock (largest ``shipped_at`` seen) after batch K.
+``progress``    the stream clock (largest ``shipped_at`` seen) after batch K, written last:
+                a step listed here is complete, also where it left other tables empty.
 
 A record is emitted when its file's next header has arrived, when its file has been
 idle for ``idle_seconds`` of stream time, or when the input ends (``flush``).
@@ -28,7 +30,6 @@ of a batch is its new lines, the open records and the files with late lines.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -40,7 +41,8 @@ from pipewatch.session import ensure_checkpoint_dir
 from pipewatch.sources.sinks import read_if_written
 
 LINE_COLUMNS = ["source", "component", "line_no", "line", "shipped_at"]
-_BATCH_IN_PATH = re.compile(r"/batch_id=(\d+)/")
+_LINES = "source string, component string, line_no long, line string, shipped_at timestamp"
+_FILES = "source string, max_line long, open_start long, last_shipped timestamp"
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -84,49 +86,48 @@ class RecordStore:
     def _table(self, name: str) -> DataFrame | None:
         return read_if_written(self.spark, f"{self.path}/{name}")
 
-    def _latest_before(self, name: str, batch_id: int) -> DataFrame | None:
-        """The newest partition of table ``name`` written by a batch before ``batch_id``.
-
-        The batch ids come from the table's file listing, which Spark holds for
-        planning anyway, so no job scans the growing history of the state tables.
-        """
-        table = self._table(name)
+    def _state(self, name: str, step: int | None, schema: str) -> DataFrame:
+        """Table ``name`` as ``step`` left it, which may be empty."""
+        table = None if step is None else self._table(name)
         if table is None:
+            return self.spark.createDataFrame([], schema)
+        return table.filter(F.col("batch_id") == step).drop("batch_id")
+
+    def _last_step(self, before: int | None = None) -> int | None:
+        """The last complete step, or the last one before step ``before``."""
+        progress = self._table("progress")
+        if progress is None:
             return None
-        written = {int(m.group(1)) for m in map(_BATCH_IN_PATH.search, table.inputFiles())
-                   if m is not None}
-        earlier = [b for b in written if b < batch_id]
-        if not earlier:
-            return None
-        return table.filter(F.col("batch_id") == max(earlier)).drop("batch_id")
+        if before is not None:
+            progress = progress.filter(F.col("batch_id") < before)
+        return progress.agg(F.max("batch_id")).first()[0]
 
     # -- one micro-batch -------------------------------------------------------------
-    def process(self, batch: DataFrame, batch_id: int, final: bool = False) -> None:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle micro-batch ``batch_id`` (idempotent; safe to replay)."""
+        self._run(batch, 2 * batch_id, final=False)
+
+    def flush(self) -> None:
+        """Emit every open record.  More lines may follow: those that continue an emitted
+        record replace it by the longer one."""
+        last = self._last_step()
+        if last is not None:
+            self._run(self.spark.createDataFrame([], _LINES), last | 1, final=True)
+
+    def _run(self, batch: DataFrame, batch_id: int, final: bool) -> None:
         spark = self.spark
         k = F.lit(batch_id)
         lines_path = f"{self.path}/lines"
         _overwrite(batch.select(*LINE_COLUMNS).withColumn("batch_id", k), lines_path)
-        new = spark.read.parquet(lines_path).filter(F.col("batch_id") == batch_id).drop("batch_id")
-
-        prev_clock = self._latest_before("progress", batch_id)
-        clock_now = new.agg(F.max("shipped_at")).first()[0]
-        if prev_clock is not None:
-            before = prev_clock.first()["clock"]
-            clock_now = before if clock_now is None else max(before, clock_now)
-        _overwrite(spark.createDataFrame([(clock_now, batch_id)],
-                                         "clock timestamp, batch_id int"),
-                   f"{self.path}/progress")
+        new = (spark.read.schema(f"{_LINES}, batch_id int").parquet(lines_path)
+               .filter(F.col("batch_id") == batch_id).drop("batch_id"))
 
-        files = self._latest_before("files", batch_id)
-        if files is None:
-            files = spark.createDataFrame([], "source string, max_line long, open_start long, "
-                                              "last_shipped timestamp")
-        open_lines = self._latest_before("open_lines", batch_id)
-        if open_lines is None:
-            open_lines = spark.createDataFrame([], "source string, component string, "
-                                                   "line_no long, line string, "
-                                                   "shipped_at timestamp")
+        previous = self._last_step(before=batch_id)
+        clocks = self._state("progress", previous, "clock timestamp").select("clock").unionAll(
+            new.select("shipped_at"))
+        clock_now = clocks.agg(F.max("clock")).first()[0]
+        files = self._state("files", previous, _FILES)
+        open_lines = self._state("open_lines", previous, _LINES)
 
         first_clean = T.clean_line(F.min_by("line", "line_no"), F.min("line_no"))
         touched = (new.groupBy("source")
@@ -142,6 +143,9 @@ class RecordStore:
                    & F.col("_first_is_header")))
         touched = _cut(touched.withColumn("_fast", fast))
         self._assemble_and_write(batch_id, final, clock_now, new, files, open_lines, touched)
+        _overwrite(spark.createDataFrame([(clock_now, batch_id)],
+                                         "clock timestamp, batch_id int"),
+                   f"{self.path}/progress")
 
     def _assemble_and_write(self, batch_id, final, clock_now, new, files, open_lines, touched):
         spark = self.spark
@@ -234,16 +238,6 @@ class RecordStore:
         _overwrite(carried.unionByName(open_now.select(*LINE_COLUMNS))
                    .withColumn("batch_id", k), f"{self.path}/open_lines")
 
-    def flush(self, batch_id: int) -> None:
-        """End of input: emit every open record (as batch ``batch_id``)."""
-        empty = self.spark.createDataFrame([], "source string, component string, line_no long, "
-                                               "line string, shipped_at timestamp")
-        self.process(empty, batch_id, final=True)
-
-    def last_batch(self) -> int | None:
-        progress = self._table("progress")
-        return None if progress is None else progress.agg(F.max("batch_id")).first()[0]
-
     # -- reading -----------------------------------------------------------------------
     def view(self, rows_path: str | None = None) -> DataFrame:
         """The current table: every emitted row not superseded by a later cut."""
@@ -277,5 +271,4 @@ def run_stream(store: RecordStore, stream: DataFrame, checkpoint: str,
     query = writer.start()
     query.awaitTermination()
     if flush_at_end:
-        last = store.last_batch()
-        store.flush(0 if last is None else last + 1)
+        store.flush()

@@ -39,11 +39,21 @@ def test_store_matches_batch_assembly(spark):
     for i, rows in enumerate(BATCHES):
         store.process(_batch(spark, rows), i)
     store.process(_batch(spark, BATCHES[3]), 3)  # replay of the last batch
-    store.flush(4)
+    store.flush()
     all_lines = _batch(spark, [r for rows in BATCHES for r in rows])
     assert _records(store.view()) == _records(assemble_records(all_lines))
 
 
+def test_flush_at_every_stop_loses_and_repeats_nothing(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i, rows in enumerate(BATCHES):
+        store = RecordStore(spark, path)
+        store.process(_batch(spark, rows), i)
+        store.flush()
+        so_far = _batch(spark, [r for part in BATCHES[:i + 1] for r in part])
+        assert _records(store.view()) == _records(assemble_records(so_far))
+
+
 def test_records_wait_for_next_header_or_idle_time(spark):
     store = RecordStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), idle_seconds=600)
     store.process(_batch(spark, BATCHES[0]), 0)
