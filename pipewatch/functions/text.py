@@ -40,7 +40,7 @@ RAW_ERROR_LEVELS = ("ERROR", "ERR", "FATAL", "SEVERE", "CRITICAL")
 
 def clean_line(line: Column, line_no: Column) -> Column:
     """Drop one trailing carriage return, and a leading byte-order mark on line 1."""
-    no_cr = F.regexp_replace(line, r"\r$", "")
+    no_cr = F.regexp_replace(line, r"\r\z", "")
     return F.when(line_no == 1, F.regexp_replace(no_cr, "^﻿", "")).otherwise(no_cr)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pipewatch.functions import text as T
 from pipewatch.functions.time import utc_day
 from pipewatch.operators.events import incident_claims, listed_ids, typed_events, unclaimed
-from pipewatch.operators.rules import Rule
+from pipewatch.operators.rules import Rule, matched_rules, rules_table
 from pipewatch.operators.sequence import ordered_rank
 
 def oldest_first() -> list[Column]:
@@ -120,73 +120,48 @@ def top_components(event_docs: DataFrame, incident_docs: DataFrame, rule: Rule,
 
 def assign_rules(event_docs: DataFrame, incident_docs: DataFrame | None,
                  rules: Sequence[Rule]) -> DataFrame:
-    """Each unclaimed event with the first rule (in the given order) it passes."""
+    """Each unclaimed event with the first rule (in the given order) it passes, and the
+    rule's ``cap``."""
     events = typed_events(event_docs)
-    chosen = F.lit(None).cast("string")
-    for r in reversed(list(rules)):
-        chosen = F.when(r.matches(), F.lit(r.rule_id)).otherwise(chosen)
-    tagged = events.withColumn("rule_id", chosen).filter(F.col("rule_id").isNotNull())
-    return unclaimed(tagged, incident_docs)
+    # Events may be stored twice under one id, so rows are told apart by their position.
+    matched = matched_rules(events.withColumn("_row", F.monotonically_increasing_id()), rules)
+    first = matched.groupBy("_row").agg(
+        F.min_by(F.struct(*events.columns, "rule_id", "cap"), "place").alias("_event"))
+    return unclaimed(first.select("_event.*"), incident_docs)
 
 
 def cap_per_rule(assigned: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Per (rule, component), the oldest ``cap`` events of the rule."""
-    caps = F.lit(None).cast("int")
-    for r in rules:
-        caps = F.when(F.col("rule_id") == r.rule_id, F.lit(r.cap)).otherwise(caps)
     largest = max((r.cap for r in rules), default=0)
     w = Window.partitionBy("rule_id", "component").orderBy(*oldest_first())
     ranked = assigned.withColumn("rank", F.row_number().over(w))
-    return ranked.filter((F.col("rank") <= largest) & (F.col("rank") <= caps))
+    return ranked.filter((F.col("rank") <= largest) & (F.col("rank") <= F.col("cap")))
 
 
 def rule_funnel(event_docs: DataFrame, incident_docs: DataFrame,
                 rules: Sequence[Rule]) -> DataFrame:
     """Per rule on its own: events passing the level test, then the message tests,
-    then the claim test, and the events the caps would keep.  One scan of the events
-    and one small per-component aggregate serve all rules."""
-    if not rules:
-        counts = "level_ok long, message_ok long, unclaimed long, capped long, components long"
-        return event_docs.sparkSession.createDataFrame([], f"rule_id string, {counts}")
+    then the claim test, and the events the caps would keep."""
+    table = rules_table(event_docs.sparkSession, rules)
     events = event_docs.select("doc_id", "component", "loglevel", "message", "partofincident")
-    events = events.filter(F.col("component").isNotNull())
-    stages = []
-    for i, r in enumerate(rules):
-        comp = r.component_test(F.col("component"))
-        lvl = comp & r.level_test(F.col("loglevel"))
-        msg = lvl & r.message_test(F.col("message"))
-        stages.append((f"_l{i}", lvl))
-        stages.append((f"_m{i}", msg))
-    staged = events.select("doc_id", "component", "partofincident",
-                           *[c.alias(n) for n, c in stages])
-    any_level = F.lit(False)
-    for i in range(len(rules)):
-        any_level = any_level | F.col(f"_l{i}")
-    staged = staged.filter(any_level)
-    claimed_ids = listed_ids(incident_docs).withColumn("_listed", F.lit(True))
-    staged = staged.join(claimed_ids, "doc_id", "left").withColumn(
-        "_claimed", F.coalesce(F.col("_listed"), F.lit(False))
-        | F.coalesce(F.col("partofincident") == "YES", F.lit(False)))
-    aggs = []
-    for i in range(len(rules)):
-        aggs += [F.count_if(F.col(f"_l{i}")).alias(f"_l{i}"),
-                 F.count_if(F.col(f"_m{i}")).alias(f"_m{i}"),
-                 F.count_if(F.col(f"_m{i}") & ~F.col("_claimed")).alias(f"_u{i}")]
-    per_comp = staged.groupBy("component").agg(*aggs)
-    per_rule = F.explode(F.array(*[
-        F.struct(F.lit(r.rule_id).alias("rule_id"), F.lit(r.cap).alias("cap"),
-                 F.col(f"_l{i}").alias("l"), F.col(f"_m{i}").alias("m"),
-                 F.col(f"_u{i}").alias("u")) for i, r in enumerate(rules)]))
-    long = per_comp.select(per_rule.alias("x")).select("x.*")
-    funnel = long.groupBy("rule_id").agg(
-        F.sum("l").cast("long").alias("level_ok"),
-        F.sum("m").cast("long").alias("message_ok"),
-        F.sum("u").cast("long").alias("unclaimed"),
-        F.sum(F.least(F.col("cap").cast("long"), F.col("u"))).cast("long").alias("capped"),
+    levels = (events.filter(F.col("component").isNotNull()).groupBy("component", "loglevel")
+              .agg(F.count(F.lit(1)).alias("n"))
+              .select("component", "n", F.explode(F.array_distinct(T.tokens(F.col("loglevel"))))
+                      .alias("level_term")))
+    of_component = F.col("only_component").isNull() | (F.col("only_component") == F.col("component"))
+    level_ok = (levels.join(F.broadcast(table), "level_term").filter(of_component)
+                .groupBy("rule_id").agg(F.sum("n").alias("level_ok")))
+
+    listed = listed_ids(incident_docs).withColumn("_listed", F.lit(True))
+    free = F.col("_listed").isNull() & F.coalesce(F.col("partofincident") != "YES", F.lit(True))
+    per_component = (matched_rules(events, rules).drop("message", "loglevel")
+                     .join(listed, "doc_id", "left").groupBy("rule_id", "cap", "component")
+                     .agg(F.count(F.lit(1)).alias("m"), F.count_if(free).alias("u")))
+    later = per_component.groupBy("rule_id").agg(
+        F.sum("m").alias("message_ok"), F.sum("u").alias("unclaimed"),
+        F.sum(F.least(F.col("cap").cast("long"), F.col("u"))).alias("capped"),
         F.count_if(F.col("u") > 0).alias("components"))
-    all_rules = event_docs.sparkSession.createDataFrame(
-        [(r.rule_id,) for r in rules], "rule_id string")
-    out = all_rules.join(funnel, "rule_id", "left")
+    out = table.select("rule_id").join(level_ok, "rule_id", "left").join(later, "rule_id", "left")
     return out.select("rule_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                                    for c in ("level_ok", "message_ok", "unclaimed", "capped",
                                              "components")])
@@ -200,51 +175,26 @@ def rule_backtest(event_docs: DataFrame, incident_docs: DataFrame,
     and, set against the stored incidents, the hits they already list and how many
     distinct stored incidents list them.  Days without hits are left out.
 
-    Each pass over the events tests every rule at once; counts are combined per
-    component and day before they are spread per rule, so a busy component adds one
-    row per day.  The count of holding incidents reads the matched events separately.
+    Counts are combined per component and day first.  The count of holding incidents
+    reads the matched events separately.
     """
-    if not rules:
-        counts = ("hits long, components long, would_raise long, claimed_hits long, "
-                  "stored_incidents long")
-        return event_docs.sparkSession.createDataFrame([], f"rule_id string, day date, {counts}")
     events = (typed_events(event_docs)
-              .filter(F.col("component").isNotNull() & F.col("event_time").isNotNull()))
-    flags = [(f"_m{i}", r.matches()) for i, r in enumerate(rules)]
-    staged = events.select("doc_id", "component", utc_day(F.col("event_time")).alias("day"),
-                           *[c.alias(n) for n, c in flags])
-    any_match = F.lit(False)
-    for n, _ in flags:
-        any_match = any_match | F.col(n)
-    staged = staged.filter(any_match)
-
+              .filter(F.col("component").isNotNull() & F.col("event_time").isNotNull())
+              .select("doc_id", "component", "loglevel", "message",
+                      utc_day(F.col("event_time")).alias("day")))
     # The stored incidents listing each event: a few per event at most.
     holders_of = (incident_claims(incident_docs).groupBy("doc_id")
                   .agg(F.collect_set("incident_id").alias("_holders")))
-    marked = (staged.join(holders_of, "doc_id", "left")
-              .withColumn("_listed", F.col("_holders").isNotNull()))
-    aggs = []
-    for i in range(len(rules)):
-        aggs += [F.count_if(F.col(f"_m{i}")).alias(f"_h{i}"),
-                 F.count_if(F.col(f"_m{i}") & F.col("_listed")).alias(f"_c{i}")]
-    per_comp = marked.groupBy("component", "day").agg(*aggs)
-    spread = F.explode(F.array(*[
-        F.struct(F.lit(r.rule_id).alias("rule_id"), F.lit(r.cap).cast("long").alias("cap"),
-                 F.col(f"_h{i}").alias("h"), F.col(f"_c{i}").alias("c"))
-        for i, r in enumerate(rules)]))
-    long = (per_comp.select("day", spread.alias("x")).select("day", "x.*")
-            .filter(F.col("h") > 0))
-    per_day = long.groupBy("rule_id", "day").agg(
+    marked = (matched_rules(events, rules).drop("loglevel", "message")
+              .join(holders_of, "doc_id", "left"))
+    per_component = marked.groupBy("rule_id", "cap", "component", "day").agg(
+        F.count(F.lit(1)).alias("h"), F.count("_holders").alias("c"))
+    per_day = per_component.groupBy("rule_id", "day").agg(
         F.sum("h").cast("long").alias("hits"),
         F.count(F.lit(1)).cast("long").alias("components"),
         F.sum(F.ceil(F.col("h") / F.col("cap"))).cast("long").alias("would_raise"),
         F.sum("c").cast("long").alias("claimed_hits"))
-
-    rule_ids = F.array(*[F.when(F.col(n), F.lit(r.rule_id))
-                         for (n, _), r in zip(flags, rules)])
-    holders = (marked.select("day", F.explode("_holders").alias("incident_id"),
-                             F.filter(rule_ids, lambda x: x.isNotNull()).alias("_rules"))
-               .select("day", "incident_id", F.explode("_rules").alias("rule_id"))
+    holders = (marked.select("rule_id", "day", F.explode("_holders").alias("incident_id"))
                .groupBy("rule_id", "day")
                .agg(F.count_distinct("incident_id").cast("long").alias("stored_incidents")))
     out = per_day.join(holders, ["rule_id", "day"], "left")

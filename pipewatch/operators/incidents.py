@@ -20,7 +20,7 @@ from pipewatch.operators.events import incident_claims, typed_events
 from pipewatch.operators.graph import PROFILE_COLUMNS
 from pipewatch.operators.metrics import HOUR_MICROS, hourly_errors
 from pipewatch.operators.sequence import running_value
-from pipewatch.operators.rules import Rule
+from pipewatch.operators.rules import Rule, rules_table
 
 DEFAULT_DETECTED_AT = _dt.datetime(2026, 4, 1, 0, 0, 0, tzinfo=_dt.timezone.utc)
 
@@ -44,15 +44,11 @@ def classify(groups: DataFrame, profiles: DataFrame, rules: Sequence[Rule] | Rul
         if len(rule_list) != 1:
             raise ValueError("groups without rule_id need exactly one rule")
         groups = groups.withColumn("rule_id", F.lit(rule_list[0].rule_id))
-    effect = F.lit(None).cast("string")
-    cause = F.lit(None).cast("string")
-    for r in rule_list:
-        effect = F.when(F.col("rule_id") == r.rule_id, F.lit(r.effect)).otherwise(effect)
-        cause = F.when(F.col("rule_id") == r.rule_id, F.lit(r.cause)).otherwise(cause)
+    texts = rules_table(groups.sparkSession, rule_list).select("rule_id", "effect", "cause")
     ts = timestamp_literal(detected_at)
     prof = profiles.select(*PROFILE_COLUMNS)
     return (groups.join(prof, "component", "left")
-            .withColumn("effect", effect).withColumn("cause", cause)
+            .join(F.broadcast(texts), "rule_id", "left")
             .withColumn("detected_at", ts).withColumn("date", utc_text(ts)))
 
 

@@ -13,13 +13,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipewatch.functions import text as T
 
 
-
 @dataclass(frozen=True)
 class Rule:
     rule_id: str
@@ -88,8 +87,38 @@ def find_rule(rules: Sequence[Rule], rule_id: str, default: Rule | None = None)
     raise KeyError(rule_id)
 
 
-def rules_table(spark, rules: Sequence[Rule]) -> DataFrame:
-    """The rules as a small DataFrame (rule_id, cap, effect, cause, priority)."""
+def rules_table(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
+    """The rules as a small DataFrame; ``place`` is a rule's position in ``rules``."""
     return spark.createDataFrame(
-        [(r.rule_id, r.cap, r.effect, r.cause, r.priority) for r in rules],
-        "rule_id string, cap int, effect string, cause string, priority int")
+        [(i, r.rule_id, r.level_term.lower(), r.message_term and r.message_term.lower(),
+          r.substring, r.component, r.cap, r.effect, r.cause) for i, r in enumerate(rules)],
+        "place int, rule_id string, level_term string, message_term string, substring string, "
+        "only_component string, cap int, effect string, cause string")
+
+
+def matched_rules(events: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Each event once for every rule it passes, with the rule's ``rule_id``, ``place`` and
+    ``cap``; claims are not tested.
+
+    An event's words are found once and joined to the word that each rule asks for (its
+    message word, or else its level word), so thousands of rules cost one scan.  Rules are
+    configuration that the caller holds in memory, hence small enough to broadcast.
+    """
+    table = rules_table(events.sparkSession, rules).drop("effect", "cause").withColumn(
+        "_word", F.coalesce(F.concat(F.lit("m:"), "message_term"), F.concat(F.lit("l:"), "level_term")))
+    levels = F.array(*(F.lit(x) for x in sorted({r.level_term.lower() for r in rules})))
+
+    def marked(mark: str, words: Column) -> Column:
+        none = F.array().cast("array<string>")
+        return F.coalesce(F.transform(words, lambda w: F.concat(F.lit(mark), w)), none)
+
+    leveled = (events.filter(F.col("component").isNotNull())
+               .withColumn("_levels", T.tokens(F.col("loglevel")))
+               .filter(F.arrays_overlap("_levels", levels.cast("array<string>"))))
+    words = F.array_distinct(F.concat(marked("m:", T.tokens(F.col("message"))),
+                                      marked("l:", F.col("_levels"))))
+    passes = (F.array_contains("_levels", F.col("level_term"))
+              & (F.col("only_component").isNull() | (F.col("only_component") == F.col("component")))
+              & (F.col("substring").isNull() | F.contains("message", "substring")))
+    return (leveled.withColumn("_word", F.explode(words)).join(F.broadcast(table), "_word")
+            .filter(passes).select(*events.columns, "rule_id", "place", "cap"))

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 import brute
 from pipewatch.operators import detection as D
-from pipewatch.operators.rules import STORAGE_RULE, load_rules
+from pipewatch.operators.rules import STORAGE_RULE, Rule, load_rules
 from pipewatch.plans import detection as P
 
 
@@ -189,3 +189,14 @@ def test_rule_backtest_brute_force(spark, which, request):
     assert len(rows) == len(got)
     assert got == want
     assert want
+
+
+def test_thousands_of_rules_in_one_scan(spark, small):
+    ev = spark.read.parquet(f"{small}/event_docs.parquet")
+    inc = spark.read.parquet(f"{small}/incident_docs.parquet")
+    rules = load_rules(spark.read.parquet(f"{small}/detection_rules.parquet"))
+    # Rules for words that no message holds change nothing for the others.
+    idle = [Rule(rule_id=f"idle-{i}", level_term="error", message_term=f"nosuchword{i}") for i in range(5000)]
+    few = {(r.doc_id, r.rule_id) for r in D.assign_rules(ev, inc, rules).collect()}
+    many = {(r.doc_id, r.rule_id) for r in D.assign_rules(ev, inc, idle + rules).collect()}
+    assert many == few and few
