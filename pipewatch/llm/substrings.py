@@ -41,25 +41,28 @@ def _column(table: pa.Table, name: str) -> pa.Array:
 def _repeated(keys: pa.Array, texts: pa.Array, known: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Which words an earlier document covers, and words per text. `known`: prefixes that earlier blocks hold."""
     codes, whole, counts = _prefixes(texts, window)
-    rank = pc.rank(keys, sort_keys="ascending", null_placement="at_start", tiebreaker="dense").to_numpy().astype(np.int64)
-    at = np.flatnonzero(whole)
+    rank = pc.rank(keys, sort_keys="ascending", null_placement="at_start", tiebreaker="dense").to_numpy().astype(np.int32)
+    at = np.flatnonzero(whole).astype(np.int32)
     codes, doc = codes[at], np.repeat(rank, counts)[at]
     # Within the block, a prefix is repeated in every document but the first that holds it.
     order = np.argsort(codes, kind="stable")
-    new = np.ones(len(order), dtype=bool)
-    new[1:] = codes[order[1:]] != codes[order[:-1]]
-    starts = np.flatnonzero(new)
-    first = np.minimum.reduceat(doc[order], starts) if len(starts) else doc[:0]
-    node = np.cumsum(new) - 1
-    repeated = doc[order] > first[node]
+    codes, doc, at = codes[order], doc[order], at[order]
+    del order
+    new = np.ones(len(codes), dtype=bool)
+    new[1:] = codes[1:] != codes[:-1]
+    codes, starts = codes[new], np.flatnonzero(new)
+    first = np.minimum.reduceat(doc, starts) if len(starts) else doc[:0]
+    node = np.cumsum(new, dtype=np.int32) - np.int32(1)
+    repeated = doc > first[node]
     if len(known) and len(starts):
-        place = np.minimum(np.searchsorted(known, codes[order[starts]]), len(known) - 1)
-        repeated |= (known[place] == codes[order[starts]])[node]
-    edges = np.zeros(len(whole) + 1, dtype=np.int64)
-    hit = at[order[repeated]]
+        place = np.minimum(np.searchsorted(known, codes), len(known) - 1)
+        repeated |= (known[place] == codes)[node]
+    # Places are distinct, so each entry changes once.
+    hit = at[repeated]
+    edges = np.zeros(len(whole) + 1, dtype=np.int32)
     edges[hit] += 1
-    np.subtract.at(edges, hit + window, 1)
-    return np.cumsum(edges[:-1]) > 0, counts
+    edges[hit + window] -= 1
+    return np.cumsum(edges[:-1], dtype=np.int32) > 0, counts
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
