@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from pipewatch.session import fresh_work_dir
 
@@ -55,6 +56,13 @@ def text_bytes(docs: DataFrame, text: str) -> int:
     return docs.agg(F.sum(F.octet_length(text))).head()[0] or 0
 
 
+def _literal(value: Any, kind: DataType) -> Column:
+    """A value of a column as a constant; `F.lit` takes no structs."""
+    if isinstance(kind, StructType) and value is not None:
+        return F.struct(*(_literal(value[f.name], f.dataType).alias(f.name) for f in kind))
+    return F.lit(value).cast(kind)
+
+
 def range_block(docs: DataFrame, key: str, n: int) -> Column:
     """The number of the block that a row's key falls into: `n` or fewer ranges of similar row counts.
 
@@ -64,7 +72,7 @@ def range_block(docs: DataFrame, key: str, n: int) -> Column:
     firsts = keys.repartitionByRange(n, "key").groupBy(F.spark_partition_id()).agg(F.min("key").alias("key")).orderBy("key").collect()
     if len(firsts) < 2:
         return F.lit(0)
-    bounds = F.array(*(F.lit(r["key"]) for r in firsts[1:]))
+    bounds = F.array(*(_literal(r["key"], keys.schema["key"].dataType) for r in firsts[1:]))
     return F.when(F.col(key).isNull(), 0).otherwise(F.size(F.filter(bounds, lambda b: b <= F.col(key))))
 
 

@@ -38,10 +38,18 @@ def _column(table: pa.Table, name: str) -> pa.Array:
     return pa.concat_arrays(table[name].chunks) if table[name].num_chunks else pa.array([], table.schema.field(name).type)
 
 
+def _ranks(keys: pa.Array) -> np.ndarray:
+    """Each key's place among the distinct ones, nulls first; structs are ordered by their fields in turn."""
+    if pa.types.is_struct(keys.type):
+        fields = np.stack([_ranks(x) for x in keys.flatten()], axis=1)
+        return np.unique(fields, axis=0, return_inverse=True)[1].reshape(-1).astype(np.int32)
+    return pc.rank(keys, sort_keys="ascending", null_placement="at_start", tiebreaker="dense").to_numpy().astype(np.int32)
+
+
 def _repeated(keys: pa.Array, texts: pa.Array, known: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Which words an earlier document covers, and words per text. `known`: prefixes that earlier blocks hold."""
     codes, whole, counts = _prefixes(texts, window)
-    rank = pc.rank(keys, sort_keys="ascending", null_placement="at_start", tiebreaker="dense").to_numpy().astype(np.int32)
+    rank = _ranks(keys)
     at = np.flatnonzero(whole).astype(np.int32)
     codes, doc = codes[at], np.repeat(rank, counts)[at]
     # Within the block, a prefix is repeated in every document but the first that holds it.
