@@ -106,7 +106,8 @@ def link_embeddings(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
     """One row per vector: key, n_links (other vectors at `cosine` or more) and component (smallest key that links lead to).
 
     Vectors that are null, empty, all zero or hold a null or non-finite part link with nothing.
-    Vectors of different length are never linked. Keys must be orderable.
+    Vectors of different length are never linked. Keys must be orderable; rows that repeat a key or
+    have none count as vectors of their own.
     """
     scratch = Scratch(vectors.sparkSession)
     rows = vectors.select(F.col(key).alias("key"), F.col(vector).cast("array<double>").alias("vector"))
@@ -132,13 +133,16 @@ def link_embeddings(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary()), pa.array(strips, pa.list_(pa.int32()))], ["key", "vector", "strips"])
 
     placed = scratch.saved(rows.mapInArrow(place, f"key {key_type}, vector binary, strips array<int>"))
-    # Equal vectors are one vector from here on.
-    distinct = scratch.saved(placed.where("vector is not null").groupBy("vector").agg(F.min("key").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("strips").alias("strips")))
+    # Equal vectors are one vector from here on, named by a hash of its bytes.
+    usable = placed.where("vector is not null").withColumn("node", F.xxhash64("vector"))
+    distinct = scratch.saved(
+        usable.groupBy("node").agg(F.first("vector").alias("vector"), F.min("key").alias("least"), F.count(F.lit(1)).alias("copies"), F.first("strips").alias("strips"))
+    )
     strips = distinct.select("node", "copies", "vector", F.octet_length("vector").alias("dim"), F.posexplode("strips").alias("block", "own"))
     cells = strips.withColumn("strip", F.explode(F.array(F.col("own"), F.col("own") - 1))).withColumn("home", F.col("own") == F.col("strip"))
     cell = ["dim", "block", "strip"]
     parts = cells.groupBy(*cell).agg(F.ceil(F.count(F.lit(1)) / PART_VECTORS).cast("int").alias("parts"))
-    split = cells.join(parts, cell).withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+    split = cells.join(parts, cell).withColumn("part", F.pmod("node", "parts").cast("int"))
     # Every pair of parts meets in one task.
     paired = split.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
         *cell, F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "home", "node", "copies", "vector"
@@ -151,8 +155,8 @@ def link_embeddings(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
         found = np.flatnonzero(links)
         return pa.table({"node": table["node"].take(pa.array(found)), "links": links[found], "root": table["node"].take(pa.array(label[found]))})
 
-    linked = scratch.saved(paired.groupBy(*cell, "low", "high").applyInArrow(link, f"node {key_type}, links long, root {key_type}"))
-    found = group_summary(distinct.select("node", "copies", F.col("node").alias("least")), linked, scratch)
-    usable = placed.where("vector is not null").join(distinct.select("vector", "node"), "vector").join(found, "node").select("key", "n_links", "component")
+    linked = scratch.saved(paired.groupBy(*cell, "low", "high").applyInArrow(link, "node long, links long, root long"))
+    found = group_summary(distinct.select("node", "copies", "least"), linked, scratch)
+    joined = usable.select("key", "node").join(found, "node").select("key", "n_links", "component")
     alone = placed.where("vector is null").select("key", F.lit(0).cast("long").alias("n_links"), F.col("key").alias("component"))
-    return scratch.finish(usable.unionAll(alone))
+    return scratch.finish(joined.unionAll(alone))

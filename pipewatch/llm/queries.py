@@ -35,7 +35,7 @@ def toxicity_severity(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Vectors at cosine 0.95 or more: vec_id, n_links, component_id, and whether the vector is its group's first."""
     found = link_embeddings(read_table(spark, root, "embeddings"))
-    return found.select(F.col("key").alias("vec_id"), "n_links", F.col("component").alias("component_id"), (F.col("key") == F.col("component")).alias("kept"))
+    return found.select(F.col("key").alias("vec_id"), "n_links", F.col("component").alias("component_id"), F.col("key").eqNullSafe(F.col("component")).alias("kept"))
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -108,3 +108,12 @@ def test_embeddings(spark, monkeypatch, part):
     found = {r["key"]: (r["n_links"], r["component"]) for r in link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()}
     assert len(links) > 30
     assert found == {k: (sum(k in pair for pair in links), group[k]) for k, _ in rows}
+
+
+def test_embeddings_that_share_a_key_or_have_none(spark):
+    axes = np.eye(8)
+    near = axes[0] + 0.1 * axes[1]
+    rows = [(7, axes[0]), (7, axes[2]), (7, axes[3]), (None, axes[4]), (9, near), (None, near), (None, axes[5])]
+    frame = spark.createDataFrame([(k, v.tolist()) for k, v in rows], "vec_id long, embedding array<double>")
+    found = sorted(((r["key"], r["n_links"], r["component"]) for r in link_embeddings(frame).collect()), key=str)
+    assert found == sorted([(7, 2, 7), (7, 0, 7), (7, 0, 7), (None, 0, None), (9, 2, 7), (None, 2, 7), (None, 0, None)], key=str)
