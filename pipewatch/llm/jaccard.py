@@ -246,9 +246,8 @@ def jaccard_join(docs: DataFrame, key: str = "doc_id", text: str = "text", like:
     pairs = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).groupBy("print").agg(
         F.collect_list(F.struct("family", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "level", "copies")).alias("tasks")
     )
-    whole = described.where("grams is not null").select("key", "print", "grams")
-    first = copies.select("print", F.col("least").alias("key"))
-    paired = whole.join(first.join(pairs, "print"), ["print", "key"]).select("print", "grams", F.inline("tasks"))
+    whole = described.where("grams is not null").select("print", "grams").dropDuplicates(["print"])
+    paired = whole.join(pairs, "print").select("print", "grams", F.inline("tasks"))
 
     def link(table: pa.Table) -> pa.Table:
         sets = [np.frombuffer(x.as_py(), dtype=np.uint64) for x in table["grams"]]

@@ -117,3 +117,11 @@ def test_embeddings_that_share_a_key_or_have_none(spark):
     frame = spark.createDataFrame([(k, v.tolist()) for k, v in rows], "vec_id long, embedding array<double>")
     found = sorted(((r["key"], r["n_links"], r["component"]) for r in link_embeddings(frame).collect()), key=str)
     assert found == sorted([(7, 2, 7), (7, 0, 7), (7, 0, 7), (None, 0, None), (9, 2, 7), (None, 2, 7), (None, 0, None)], key=str)
+
+
+def test_repeated_rows_link_once(spark):
+    words = ["w%d" % i for i in range(60)]
+    one, near = " ".join(words), " ".join([*words, "more"])
+    rows = [(1, one)] * 4 + [(2, near), (None, near + " words"), (3, "other " * 9)]
+    found = sorted(((r["key"], r["n_links"], r["component"]) for r in jaccard_join(spark.createDataFrame(rows, "doc_id long, text string")).collect()), key=str)
+    assert found == sorted([(1, 5, 1)] * 4 + [(2, 5, 1), (None, 5, 1), (3, 0, 3)], key=str)
