@@ -14,10 +14,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pipewatch.llm.words import LETTERS_AND_DIGITS, HashIndex, run_hashes, slices, split_words
+from pipewatch.llm.words import LETTERS_AND_DIGITS, HashIndex, Words, run_hashes, slices, split_words, text_buffer
 
 #: Words in the shortest tile. Rolling hashes of so many words find the seeds.
 LEAST_TILE = 4
@@ -25,16 +26,25 @@ LEAST_TILE = 4
 LEAST_COVER = 0.6
 #: Test items are taken in blocks of so many characters, each matched in a pass of its own over the documents.
 BLOCK_CHARS = 32 << 20
+#: A character of a script that is written without blanks, or punctuation that goes with it.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])|[\x{3000}-\x{303F}\x{30FB}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]"
+
+
+def _words(texts: pa.Array) -> Words:
+    """Runs of letters and digits; in scripts without blanks, each character is a word."""
+    # All of these characters start with a byte from E0 on.
+    if (text_buffer(texts)[0] >= 0xE0).any():
+        texts = pc.replace_substring_regex(texts, UNSPACED, r" \1 ")
+    return split_words(texts, LETTERS_AND_DIGITS)
 
 
 class Items:
-    """A block of test items, indexed by the hashes of all runs of `tile` words."""
+    """A block of test items, indexed by the hashes of all runs of `tile` words; with `whole`, only items of just so many."""
 
-    def __init__(self, texts: list[str | None], tile: int = LEAST_TILE):
-        words = split_words(pa.array(texts, pa.large_string()), LETTERS_AND_DIGITS)
+    def __init__(self, texts: list[str | None], tile: int = LEAST_TILE, whole: bool = False):
+        words = _words(pa.array(texts, pa.large_string()))
         self.tile, self.sizes = tile, words.counts
-        # An item shorter than a tile can only match whole, which the seeds cannot show; it is left out.
-        at = np.flatnonzero(words.whole_runs(tile)) if len(words.start) else np.zeros(0, np.int64)
+        at = np.flatnonzero(words.whole_runs(tile) & (~np.bool_(whole) | (words.counts[words.text_of()] == tile)))
         hashes = run_hashes(words.hashes(), tile)[at] if len(at) else np.zeros(0, np.uint64)
         self.index = HashIndex(hashes)
         number = np.searchsorted(self.index.keys, hashes)
@@ -86,14 +96,23 @@ def tiles(places: np.ndarray, seeds: np.ndarray, tile: int) -> list[tuple[int, i
     return found
 
 
-def _leaks(items: Items, texts: pa.Array, least_cover: float) -> list[tuple[int, int, float, int]]:
+def _leaks(block: list[Items], texts: pa.Array, least_cover: float) -> list[tuple[int, int, float, int]]:
     """Text number, item number, covered part of the item, and number of tiles."""
     found = []
     for row, part in slices(texts):
-        words = split_words(part, LETTERS_AND_DIGITS)
-        if not len(words.start):
-            continue
-        at, item, place = items.seeds(run_hashes(words.hashes(), items.tile))
+        words = _words(part)
+        if len(words.start):
+            hashes = words.hashes()
+            for items in block:
+                found += [(row + doc, *leak) for doc, *leak in _matches(items, words, hashes, least_cover)]
+    return found
+
+
+def _matches(items: Items, words: Words, hashes: np.ndarray, least_cover: float) -> list[tuple[int, int, float, int]]:
+    """`_leaks` of one slice of texts."""
+    found = []
+    if len(items.index.keys):
+        at, item, place = items.seeds(run_hashes(hashes, items.tile))
         whole = words.whole_runs(items.tile)[at]
         at, item, place = at[whole], item[whole], place[whole]
         pair = words.text_of()[at] * len(items.sizes) + item
@@ -107,7 +126,7 @@ def _leaks(items: Items, texts: pa.Array, least_cover: float) -> list[tuple[int,
                 matches = tiles(place[group], at[group], items.tile)
                 cover = sum(m[2] for m in matches) / items.sizes[own]
                 if cover >= least_cover:
-                    found.append((row + doc, own, float(cover), len(matches)))
+                    found.append((doc, own, float(cover), len(matches)))
     return found
 
 
@@ -130,18 +149,19 @@ def _item_blocks(items: DataFrame) -> Iterator[tuple[list, list[str]]]:
 def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id", item_text: str = "text", least_cover: float = LEAST_COVER, tile: int = LEAST_TILE) -> DataFrame:
     """One row for each document and test item found in it: key, item, cover and tiles.
 
-    Null and empty texts match nothing, on either side. Repeated rows of `docs` give repeated rows.
+    An item of fewer words than a tile matches as one whole run. In scripts without blanks, each
+    character counts as a word. Null and empty texts match nothing, on either side. Repeated rows of `docs` give repeated rows.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     wanted = items.select(F.col(item_key).alias("item"), F.col(item_text).alias("text")).where("text is not null")
     schema = f"key {rows.schema['key'].dataType.simpleString()}, item {wanted.schema['item'].dataType.simpleString()}, cover double, tiles int"
     found = docs.sparkSession.createDataFrame([], schema)
     for item_keys, texts in _item_blocks(wanted):
-        found = found.unionAll(_scan(rows, item_keys, Items(texts, tile), schema, least_cover))
+        found = found.unionAll(_scan(rows, item_keys, [Items(texts, tile), *(Items(texts, n, whole=True) for n in range(1, tile))], schema, least_cover))
     return found
 
 
-def _scan(rows: DataFrame, item_keys: list, block: Items, schema: str, least_cover: float) -> DataFrame:
+def _scan(rows: DataFrame, item_keys: list, block: list[Items], schema: str, least_cover: float) -> DataFrame:
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = defaultdict(list)

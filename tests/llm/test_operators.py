@@ -107,6 +107,14 @@ def test_leaks_in_another_order(spark):
     assert find_leaks(docs(spark, texts), items.limit(0)).count() == 0
 
 
+def test_leaks_of_short_items_and_scripts_without_blanks(spark):
+    # Invented items.
+    items = spark.createDataFrame([(1, "Blue whale"), (2, "水の沸点は何度ですか。"), (3, "42"), (4, "a b c d")], "item_id long, text string")
+    texts = ["the blue, WHALE sings; a blue whale", "whale blue 421", "問：「水の沸点は何度ですか」と聞いた", "水", "x 42 a b c d", "a b c"]
+    found = sorted((r["key"], r["item"], r["cover"], r["tiles"]) for r in find_leaks(docs(spark, texts), items).collect())
+    assert found == [(0, 1, 1.0, 1), (2, 2, 1.0, 1), (4, 3, 1.0, 1), (4, 4, 1.0, 1)]
+
+
 def test_languages(spark, small):
     known = spark.read.parquet(f"{small.replace('sf0.001', 'sf0.01')}/documents.parquet")
     found = queries.document_languages(spark, small.replace("sf0.001", "sf0.01")).join(known.select("doc_id", "lang"), "doc_id").where("held_out").collect()
