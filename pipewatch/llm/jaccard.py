@@ -4,8 +4,8 @@ Candidates: a set's hashes, in order, are cut by position into more blocks than
 differ in, so that similar sets agree in a whole block. Sets of similar size that share blocks make
 a family, and families are joined inside tasks. There, an index lists the sets of each n-gram by size. The first
 set's overlaps with all others are counted from the lists; the next, similar set's are derived from
-them by following only the n-grams in which the two differ, and only the sets whose size allows a
-link are looked at.
+them by following only the n-grams in which the two differ. Their lists are read whole, as the next
+counts build on these; of the counts, only those of sets whose size allows a link are looked at.
 """
 
 from __future__ import annotations
