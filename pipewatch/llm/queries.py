@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipewatch.llm.decontamination import find_leaks
+from pipewatch.llm.divergence import compare_sources
 from pipewatch.llm.embeddings import link_embeddings
 from pipewatch.llm.jaccard import Similarity, jaccard_join
 from pipewatch.llm.language import fit_languages, identify_languages
 from pipewatch.llm.licenses import scan_licenses
 from pipewatch.llm.mixing import mix_sources
+from pipewatch.llm.packing import pack_documents
+from pipewatch.llm.ranking import rank_documents
 from pipewatch.llm.substrings import remove_repeats
 from pipewatch.llm.toxicity import fit_from_labels, score_severity
 from pipewatch.llm.urls import Rule, judge_urls
@@ -92,3 +98,27 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     model = fit_languages(docs.where(~F.coalesce(_held_out(), F.lit(False))))
     found = identify_languages(docs, model, "doc_id").withColumnRenamed("key", "doc_id")
     return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def packed_windows(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents in training windows of 4096 tokens: the place of each piece, and a checksum of its ids.
+
+    `tokenizer_dir` holds word_bpe_49k.json; without it, the environment variable TOKENIZER_DIR names the folder.
+    """
+    tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
+    pieces = pack_documents(read_table(spark, root, "documents"), tokenizer, end_id=2)
+    return pieces.select(
+        F.col("key").alias("doc_id"), "start", F.expr("octet_length(ids) div 4").alias("length"), F.crc32("ids").alias("ids_crc32"),
+        F.col("tokens").alias("doc_tokens"), F.col("sequence").alias("sequence_id"), "offset",
+    )
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that stand out in each: lang, source, part, item, value, rank."""
+    return compare_sources(read_table(spark, root, "documents"))
+
+
+def benchmark_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that share most rare words with each benchmark item: item_id, rank, doc_id, score."""
+    found = rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    return found.withColumnsRenamed({"item": "item_id", "key": "doc_id"})
