@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pipewatch.functions import text as T
 from pipewatch.functions.time import utc_day
 from pipewatch.operators.events import incident_claims, listed_ids, typed_events, unclaimed
-from pipewatch.operators.rules import Rule, matched_rules, rules_table
+from pipewatch.operators.rules import Rule, first_rule, matched_rules
 from pipewatch.operators.sequence import ordered_rank
 
 def oldest_first() -> list[Column]:
@@ -79,9 +79,10 @@ def cap_hits(hits: DataFrame, k: int = 100, by: Sequence[str] = ("component",))
 def chunk_hits(hits: DataFrame, chunk_size: int, by: Sequence[str] = ("component",),
                partitions: int | None = None) -> DataFrame:
     """Number every hit of a group oldest first and cut the groups into chunks of
-    ``chunk_size``: ``chunk`` 0 holds the first ones.  Large groups are ranked in
+    ``chunk_size``: ``chunk`` 0 holds the first ones.  Keeps the hits' ids and times only.  Large groups are ranked in
     parallel (range partitioning), never in one task."""
-    ranked = ordered_rank(hits, list(by), oldest_first(), out="rank", partitions=partitions)
+    slim = hits.select(*by, "event_time", "doc_id")
+    ranked = ordered_rank(slim, list(by), oldest_first(), out="rank", partitions=partitions)
     return ranked.withColumn("chunk", F.floor((F.col("rank") - 1) / chunk_size).cast("int"))
 
 
@@ -122,12 +123,9 @@ def assign_rules(event_docs: DataFrame, incident_docs: DataFrame | None,
                  rules: Sequence[Rule]) -> DataFrame:
     """Each unclaimed event with the first rule (in the given order) it passes, and the
     rule's ``cap``."""
-    events = typed_events(event_docs)
-    # Events may be stored twice under one id, so rows are told apart by their position.
-    matched = matched_rules(events.withColumn("_row", F.monotonically_increasing_id()), rules)
-    first = matched.groupBy("_row").agg(
-        F.min_by(F.struct(*events.columns, "rule_id", "cap"), "place").alias("_event"))
-    return unclaimed(first.select("_event.*"), incident_docs)
+    assigned = first_rule(typed_events(event_docs), rules)
+    return unclaimed(assigned.select("doc_id", "component", "event_time", "partofincident",
+                                     "rule_id", "cap"), incident_docs)
 
 
 def cap_per_rule(assigned: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -142,7 +140,9 @@ def rule_funnel(event_docs: DataFrame, incident_docs: DataFrame,
                 rules: Sequence[Rule]) -> DataFrame:
     """Per rule on its own: events passing the level test, then the message tests,
     then the claim test, and the events the caps would keep."""
-    table = rules_table(event_docs.sparkSession, rules)
+    table = event_docs.sparkSession.createDataFrame(
+        [(r.rule_id, r.level_term.lower(), r.component) for r in rules],
+        "rule_id string, level_term string, only_component string")
     events = event_docs.select("doc_id", "component", "loglevel", "message", "partofincident")
     levels = (events.filter(F.col("component").isNotNull()).groupBy("component", "loglevel")
               .agg(F.count(F.lit(1)).alias("n"))

@@ -10,6 +10,7 @@ rule for HDFS write errors.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -88,37 +89,56 @@ def find_rule(rules: Sequence[Rule], rule_id: str, default: Rule | None = None)
 
 
 def rules_table(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
-    """The rules as a small DataFrame; ``place`` is a rule's position in ``rules``."""
-    return spark.createDataFrame(
-        [(i, r.rule_id, r.level_term.lower(), r.message_term and r.message_term.lower(),
-          r.substring, r.component, r.cap, r.effect, r.cause) for i, r in enumerate(rules)],
-        "place int, rule_id string, level_term string, message_term string, substring string, "
-        "only_component string, cap int, effect string, cause string")
+    """What the rules write to incidents, as a small DataFrame: rule_id, effect and cause."""
+    return spark.createDataFrame([(r.rule_id, r.effect, r.cause) for r in rules],
+                                 "rule_id string, effect string, cause string")
 
 
-def matched_rules(events: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Each event once for every rule it passes, with the rule's ``rule_id``, ``place`` and
-    ``cap``; claims are not tested.
+_RULES = ("array<struct<rule_id:string,cap:int,level_term:string,message_term:string,"
+          "substring:string,only_component:string>>")
+
 
-    An event's words are found once and joined to the word that each rule asks for (its
-    message word, or else its level word), so thousands of rules cost one scan.  Rules are
-    configuration that the caller holds in memory, hence small enough to broadcast.
+def passed_rules(rules: Sequence[Rule]) -> Column:
+    """The rules that an event passes, in the given order, as (rule_id, cap, ...); claims are
+    not tested.  Null for no component.
+
+    The event's words are found once, and only those that some rule asks for are kept, so
+    many rules cost one scan.  No row is copied for its words or shuffled.
     """
-    table = rules_table(events.sparkSession, rules).drop("effect", "cause").withColumn(
-        "_word", F.coalesce(F.concat(F.lit("m:"), "message_term"), F.concat(F.lit("l:"), "level_term")))
+    table = F.from_json(F.lit(json.dumps([
+        {"rule_id": r.rule_id, "cap": r.cap, "level_term": r.level_term.lower(),
+         "message_term": r.message_term and r.message_term.lower(), "substring": r.substring,
+         "only_component": r.component} for r in rules])), _RULES)
+    asked = F.array(*(F.lit(t) for t in sorted({r.message_term.lower() for r in rules if r.message_term})))
+    words = F.array_intersect(T.tokens(F.col("message")), asked.cast("array<string>"))
+    event = F.struct(T.tokens(F.col("loglevel")).alias("levels"), words.alias("words"), "component", "message")
+
+    def passes(e: Column, r: Column) -> Column:
+        return F.coalesce(
+            F.array_contains(e["levels"], r["level_term"])
+            & (r["only_component"].isNull() | (r["only_component"] == e["component"]))
+            & (r["message_term"].isNull() | F.array_contains(e["words"], r["message_term"]))
+            & (r["substring"].isNull() | F.contains(e["message"], r["substring"])), F.lit(False))
+
+    # The outer function has one element: it holds the event's words while the rules are tried.
+    found = F.transform(F.array(event), lambda e: F.filter(table, lambda r: passes(e, r)))[0]
+    return F.when(F.col("component").isNotNull(), found)
+
+
+def _with_level(events: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Events whose level holds a word that some rule asks for."""
     levels = F.array(*(F.lit(x) for x in sorted({r.level_term.lower() for r in rules})))
+    return events.filter(F.col("component").isNotNull()
+                         & F.arrays_overlap(T.tokens(F.col("loglevel")), levels.cast("array<string>")))
+
+
+def matched_rules(events: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Each event once for every rule it passes, with the rule's ``rule_id`` and ``cap``."""
+    return (_with_level(events, rules).withColumn("_rule", F.explode(passed_rules(rules)))
+            .select(*events.columns, "_rule.rule_id", "_rule.cap"))
+
 
-    def marked(mark: str, words: Column) -> Column:
-        none = F.array().cast("array<string>")
-        return F.coalesce(F.transform(words, lambda w: F.concat(F.lit(mark), w)), none)
-
-    leveled = (events.filter(F.col("component").isNotNull())
-               .withColumn("_levels", T.tokens(F.col("loglevel")))
-               .filter(F.arrays_overlap("_levels", levels.cast("array<string>"))))
-    words = F.array_distinct(F.concat(marked("m:", T.tokens(F.col("message"))),
-                                      marked("l:", F.col("_levels"))))
-    passes = (F.array_contains("_levels", F.col("level_term"))
-              & (F.col("only_component").isNull() | (F.col("only_component") == F.col("component")))
-              & (F.col("substring").isNull() | F.contains("message", "substring")))
-    return (leveled.withColumn("_word", F.explode(words)).join(F.broadcast(table), "_word")
-            .filter(passes).select(*events.columns, "rule_id", "place", "cap"))
+def first_rule(events: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Each event that passes a rule, with the ``rule_id`` and ``cap`` of the first one."""
+    return (_with_level(events, rules).withColumn("_rule", F.get(passed_rules(rules), F.lit(0)))
+            .filter(F.col("_rule").isNotNull()).select(*events.columns, "_rule.rule_id", "_rule.cap"))

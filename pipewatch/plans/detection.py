@@ -18,7 +18,7 @@ from pipewatch.operators.incidents import (DEFAULT_DETECTED_AT, INCIDENT_COLUMNS
 from pipewatch.operators.rules import STORAGE_RULE, Rule, load_rules
 from pipewatch.plans.common import graph, storage_rule, tables
 from pipewatch.session import fresh_work_dir
-from pipewatch.sources.sinks import claims_before, read_incidents, write_incidents
+from pipewatch.sources.sinks import claims_before, read_incidents, read_run, write_incidents
 
 # ----------------------------------------------------------------------------------
 # Claims and events
@@ -195,8 +195,9 @@ def run_rule(spark: SparkSession, event_docs: DataFrame, incident_docs: DataFram
     else:
         raise ValueError(f"confirm must be 'before_cap' or 'after_cap', not {confirm!r}")
     incidents = with_incident_id(classify(groups, profiles(g), rule, detected_at), run_id)
-    write_incidents(incidents.select(*INCIDENT_COLUMNS), incidents_path, run_id)
-    return read_incidents(spark, incidents_path).filter(F.col("run_id") == run_id)
+    incidents = incidents.select(*INCIDENT_COLUMNS)
+    write_incidents(incidents, incidents_path, run_id)
+    return read_run(spark, incidents_path, run_id, incidents.schema)
 
 
 def drain_rule(spark: SparkSession, event_docs: DataFrame, incident_docs: DataFrame, g: Graph,
@@ -210,8 +211,9 @@ def drain_rule(spark: SparkSession, event_docs: DataFrame, incident_docs: DataFr
     chunks = D.chunk_hits(hits, rule.cap)
     groups = D.group_hits(chunks, by=("component", "chunk"))
     incidents = with_incident_id(classify(groups, profiles(g), rule, detected_at), run_id)
-    write_incidents(incidents.select(*INCIDENT_COLUMNS, "chunk"), incidents_path, run_id)
-    return read_incidents(spark, incidents_path).filter(F.col("run_id") == run_id)
+    incidents = incidents.select(*INCIDENT_COLUMNS, "chunk")
+    write_incidents(incidents, incidents_path, run_id)
+    return read_run(spark, incidents_path, run_id, incidents.schema)
 
 
 def detect_incidents(spark: SparkSession, root: str,
@@ -252,10 +254,12 @@ def write_incidents_twice(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
     g, rule = graph(t), storage_rule(t)
     path = fresh_work_dir(spark, "runs") + "/incidents"
-    for run_id in (1, 1, 2):
-        run_rule(spark, t.event_docs, t.incident_docs, g, rule, path, run_id)
-    return read_incidents(spark, path).select("incident_id", "run_id", "component",
-                                              "event_ids", "n_events")
+    runs = [run_rule(spark, t.event_docs, t.incident_docs, g, rule, path, run_id)
+            for run_id in (1, 1, 2)]
+    table = read_incidents(spark, path)
+    if table is None:  # no run found anything
+        table = runs[-1].withColumn("run_id", F.lit(2).cast("long"))
+    return table.select("incident_id", "run_id", "component", "event_ids", "n_events")
 
 
 # Reference SQL (DuckDB, tables as views under their names) for the claim queries.

@@ -3,7 +3,7 @@ file-level quality checks.  Each takes a session and the folder of tables."""
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pipewatch.operators import logs as L
 from pipewatch.operators.graph import unknown_components as _unknown
 from pipewatch.plans.common import graph, tables
 from pipewatch.session import fresh_work_dir
-from pipewatch.sources.sinks import clear_event_days, read_events, write_events
+from pipewatch.sources.sinks import read_events, write_events
 
 
 def clean_log_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -113,17 +113,9 @@ def backfill_days(spark: SparkSession, lines: DataFrame, events_path: str, first
                   last_day: str) -> None:
     """Rebuild the event-day partitions ``first_day``..``last_day`` (UTC dates, inclusive)
     of the event table from ``lines``; other days and the null day are not touched."""
-    events = L.ingest(lines)
-    chosen = events.filter(utc_day(F.col("event_time"))
-                           .between(F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day))))
-    write_events(chosen, events_path)
     first, last = date.fromisoformat(first_day), date.fromisoformat(last_day)
-    stored = (read_events(spark, events_path, chosen.schema).select("event_time")
-              .filter(utc_day(F.col("event_time")).between(F.lit(first), F.lit(last))))
-    lines_left = chosen.select(utc_day(F.col("event_time")).alias("day")).distinct()
-    emptied = (stored.select(utc_day(F.col("event_time")).alias("day")).distinct()
-               .join(lines_left, "day", "left_anti").collect())
-    clear_event_days(chosen, events_path, [r["day"] for r in emptied])
+    chosen = L.ingest(lines).filter(utc_day(F.col("event_time")).between(F.lit(first), F.lit(last)))
+    write_events(chosen, events_path, [first + timedelta(days=i) for i in range((last - first).days + 1)])
 
 
 # Reference SQL (DuckDB) for the per-file delivery counts.

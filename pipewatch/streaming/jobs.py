@@ -84,6 +84,9 @@ def detect_stream(spark: SparkSession, events: DataFrame, incident_docs: DataFra
 def incidents_by_component(spark: SparkSession, incidents_path: str) -> DataFrame:
     """All events each component's incidents claimed over the whole stream."""
     table = read_incidents(spark, incidents_path)
+    if table is None:
+        return spark.createDataFrame([], "rule_id string, component string, event_ids array<string>, "
+                                         "n_events long")
     claimed = table.select("rule_id", "component", F.explode("event_ids").alias("doc_id"))
     return (claimed.groupBy("rule_id", "component")
             .agg(F.array_sort(F.collect_set("doc_id")).alias("event_ids"))
