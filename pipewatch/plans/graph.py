@@ -4,38 +4,25 @@ lookups for every component at once."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pipewatch.operators import graph as G
 from pipewatch.operators.metrics import infrastructure_error_counts as _infra_errors
 from pipewatch.plans.common import graph, tables
 from pipewatch.session import fresh_work_dir
+from pipewatch.sources.graph_store import changed_profiles, current_graph, extend_graph, store_graph
 
 
-def load_graph_version(g: G.Graph, version_path: str) -> DataFrame:
-    """Validate the graph and write it as one version under ``version_path``.
-
-    Fails when a vertex id or a (label, name) pair is not unique.  Edges with a
-    missing end go to ``quarantine``; the others, with both ends' labels and names,
-    to ``edges``; vertices to ``vertices``.  Every table of the version is overwritten.
-    """
-    dup_ids = g.vertices.groupBy("vertex_id").count().filter(F.col("count") > 1).limit(1)
-    if dup_ids.count():
-        raise ValueError("graph_vertices has a repeated vertex_id")
-    dup_names = (g.vertices.groupBy("label", "name").count().filter(F.col("count") > 1)
-                 .limit(1))
-    if dup_names.count():
-        raise ValueError("graph_vertices has a repeated (label, name)")
-    spark = g.vertices.sparkSession
-    g.vertices.write.mode("overwrite").parquet(f"{version_path}/vertices")
-    G.dangling_edges(g).write.mode("overwrite").parquet(f"{version_path}/quarantine")
-    G.with_end_labels(g).write.mode("overwrite").parquet(f"{version_path}/edges")
-    return spark.read.parquet(f"{version_path}/edges")
+def load_knowledge_graph(spark: SparkSession, root: str) -> DataFrame:
+    """Check the graph and store it as the first version of a new store; return its edges."""
+    return store_graph(graph(tables(spark, root)), fresh_work_dir(spark, "graph")).edges
 
 
-def load_knowledge_graph(spark: SparkSession, root: str) -> DataFrame:
-    """Load, validate and store the graph as a new version; return its edges."""
-    return load_graph_version(graph(tables(spark, root)), fresh_work_dir(spark, "graph"))
+def extend_knowledge_graph(spark: SparkSession, store: str, delivery: G.Graph) -> DataFrame:
+    """Add a delivery to the stored graph; return the profile fields that differ from then on."""
+    before = current_graph(spark, store)
+    if before is None:
+        raise ValueError(f"no graph stored at {store}")
+    return changed_profiles(before, extend_graph(before, delivery, store))
 
 
 def graph_quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -80,16 +67,9 @@ def downstream_neighbors(spark: SparkSession, root: str) -> DataFrame:
     return G.downstream_neighbors(graph(tables(spark, root)))
 
 
-def write_profiles(g: G.Graph, path: str) -> DataFrame:
-    """Derive the component profiles once for a graph version and store them."""
-    G.profiles(g).write.mode("overwrite").parquet(path)
-    return g.vertices.sparkSession.read.parquet(path)
-
-
 def component_profiles(spark: SparkSession, root: str) -> DataFrame:
-    """One classification profile per component, stored with the graph version."""
-    return write_profiles(graph(tables(spark, root)),
-                          fresh_work_dir(spark, "graph") + "/profiles")
+    """One classification profile per component, as stored with the graph version."""
+    return store_graph(graph(tables(spark, root)), fresh_work_dir(spark, "graph")).profiles
 
 
 def facet_conflicts(spark: SparkSession, root: str) -> DataFrame:

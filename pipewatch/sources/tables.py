@@ -1,5 +1,5 @@
 """Readers for the operational tables: log lines, indexed events, stored incidents,
-the knowledge graph and the detection rules.
+the knowledge graph, the detection rules and service levels.
 
 Every table is one Parquet dataset ``<root>/<name>.parquet``.  Readers select the
 columns they need so that Parquet column pruning applies.
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("log_lines", "event_docs", "incident_docs", "graph_vertices", "graph_edges",
-          "detection_rules")
+          "detection_rules", "file_docs", "indicator_samples", "service_objectives")
 
 
 def table_path(root: str, name: str) -> str:
