@@ -124,6 +124,18 @@ def duplicate_incidents(incident_docs: DataFrame) -> DataFrame:
             .select(F.col("incident_ids")[0].alias("keep_id"), "incident_ids", "copies"))
 
 
+def repaired_incidents(incident_docs: DataFrame) -> DataFrame:
+    """The incidents with each event listed once: of equal incidents the smallest id stays, an
+    event stays with the earliest incident that lists it (ties: the smallest id), and
+    incidents without events go.  ``events`` is sorted; other columns stay as stored."""
+    first = incident_docs.groupBy(*INCIDENT_FIELDS).agg(F.min("incident_id").alias("incident_id"))
+    holder = (first.select("incident_id", "date", F.explode("events").alias("doc_id"))
+              .filter(F.col("doc_id").isNotNull()).groupBy("doc_id")
+              .agg(F.min(F.struct("date", "incident_id"))["incident_id"].alias("incident_id")))
+    lists = holder.groupBy("incident_id").agg(F.array_sort(F.collect_list("doc_id")).alias("events"))
+    return first.drop("events").join(lists, "incident_id").select(*incident_docs.columns)
+
+
 MERGE_COLUMNS = ["doc_id", "component", "date", "errorcode", "message", "origin"]
 
 

@@ -256,14 +256,16 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def reachability(g: Graph) -> DataFrame:
+def reachability(g: Graph, starts: DataFrame | None = None) -> DataFrame:
     """(anc, node, hops): every pair joined by a directed path of pipeline edges, with
-    the shortest length.  Semi-naive breadth-first expansion: each round extends only
+    the shortest length; with ``starts`` (``vertex_id``), only paths from these.  Semi-naive breadth-first expansion: each round extends only
     the pairs found in the previous round.  Every round's new pairs are checkpointed,
     so the pairs known so far are a union of checkpointed tables with a short lineage."""
     e = _checkpointed(g.pipeline_edges())
-    first = _checkpointed(e.select(F.col("src").alias("anc"), F.col("dst").alias("node"),
-                                   F.lit(1).alias("hops")))
+    first = e.select(F.col("src").alias("anc"), F.col("dst").alias("node"), F.lit(1).alias("hops"))
+    if starts is not None:
+        first = first.join(starts.select(F.col("vertex_id").alias("anc")), "anc", "left_semi")
+    first = _checkpointed(first)
     rounds = [first]
     frontier = first
     hops = 1

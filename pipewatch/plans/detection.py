@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from pipewatch.operators import detection as D
 from pipewatch.operators import events as E
+from pipewatch.operators.coverage import failing_endpoints as endpoints
+from pipewatch.operators.coverage import uncovered_errors as uncovered
 from pipewatch.operators.graph import Graph, profiles
 from pipewatch.operators.incidents import (DEFAULT_DETECTED_AT, INCIDENT_COLUMNS, classify,
                                            with_incident_id)
@@ -154,6 +156,18 @@ def rule_funnel(spark: SparkSession, root: str) -> DataFrame:
     return D.rule_funnel(t.event_docs, t.incident_docs, load_rules(t.detection_rules))
 
 
+def uncovered_errors(spark: SparkSession, root: str) -> DataFrame:
+    """The kinds of errors that no rule catches, to decide which rule to write next."""
+    t = tables(spark, root)
+    return uncovered(t.event_docs, load_rules(t.detection_rules))
+
+
+def failing_endpoints(spark: SparkSession, root: str) -> DataFrame:
+    """Remote hosts that errors name."""
+    t = tables(spark, root)
+    return endpoints(t.event_docs, t.incident_docs)
+
+
 def rule_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Per rule and event day: what the rule matches over all stored events, the
     incidents a daily run would raise, and the share the stored incidents hold."""

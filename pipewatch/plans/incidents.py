@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pipewatch.operators import incidents as I
+from pipewatch.operators import outages as O
 from pipewatch.operators.graph import profiles, upstream_neighbors
 from pipewatch.plans.common import graph, tables
 
@@ -66,6 +67,30 @@ def profile_drift(spark: SparkSession, root: str) -> DataFrame:
     return I.profile_drift(t.incident_docs, profiles(graph(t)))
 
 
+def incident_cascades(spark: SparkSession, root: str, window_hours: float = 6) -> DataFrame:
+    """Incidents that spread through connected components, grouped into outages."""
+    t = tables(spark, root)
+    return O.incident_cascades(t.incident_docs, upstream_neighbors(graph(t)), window_hours)
+
+
+def affected_stakeholders(spark: SparkSession, root: str) -> DataFrame:
+    """Whom to notify of each incident: owners of the failing component and of all below it."""
+    t = tables(spark, root)
+    return O.affected_stakeholders(t.incident_docs, graph(t))
+
+
+def error_propagation(spark: SparkSession, root: str) -> DataFrame:
+    """How often errors of a component follow those of its upstream neighbours."""
+    t = tables(spark, root)
+    return O.error_propagation(t.event_docs, upstream_neighbors(graph(t)))
+
+
+def service_level_breaches(spark: SparkSession, root: str, hours_after: float = 6) -> DataFrame:
+    """When components broke their service level objectives, and the incidents raised for it."""
+    t = tables(spark, root)
+    return O.service_level_breaches(t.indicator_samples, t.service_objectives, t.incident_docs, hours_after)
+
+
 # Reference SQL (DuckDB) for the dashboard summary.
 INCIDENT_SUMMARY_SQL = """
 SELECT CAST(strptime(date, '%Y-%m-%d %H:%M:%S') AS DATE) AS day, owner, component,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pipewatch.functions.time import utc_day
 from pipewatch.operators import logs as L
+from pipewatch.operators.coverage import reconcile_index as _reconcile
 from pipewatch.operators.graph import unknown_components as _unknown
 from pipewatch.plans.common import graph, tables
 from pipewatch.session import fresh_work_dir
@@ -58,6 +59,13 @@ def ingest_logs(spark: SparkSession, root: str) -> DataFrame:
     return ingest_logs_to(spark, root, fresh_work_dir(spark, "events") + "/events")
 
 
+def reconcile_index(spark: SparkSession, root: str) -> DataFrame:
+    """Records of the log files that the index lacks or holds too often, and texts that only
+    the index has."""
+    t = tables(spark, root)
+    return _reconcile(L.ingest(t.log_lines), t.file_docs)
+
+
 def quarantine_unparsed_records(spark: SparkSession, root: str) -> DataFrame:
     """Records that do not parse, with the reason, written to their own table."""
     out = L.quarantine_reasons(L.assemble_records(tables(spark, root).log_lines))
