@@ -7,6 +7,7 @@ a third of all documents share thus costs one entry for each block, not one for
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable
 from typing import Any
 
@@ -86,6 +87,19 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(steps).view(np.uint64).ravel(), dtype=np.uint64)
 
 
+def then_release(use: Callable[..., pa.Table], *group: Any) -> pa.Table:
+    """Runs `use` on a group's rows, then gives the memory of its arrays back to the system.
+
+    Workers outlive their tasks; what they keep would be missing in the stages that follow.
+    """
+    result = use(*group)
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
+    if trim:
+        trim(0)
+    return result
+
+
 def shared_codes(blocks: DataFrame, codes_of: Callable[[pa.Table], np.ndarray], n_codes: int, earlier: bool) -> DataFrame:
     """For each block (column `block`): `codes`, the packed ones that other blocks hold as well.
 
@@ -126,15 +140,15 @@ def shared_codes(blocks: DataFrame, codes_of: Callable[[pa.Table], np.ndarray],
             "codes": pa.array([pack(codes[by_part[cut[k] : cut[k + 1]]]) for k in told], pa.binary()),
         })
 
-    sent = blocks.groupBy("block").applyInArrow(send, "group int, block int, codes binary")
-    return sent.groupBy("group").applyInArrow(compare, "block int, codes binary")
+    sent = blocks.groupBy("block").applyInArrow(lambda table: then_release(send, table), "group int, block int, codes binary")
+    return sent.groupBy("group").applyInArrow(lambda table: then_release(compare, table), "block int, codes binary")
 
 
 def with_shared_codes(blocks: DataFrame, shared: DataFrame, use: Callable[[pa.Table, np.ndarray], pa.Table], schema: str) -> DataFrame:
     """Hands each block's rows, and the sorted codes that it shares with others, to `use`."""
 
-    def both(_: Any, rows: pa.Table, codes: pa.Table) -> pa.Table:
+    def both(rows: pa.Table, codes: pa.Table) -> pa.Table:
         parts = [unpack(x.as_py()) for x in codes["codes"]]
         return use(rows, np.sort(np.concatenate([*parts, np.zeros(0, np.uint64)])))
 
-    return blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(both, schema)
+    return blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(lambda rows, codes: then_release(both, rows, codes), schema)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pipewatch.llm.blocks import BLOCK_BYTES, Scratch, shared_codes, text_bytes, with_shared_codes
+from pipewatch.llm.blocks import BLOCK_BYTES, Scratch, shared_codes, text_bytes, then_release, with_shared_codes
 from pipewatch.llm.components import connected, group_summary
 from pipewatch.llm.words import BLANK_SEPARATED_LOWER, mix, run_hashes, slices, split_words
 
@@ -259,7 +259,7 @@ def jaccard_join(docs: DataFrame, key: str = "doc_id", text: str = "text", like:
         found = links > 0
         return pa.table({"node": prints[found], "links": links[found], "root": prints[label[found]]})
 
-    linked = scratch.saved(paired.groupBy("family", "low", "high").applyInArrow(link, "node long, links long, root long"))
+    linked = scratch.saved(paired.groupBy("family", "low", "high").applyInArrow(lambda table: then_release(link, table), "node long, links long, root long"))
     by_set = group_summary(copies.withColumnRenamed("print", "node"), linked, scratch).withColumnRenamed("node", "print")
     found = described.where("n_grams > 0").select("key", "n_grams", "print").join(by_set, "print").select("key", "n_grams", "n_links", "component")
     empty = described.where("n_grams = 0").select("key", "n_grams", F.lit(0).cast("long").alias("n_links"), F.col("key").alias("component"))

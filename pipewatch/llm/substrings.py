@@ -9,6 +9,7 @@ into groups that fit in memory; sorting a group brings the suffixes below each s
 from __future__ import annotations
 
 import hashlib
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from pipewatch.llm.words import run_hashes, slices, split_words
 #: Words that a repeated passage has at least.
 WINDOW = 13
 
+_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+
 
 def _prefixes(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash of the `window` words from each word on, whether they end in the same text, and words per text."""
@@ -73,13 +76,21 @@ def _repeated(keys: pa.Array, texts: pa.Array, known: np.ndarray, window: int) -
     return np.cumsum(edges[:-1], dtype=np.int32) > 0, counts
 
 
+def _without(data: bytes, gone: np.ndarray) -> bytes:
+    """The text less some of its words and the blanks after each; all others stay, but not at a new end."""
+    starts = [m.start() for m in _WORD.finditer(data)] + [len(data)]
+    starts[0] = 0
+    turns = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=1, append=1)).tolist()
+    left = b"".join([data[starts[a] : starts[b]] for a, b in zip(turns[::2], turns[1::2], strict=True)])
+    return left.rstrip() if gone[-1] else left
+
+
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
     """One row per document: key, n_words, n_removed, kept (the text less its repeats) and kept_sha256.
 
     Words stand between ASCII blanks. A word goes if a run of `window` words around it also starts in
-    a document with a smaller key; that is judged on the texts as given. What stays is joined by
-    single blanks; a text that loses nothing stays as it is in `kept`. The hash is of the joined
-    words in either case. A null text has no words and stays null. Rows with equal keys do not count
+    a document with a smaller key; that is judged on the texts as given. What stays keeps its blanks
+    and line breaks in `kept`; the hash is of its words joined by single blanks. A null text has no words and stays null. Rows with equal keys do not count
     against each other, and null keys count as the smallest.
     """
     size = text_bytes(docs, text)
@@ -97,12 +108,11 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
         removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[np.concatenate([[0], ends])])
         kept, digests = [], []
         for row, value in enumerate(texts):
-            words = (value.as_py() or "").encode().split()
+            data = (value.as_py() or "").encode()
             if removed[row]:
-                words = [w for w, x in zip(words, gone[ends[row] - counts[row] : ends[row]].tolist(), strict=True) if not x]
-            joined = b" ".join(words)
-            kept.append(joined.decode() if removed[row] else value.as_py())
-            digests.append(hashlib.sha256(joined).hexdigest())
+                data = _without(data, gone[ends[row] - counts[row] : ends[row]])
+            kept.append(data.decode() if removed[row] else value.as_py())
+            digests.append(hashlib.sha256(b" ".join(data.split())).hexdigest())
         return pa.table({"key": table["key"], "n_words": counts, "n_removed": removed, "kept": pa.array(kept, pa.string()), "kept_sha256": pa.array(digests, pa.string())})
 
     shared = shared_codes(blocks, codes_of, size // 6, earlier=True)

@@ -57,7 +57,7 @@ def test_repeats_keep_untouched_texts_as_they_are(spark):
     rows = [(1, twice), (2, f"start  {twice}\nend"), (3, "a  b\n"), (4, None), (4, twice), (None, twice)]
     kept = sorted(((r["key"], r["kept"], r["n_removed"]) for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()), key=str)
     # The null key counts as the smallest, so its text is the first.
-    assert kept == sorted([(1, "", 20), (2, "start end", 20), (3, "a  b\n", 0), (4, None, 0), (4, "", 20), (None, twice, 0)], key=str)
+    assert kept == sorted([(1, "", 20), (2, "start  end", 20), (3, "a  b\n", 0), (4, None, 0), (4, "", 20), (None, twice, 0)], key=str)
 
 
 @pytest.mark.parametrize(("size", "percent", "block_bytes", "part_sets"), [(3, 90, 2_000, 2000), (5, 80, 16 << 20, 2000), (3, 90, 4_000, 3)])
