@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pipewatch.llm.blocks import BLOCK_BYTES, Scratch, shared_codes, text_bytes, then_release, with_shared_codes
+from pipewatch.llm.blocks import BLOCK_BYTES, Scratch, pack, shared_codes, text_bytes, then_release, unpack, with_shared_codes
 from pipewatch.llm.components import connected, group_summary
 from pipewatch.llm.words import BLANK_SEPARATED_LOWER, mix, run_hashes, slices, split_words
 
@@ -220,7 +220,10 @@ def jaccard_join(docs: DataFrame, key: str = "doc_id", text: str = "text", like:
         by_owner = np.argsort(owner[kept], kind="stable")
         shared_by = pa.StructArray.from_arrays([pa.array(level[kept][by_owner], pa.int32()), pa.array(codes[kept][by_owner].view(np.int64))], ["level", "code"])
         cut = np.searchsorted(owner[kept][by_owner], np.arange(len(table) + 1)).astype(np.int32)
-        grams = [sets.grams[a:b].tobytes() if c > 0 else None for a, b, c in zip(sets.first[:-1], sets.first[1:], np.diff(cut), strict=True)]
+        # Of equal sets in this block, the first one speaks for all.
+        first = np.zeros(len(table), dtype=bool)
+        first[np.unique(prints, return_index=True)[1]] = True
+        grams = [pack(sets.grams[a:b]) if c > 0 else None for a, b, c in zip(sets.first[:-1], sets.first[1:], np.diff(cut) * first, strict=True)]
         return pa.table({
             "key": table["key"],
             "n_grams": np.diff(sets.first),
@@ -250,7 +253,7 @@ def jaccard_join(docs: DataFrame, key: str = "doc_id", text: str = "text", like:
     paired = whole.join(pairs, "print").select("print", "grams", F.inline("tasks"))
 
     def link(table: pa.Table) -> pa.Table:
-        sets = [np.frombuffer(x.as_py(), dtype=np.uint64) for x in table["grams"]]
+        sets = [unpack(x.as_py()) for x in table["grams"]]
         prints = table["print"].to_numpy()
         across = table["part"].to_numpy() if table["low"][0].as_py() != table["high"][0].as_py() else None
         sizes = np.array([len(s) for s in sets])
