@@ -43,6 +43,10 @@ class Similarity:
             firsts.append(100 * firsts[-1] // self.percent + 1)
         return np.array(firsts)
 
+    def level_of(self, sizes: np.ndarray) -> np.ndarray:
+        """The level of each set size; -1 for empty sets."""
+        return np.searchsorted(self.levels(int(sizes.max(initial=1))), sizes, side="right") - 1
+
 
 @dataclass
 class Sets:
@@ -110,7 +114,7 @@ def _block_codes(sets: Sets, like: Similarity) -> tuple[np.ndarray, np.ndarray,
     """`block_codes` of a few sets."""
     sizes = np.diff(sets.first)
     firsts = like.levels(int(sizes.max(initial=1)))
-    level = np.searchsorted(firsts, sizes, side="right") - 1
+    level = like.level_of(sizes)
     codes, owners, levels = [], [], []
     for down in (0, 1):
         own = level - down
@@ -216,17 +220,18 @@ def jaccard_join(docs: DataFrame, key: str = "doc_id", text: str = "text", like:
         here = np.zeros(len(codes), dtype=bool)
         here[1:] = (codes[1:] == codes[:-1]) & (prints[owner[1:]] != prints[owner[:-1]])
         own_codes = np.unique(codes[here])
-        kept = np.isin(codes, np.concatenate([known, own_codes]))
-        by_owner = np.argsort(owner[kept], kind="stable")
-        shared_by = pa.StructArray.from_arrays([pa.array(level[kept][by_owner], pa.int32()), pa.array(codes[kept][by_owner].view(np.int64))], ["level", "code"])
-        cut = np.searchsorted(owner[kept][by_owner], np.arange(len(table) + 1)).astype(np.int32)
         # Of equal sets in this block, the first one speaks for all.
         first = np.zeros(len(table), dtype=bool)
         first[np.unique(prints, return_index=True)[1]] = True
-        grams = [pack(sets.grams[a:b]) if c > 0 else None for a, b, c in zip(sets.first[:-1], sets.first[1:], np.diff(cut) * first, strict=True)]
+        kept = first[owner] & np.isin(codes, np.concatenate([known, own_codes]))
+        by_owner = np.argsort(owner[kept], kind="stable")
+        shared_by = pa.StructArray.from_arrays([pa.array(level[kept][by_owner], pa.int32()), pa.array(codes[kept][by_owner].view(np.int64))], ["level", "code"])
+        cut = np.searchsorted(owner[kept][by_owner], np.arange(len(table) + 1)).astype(np.int32)
+        grams = [pack(sets.grams[a:b]) if c > 0 else None for a, b, c in zip(sets.first[:-1], sets.first[1:], np.diff(cut), strict=True)]
         return pa.table({
             "key": table["key"],
             "n_grams": np.diff(sets.first),
+            "own_level": pa.array(like.level_of(np.diff(sets.first)), pa.int32()),
             "print": prints.view(np.int64),
             "codes": pa.ListArray.from_arrays(pa.array(cut), shared_by),
             "grams": pa.array(grams, pa.binary()),
@@ -234,16 +239,17 @@ def jaccard_join(docs: DataFrame, key: str = "doc_id", text: str = "text", like:
 
     shared = shared_codes(blocks, lambda table: block_codes(sets_of(table), like)[0], size // 20, earlier=False)
     key_type = rows.schema["key"].dataType.simpleString()
-    described = scratch.saved(with_shared_codes(blocks, shared, describe, f"key {key_type}, n_grams long, print long, codes array<struct<level:int,code:long>>, grams binary"))
+    described = scratch.saved(with_shared_codes(blocks, shared, describe, f"key {key_type}, n_grams long, own_level int, print long, codes array<struct<level:int,code:long>>, grams binary"))
 
     # Equal sets are one set from here on; families join the sets that share a code of one level.
-    entries = described.where("grams is not null").select("print", F.inline("codes")).distinct().withColumn("member", F.xxhash64("print", "level"))
+    entries = described.where("grams is not null").select("print", "own_level", F.inline("codes")).distinct().withColumn("member", F.xxhash64("print", "level"))
     centres = entries.groupBy("code").agg(F.min("member").alias("centre"), F.max("member").alias("last")).where("centre < last").select("code", "centre")
     families = connected(entries.join(centres, "code").select(F.col("member").alias("a"), F.col("centre").alias("b")), scratch)
     copies = described.where("n_grams > 0").groupBy("print").agg(F.count(F.lit(1)).alias("copies"), F.min("key").alias("least"))
-    named = entries.groupBy("member").agg(F.first("print").alias("print"), F.first("level").alias("level"))
+    named = entries.groupBy("member").agg(F.first("print").alias("print"), F.first("level").alias("level"), F.first(F.expr("level = own_level")).alias("at_home"))
     in_family = named.join(families.select(F.col("node").alias("member"), F.col("label").alias("family")), "member").join(copies.select("print", "copies"), "print")
-    sizes = in_family.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / PART_SETS).cast("int").alias("parts"))
+    # Sets that are all of the next level are compared in the family of that level.
+    sizes = in_family.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / PART_SETS).cast("int").alias("parts"), F.max("at_home").alias("compares")).where("compares")
     placed = in_family.join(sizes, "family").withColumn("part", F.pmod(F.xxhash64("print"), "parts").cast("int"))
     # Every pair of parts meets in one task; a family of one part is a task of its own.
     pairs = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).groupBy("print").agg(
@@ -256,8 +262,7 @@ def jaccard_join(docs: DataFrame, key: str = "doc_id", text: str = "text", like:
         sets = [unpack(x.as_py()) for x in table["grams"]]
         prints = table["print"].to_numpy()
         across = table["part"].to_numpy() if table["low"][0].as_py() != table["high"][0].as_py() else None
-        sizes = np.array([len(s) for s in sets])
-        home = np.searchsorted(like.levels(int(sizes.max())), sizes, side="right") - 1 == table["level"].to_numpy()
+        home = like.level_of(np.array([len(s) for s in sets])) == table["level"].to_numpy()
         links, label = join_sets(sets, table["copies"].to_numpy(), like.percent, home, across)
         found = links > 0
         return pa.table({"node": prints[found], "links": links[found], "root": prints[label[found]]})
