@@ -119,13 +119,18 @@ def grade_by_evidence(rows: np.ndarray, words: np.ndarray, toxic: np.ndarray) ->
 
 
 def fit_from_labels(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic") -> SeverityModel:
-    """Fits on up to `SAMPLE_DOCS` documents that have a yes/no label; rows with nulls are passed over."""
+    """Fits on up to `SAMPLE_DOCS` documents that have a text and a yes/no label; rows with nulls are passed over.
+
+    Of rows that share a key, the least text counts, and it is toxic if any label says so.
+    """
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text is not null")
     chosen = (
         labels.select(F.col(key).alias("key"), F.col(toxic).cast("boolean").alias("toxic"))
-        .where("key is not null and toxic is not null").dropDuplicates(["key"])
+        .where("key is not null and toxic is not null").groupBy("key").agg(F.max("toxic").alias("toxic"))
+        # Labels of other documents must not use up the sample.
+        .join(texts.select("key"), "key", "left_semi")
         .orderBy(F.xxhash64("key"), "key").limit(SAMPLE_DOCS)
     )
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text is not null")
 
     def sparse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,7 +141,7 @@ def fit_from_labels(docs: DataFrame, labels: DataFrame, key: str = "doc_id", tex
             )
 
     # The sample's keys are a bounded number of long values, so they can go to every executor.
-    found = texts.join(F.broadcast(chosen), "key").select("text", "toxic").mapInArrow(sparse, "toxic boolean, words binary").toArrow()
+    found = texts.join(F.broadcast(chosen), "key").groupBy("key", "toxic").agg(F.min("text").alias("text")).select("text", "toxic").mapInArrow(sparse, "toxic boolean, words binary").toArrow()
     sets = [np.frombuffer(x, dtype=np.uint64) for x in found["words"].to_pylist()]
     rows = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
     words = np.concatenate([*sets, np.zeros(0, np.uint64)])
