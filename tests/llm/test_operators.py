@@ -16,7 +16,7 @@ from pipewatch.llm.chat import conversation_digests, conversation_paths, escape,
 from pipewatch.llm.decontamination import find_leaks
 from pipewatch.llm.language import fit_languages, identify_languages
 from pipewatch.llm.licenses import TEMPLATES, scan_licenses
-from pipewatch.llm.mixing import mix_sources, poisson_cdf
+from pipewatch.llm.mixing import mix_sources, poisson_table
 from pipewatch.llm.toxicity import fit_from_labels, score_severity
 from pipewatch.llm.urls import judge_urls
 
@@ -79,9 +79,19 @@ def test_source_mix(spark):
     assert abs(count["big"] - 2000) < 200 and abs(count[None] - 2000) < 200
     assert len({(r["doc_id"], r["copy"]) for r in mixed}) == len(mixed)
     assert Counter(mixed) == Counter(mix_sources(frame, weights=weights).collect())
-    cdf = spark.range(1).select(poisson_cdf(F.lit(2.5)).alias("c"), poisson_cdf(F.lit(900.0)).alias("large")).head()
-    assert cdf["c"][3] == pytest.approx(sum(math.exp(-2.5) * 2.5**k / math.factorial(k) for k in range(4)))
-    assert cdf["large"][-1] == pytest.approx(1)
+    few, many, most = (r["c"] for r in spark.createDataFrame([(2.5,), (900.0,), (1e7,)], "rate double").select(poisson_table("rate").alias("c")).collect())
+    assert few["least"] == 0 and few["cdf"][3] == pytest.approx(sum(math.exp(-2.5) * 2.5**k / math.factorial(k) for k in range(4)))
+    assert many["cdf"][-1] == pytest.approx(1)
+    exact = sum(math.exp(k * math.log(900) - 900 - math.lgamma(k + 1)) for k in range(911))
+    assert many["cdf"][910 - many["least"]] == pytest.approx(exact)
+    assert len(most["cdf"]) < 100_000 and most["cdf"][10**7 - most["least"]] == pytest.approx(0.5, abs=0.001)
+
+
+def test_tiny_source_meets_its_weight(spark):
+    rows = [(i, "x" * 1000, "big") for i in range(100)] + [(1000, "y", "tiny")]
+    weights = spark.createDataFrame([("big", 1.0), ("tiny", 1.0)], "source string, weight double")
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=weights)
+    assert abs(mixed.where("source = 'tiny'").count() - 50_000) < 1500
 
 
 def test_licenses(spark):
@@ -136,3 +146,12 @@ def test_severity_of_held_out_documents(spark, small):
     assert sum(r["toxic"] for r in found if r["truth"]) > 0.8 * sum(r["truth"] for r in found)
     assert sum(r["toxic"] for r in found if not r["truth"]) < 0.01 * len(found)
     assert [r["toxic"] for r in score_severity(docs(spark, [None, ""]), model, "doc_id").collect()] == [False, False]
+
+
+def test_severity_sample_holds_only_labels_of_these_documents(spark, monkeypatch):
+    monkeypatch.setattr("pipewatch.llm.toxicity.SAMPLE_DOCS", 200)
+    # Made-up texts: a word of its own stands for toxic language.
+    texts = docs(spark, [f"some plain words {'zzfoul' if i % 4 == 0 else 'zzfair'}" for i in range(200)])
+    labels = spark.range(20_000).select(F.col("id").alias("doc_id"), (F.col("id") % 4 == 0).alias("toxic"))
+    model = fit_from_labels(texts, labels.unionAll(labels))
+    assert [r["toxic"] for r in score_severity(texts, model, "doc_id").orderBy("key").collect()] == [i % 4 == 0 for i in range(200)]
