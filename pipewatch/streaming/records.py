@@ -8,9 +8,8 @@ Micro-batch n is step 2n; a flush after it is step 2n + 1, so that no later batc
 its place:
 
 ``lines``       every delivered line (the raw input of batch K);
-``rows``        rows emitted by batch K (records, or events derived from them);
-``cuts``        per file, the first line from which batch K re-assembled it; rows of
-                earlier batches at or after that line are superseded;
+``rows``        rows emitted by batch K (records, or events derived from them), without
+                those that a later batch replaced;
 ``files``       per file after batch K: last line number, start of the open record
                 (null when none) and last delivery time;
 ``open_lines``  the lines of every open (not yet emitted) record after batch K;
@@ -24,8 +23,10 @@ In the usual case a batch re-assembles a file from its open record: the open lin
 plus the new lines, never the stored history.  Only a file that receives a line
 before its open record (a late or re-sent line), or a continuation after its last
 record was already emitted, is re-read from ``lines``, from the header before its
-first new line.  So the final table holds each record once and whole, and the work
-of a batch is its new lines, the open records and the files with late lines.
+first new line, and the rows that earlier steps emitted from there on are taken out of
+``rows`` and of every further sink.  So each sink, read as a plain Parquet table, holds each
+record once and whole, and the work of a batch is its new lines, the open records and the
+files with late lines.  A batch reads the state of the step before it, not that of all steps.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ from pipewatch.functions import text as T
 from pipewatch.operators.logs import assemble_records
 from pipewatch.session import ensure_checkpoint_dir
 from pipewatch.sources.sinks import read_if_written
+from pipewatch.sources.snapshots import file_exists, folder_numbers
 
 LINE_COLUMNS = ["source", "component", "line_no", "line", "shipped_at"]
 _LINES = "source string, component string, line_no long, line string, shipped_at timestamp"
@@ -83,24 +85,17 @@ class RecordStore:
         ensure_checkpoint_dir(spark)
 
     # -- tables ----------------------------------------------------------------------
-    def _table(self, name: str) -> DataFrame | None:
-        return read_if_written(self.spark, f"{self.path}/{name}")
-
     def _state(self, name: str, step: int | None, schema: str) -> DataFrame:
         """Table ``name`` as ``step`` left it, which may be empty."""
-        table = None if step is None else self._table(name)
-        if table is None:
+        folder = f"{self.path}/{name}/batch_id={step}"
+        if step is None or not file_exists(self.spark, folder):
             return self.spark.createDataFrame([], schema)
-        return table.filter(F.col("batch_id") == step).drop("batch_id")
+        return self.spark.read.schema(schema).parquet(folder)
 
     def _last_step(self, before: int | None = None) -> int | None:
         """The last complete step, or the last one before step ``before``."""
-        progress = self._table("progress")
-        if progress is None:
-            return None
-        if before is not None:
-            progress = progress.filter(F.col("batch_id") < before)
-        return progress.agg(F.max("batch_id")).first()[0]
+        steps = folder_numbers(self.spark, f"{self.path}/progress", "batch_id")
+        return max((n for n in steps if before is None or n < before), default=None)
 
     # -- one micro-batch -------------------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -119,8 +114,7 @@ class RecordStore:
         k = F.lit(batch_id)
         lines_path = f"{self.path}/lines"
         _overwrite(batch.select(*LINE_COLUMNS).withColumn("batch_id", k), lines_path)
-        new = (spark.read.schema(f"{_LINES}, batch_id int").parquet(lines_path)
-               .filter(F.col("batch_id") == batch_id).drop("batch_id"))
+        new = self._state("lines", batch_id, _LINES)
 
         previous = self._last_step(before=batch_id)
         clocks = self._state("progress", previous, "clock timestamp").select("clock").unionAll(
@@ -173,19 +167,20 @@ class RecordStore:
         redo = (open_lines.join(from_open.select("source"), "source", "left_semi")
                 .unionByName(new.join(fast.select("source"), "source", "left_semi")))
         starts = from_open
+        replaced = None
 
         slow = touched.filter(~F.col("_fast")).select("source", "_min_new")
         if slow.limit(1).count() > 0:
-            stored = (spark.read.parquet(f"{self.path}/lines")
+            stored = (spark.read.schema(f"{_LINES}, batch_id int").parquet(f"{self.path}/lines")
                       .filter(F.col("batch_id") <= batch_id).drop("batch_id")
                       .join(slow.select("source"), "source", "left_semi"))
             clean = T.clean_line(F.col("line"), F.col("line_no"))
             headers = (stored.join(slow, "source")
                        .filter(T.is_header(clean) & (F.col("line_no") < F.col("_min_new")))
                        .groupBy("source").agg(F.max("line_no").alias("_h")))
-            slow_starts = (slow.join(headers, "source", "left")
-                           .select("source", F.coalesce("_h", F.lit(0)).cast("long")
-                                   .alias("start")))
+            slow_starts = replaced = _cut(
+                slow.join(headers, "source", "left")
+                .select("source", F.coalesce("_h", F.lit(0)).cast("long").alias("start")))
             redo = redo.unionByName(
                 stored.join(slow_starts, "source")
                 .filter(F.col("line_no") >= F.col("start")).drop("start"))
@@ -195,9 +190,11 @@ class RecordStore:
         # stored lines for each.
         redo = _cut(redo.select(*LINE_COLUMNS))
         starts = _cut(starts)
-        self._emit(batch_id, final, idle_cut, files, open_lines, touched, due, redo, starts)
+        self._emit(batch_id, final, idle_cut, files, open_lines, touched, due, redo, starts,
+                   replaced)
 
-    def _emit(self, batch_id, final, idle_cut, files, open_lines, touched, due, redo, starts):
+    def _emit(self, batch_id, final, idle_cut, files, open_lines, touched, due, redo, starts,
+              replaced):
         k = F.lit(batch_id)
         records = assemble_records(redo)
         last_ship = redo.groupBy("source").agg(F.max("shipped_at").alias("last_shipped"))
@@ -214,9 +211,10 @@ class RecordStore:
                                  .drop("_last", "_due", "_closed"))
         emitted = emitted.withColumn("batch_id", k).persist()
         for sink in (self.path + "/rows",) + self.extra_sinks:
+            if replaced is not None:
+                self._take_out(sink, batch_id, replaced)
             _overwrite(emitted, sink)
         emitted.unpersist()
-        _overwrite(starts.withColumn("batch_id", k), f"{self.path}/cuts")
 
         reopened = (records.filter(~F.col("_closed"))
                     .select("source", F.col("line_no").alias("_open")))
@@ -238,9 +236,27 @@ class RecordStore:
         _overwrite(carried.unionByName(open_now.select(*LINE_COLUMNS))
                    .withColumn("batch_id", k), f"{self.path}/open_lines")
 
+    def _take_out(self, sink: str, batch_id: int, replaced: DataFrame) -> None:
+        """Remove what steps before ``batch_id`` emitted for the files in ``replaced`` from
+        line ``start`` on.  Only the partitions of those steps are written again."""
+        rows = read_if_written(self.spark, sink)
+        if rows is None:
+            return
+        earlier = rows.filter(F.col("batch_id") < batch_id).join(replaced, "source", "left")
+        gone = F.coalesce(F.col("line_no") >= F.col("start"), F.lit(False))
+        steps = [r[0] for r in earlier.filter(gone).select("batch_id").distinct().collect()]
+        if not steps:
+            return
+        kept = _cut(earlier.filter(F.col("batch_id").isin(steps) & ~gone).select(*rows.columns))
+        _overwrite(kept, sink)
+        # A step that keeps no row has no partition in that write.
+        left = {r[0] for r in kept.select("batch_id").distinct().collect()}
+        for step in set(steps) - left:
+            kept.limit(0).drop("batch_id").write.mode("overwrite").parquet(f"{sink}/batch_id={step}")
+
     # -- reading -----------------------------------------------------------------------
     def view(self, rows_path: str | None = None) -> DataFrame:
-        """The current table: every emitted row not superseded by a later cut."""
+        """The current table, or that of another sink."""
         rows = read_if_written(self.spark, rows_path or f"{self.path}/rows")
         if rows is None:
             # Nothing emitted yet: an empty table with the rows' columns.
@@ -248,17 +264,7 @@ class RecordStore:
                                                    "line_no long, n_lines long, message string, "
                                                    "last_shipped timestamp")
             return self.transform(empty)
-        cuts = self._table("cuts")
-        if cuts is None:
-            return rows.drop("batch_id")
-        emitted = rows.select("source", F.col("batch_id").alias("_b")).distinct()
-        later = (emitted.join(cuts, "source")
-                 .filter(F.col("batch_id") > F.col("_b"))
-                 .groupBy("source", "_b").agg(F.min("start").alias("_cut")))
-        kept = (rows.join(later, (rows["source"] == later["source"])
-                          & (rows["batch_id"] == later["_b"]), "left")
-                .filter(later["_cut"].isNull() | (rows["line_no"] < later["_cut"])))
-        return kept.select(rows["*"]).drop("batch_id")
+        return rows.drop("batch_id")
 
 
 def run_stream(store: RecordStore, stream: DataFrame, checkpoint: str,

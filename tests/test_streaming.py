@@ -54,6 +54,21 @@ def test_flush_at_every_stop_loses_and_repeats_nothing(spark):
         assert _records(store.view()) == _records(assemble_records(so_far))
 
 
+def test_each_sink_holds_each_record_once(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    late = [("a", 3, "  at late(A.java:9)", 40), ("b", 1, "2026-03-02 11:59:00,000 WARN first", 40)]
+    batches = [*BATCHES, late, [("a", 1, "2026-03-02 12:00:00,000 ERROR x", 50)]]
+    for i, rows in enumerate(batches):
+        store = RecordStore(spark, f"{folder}/store", extra_sinks=(f"{folder}/second",))
+        store.process(_batch(spark, rows), i)
+        if i % 2:
+            store.process(_batch(spark, rows), i)  # a replay after a stop
+        store.flush()
+        expected = _records(assemble_records(_batch(spark, [r for part in batches[:i + 1] for r in part])))
+        assert _records(spark.read.parquet(f"{folder}/second")) == expected
+        assert _records(spark.read.parquet(f"{folder}/store/rows")) == expected
+
+
 def test_records_wait_for_next_header_or_idle_time(spark):
     store = RecordStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), idle_seconds=600)
     store.process(_batch(spark, BATCHES[0]), 0)
