@@ -23,10 +23,10 @@ In the usual case a batch re-assembles a file from its open record: the open lin
 plus the new lines, never the stored history.  Only a file that receives a line
 before its open record (a late or re-sent line), or a continuation after its last
 record was already emitted, is re-read from ``lines``, from the header before its
-first new line, and the rows that earlier steps emitted from there on are taken out of
-``rows`` and of every further sink.  So each sink, read as a plain Parquet table, holds each
-record once and whole, and the work of a batch is its new lines, the open records and the
-files with late lines.  A batch reads the state of the step before it, not that of all steps.
+first new line, and the rows that earlier steps emitted from there on leave ``rows`` and
+every further sink in the same write that adds the new ones.  So each sink, read with
+``read_partitions``, holds each record once and whole at any moment, and the work of a batch
+is its new lines, the open records and the files with late lines.  A batch reads the state of the step before it, not that of all steps.
 """
 
 from __future__ import annotations
@@ -39,8 +39,7 @@ from pyspark.sql import functions as F
 from pipewatch.functions import text as T
 from pipewatch.operators.logs import assemble_records
 from pipewatch.session import ensure_checkpoint_dir
-from pipewatch.sources.sinks import read_if_written
-from pipewatch.sources.snapshots import file_exists, folder_numbers
+from pipewatch.sources.snapshots import file_exists, folder_numbers, read_partitions, write_partitions
 
 LINE_COLUMNS = ["source", "component", "line_no", "line", "shipped_at"]
 _LINES = "source string, component string, line_no long, line string, shipped_at timestamp"
@@ -211,9 +210,7 @@ class RecordStore:
                                  .drop("_last", "_due", "_closed"))
         emitted = emitted.withColumn("batch_id", k).persist()
         for sink in (self.path + "/rows",) + self.extra_sinks:
-            if replaced is not None:
-                self._take_out(sink, batch_id, replaced)
-            _overwrite(emitted, sink)
+            self._publish(sink, batch_id, emitted, replaced)
         emitted.unpersist()
 
         reopened = (records.filter(~F.col("_closed"))
@@ -236,28 +233,25 @@ class RecordStore:
         _overwrite(carried.unionByName(open_now.select(*LINE_COLUMNS))
                    .withColumn("batch_id", k), f"{self.path}/open_lines")
 
-    def _take_out(self, sink: str, batch_id: int, replaced: DataFrame) -> None:
-        """Remove what steps before ``batch_id`` emitted for the files in ``replaced`` from
-        line ``start`` on.  Only the partitions of those steps are written again."""
-        rows = read_if_written(self.spark, sink)
-        if rows is None:
-            return
-        earlier = rows.filter(F.col("batch_id") < batch_id).join(replaced, "source", "left")
-        gone = F.coalesce(F.col("line_no") >= F.col("start"), F.lit(False))
-        steps = [r[0] for r in earlier.filter(gone).select("batch_id").distinct().collect()]
-        if not steps:
-            return
-        kept = _cut(earlier.filter(F.col("batch_id").isin(steps) & ~gone).select(*rows.columns))
-        _overwrite(kept, sink)
-        # A step that keeps no row has no partition in that write.
-        left = {r[0] for r in kept.select("batch_id").distinct().collect()}
-        for step in set(steps) - left:
-            kept.limit(0).drop("batch_id").write.mode("overwrite").parquet(f"{sink}/batch_id={step}")
+    def _publish(self, sink: str, batch_id: int, emitted: DataFrame,
+                 replaced: DataFrame | None) -> None:
+        """Add what this step emitted, without what earlier steps emitted for the files in
+        ``replaced`` from line ``start`` on.  Readers see both changes at once."""
+        rows = None if replaced is None else read_partitions(self.spark, sink, "batch_id")
+        steps = []
+        if rows is not None:
+            earlier = rows.filter(F.col("batch_id") < batch_id).join(replaced, "source", "left")
+            gone = F.coalesce(F.col("line_no") >= F.col("start"), F.lit(False))
+            steps = [r[0] for r in earlier.filter(gone).select("batch_id").distinct().collect()]
+        if steps:
+            kept = earlier.filter(F.col("batch_id").isin(steps) & ~gone)
+            emitted = emitted.unionByName(kept.select(*emitted.columns))
+        write_partitions(emitted, sink, "batch_id", [batch_id, *steps])
 
     # -- reading -----------------------------------------------------------------------
     def view(self, rows_path: str | None = None) -> DataFrame:
         """The current table, or that of another sink."""
-        rows = read_if_written(self.spark, rows_path or f"{self.path}/rows")
+        rows = read_partitions(self.spark, rows_path or f"{self.path}/rows", "batch_id")
         if rows is None:
             # Nothing emitted yet: an empty table with the rows' columns.
             empty = self.spark.createDataFrame([], "source string, component string, "

@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from pipewatch.operators.logs import assemble_records
+from pipewatch.sources.snapshots import read_partitions
 from pipewatch.streaming.jobs import detect_stream, incidents_by_component
 from pipewatch.streaming.records import RecordStore
 
@@ -65,8 +66,8 @@ def test_each_sink_holds_each_record_once(spark):
             store.process(_batch(spark, rows), i)  # a replay after a stop
         store.flush()
         expected = _records(assemble_records(_batch(spark, [r for part in batches[:i + 1] for r in part])))
-        assert _records(spark.read.parquet(f"{folder}/second")) == expected
-        assert _records(spark.read.parquet(f"{folder}/store/rows")) == expected
+        assert _records(read_partitions(spark, f"{folder}/second", "batch_id")) == expected
+        assert _records(store.view()) == expected
 
 
 def test_records_wait_for_next_header_or_idle_time(spark):
