@@ -24,10 +24,25 @@ BLOCK_BYTES = 12 << 20
 GROUP_BYTES = 16 << 20
 
 
+#: Lets Spark delete the shuffle files of a finished query at once, not when its driver next collects garbage.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def _write(df: DataFrame, path: str) -> None:
+    """Writes a table that is read from its files afterwards, and frees the disk of the shuffles behind it."""
+    conf = df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES, "false")
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(FREE_SHUFFLES, before)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Writes an intermediate table to the shared work folder, so that it is computed once and survives lost executors."""
     path = fresh_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    _write(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -41,7 +56,7 @@ class Scratch:
         """Like the function `saved`, until `finish`."""
         self.tables += 1
         path = f"{self.path}/{self.tables}"
-        df.write.parquet(path)
+        _write(df, path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def finish(self, result: DataFrame) -> DataFrame:
