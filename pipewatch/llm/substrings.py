@@ -1,9 +1,12 @@
 """Removes passages that an earlier document already holds.
 
 Every word starts a suffix of its document. Two documents share a passage of at least `window`
-words where suffixes of theirs agree on that many words: where a node of the corpus's suffix tree
-lies so deep. Nothing below that depth matters, so suffixes are cut there and split by this prefix
-into groups that fit in memory; sorting a group brings the suffixes below each such node together.
+words where an inner node of the corpus's suffix tree lies so deep with suffixes of both below it.
+
+Documents are dealt into blocks that fit in memory. Each block grows its own suffix tree from the
+root: a prefix gets longer only while suffixes of several documents share it, so most branches end
+after a few words. For passages that lie in different blocks, the blocks compare hashes of their
+suffixes' first `window` words; sending the suffixes themselves would take many times the text.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pipewatch.llm.blocks import BLOCK_BYTES, range_block, shared_codes, text_bytes, with_shared_codes
-from pipewatch.llm.words import run_hashes, slices, split_words
+from pipewatch.llm.words import HashIndex, run_hashes, slices, split_words
 
 #: Words that a repeated passage has at least.
 WINDOW = 13
@@ -26,15 +29,13 @@ WINDOW = 13
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
-def _prefixes(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of the `window` words from each word on, whether they end in the same text, and words per text."""
-    codes, whole, counts = [np.zeros(0, np.uint64)], [np.zeros(0, bool)], [np.zeros(0, np.int64)]
+def _prefixes(texts: pa.Array, window: int) -> np.ndarray:
+    """Hashes of the first `window` words of every suffix that has so many."""
+    codes = [np.zeros(0, np.uint64)]
     for _, part in slices(texts):
         words = split_words(part)
-        codes.append(run_hashes(words.hashes(), window))
-        whole.append(words.whole_runs(window))
-        counts.append(words.counts)
-    return np.concatenate(codes), np.concatenate(whole), np.concatenate(counts)
+        codes.append(run_hashes(words.hashes(), window)[words.whole_runs(window)])
+    return np.concatenate(codes)
 
 
 def _column(table: pa.Table, name: str) -> pa.Array:
@@ -49,31 +50,56 @@ def _ranks(keys: pa.Array) -> np.ndarray:
     return pc.rank(keys, sort_keys="ascending", null_placement="at_start", tiebreaker="dense").to_numpy().astype(np.int32)
 
 
+def deep_suffixes(words: np.ndarray, at: np.ndarray, doc: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Suffixes below the nodes of a suffix tree at `depth` words that hold several documents.
+
+    `words` numbers the words of all texts, `at` is where the suffixes start, each with `depth` words
+    or more, and `doc` their documents. Returns `at`, `doc` and node, in order of nodes.
+    """
+    node, n_words = np.zeros(len(at), dtype=np.int64), int(words.max(initial=0)) + 1
+    for level in range(depth):
+        branch = node * n_words + words[at + level]
+        order = np.argsort(branch)
+        branch, at, doc = branch[order], at[order], doc[order]
+        new = np.ones(len(at), dtype=bool)
+        new[1:] = branch[1:] != branch[:-1]
+        starts = np.flatnonzero(new)
+        if not len(starts):
+            break
+        node = np.cumsum(new) - 1
+        grows = (np.minimum.reduceat(doc, starts) < np.maximum.reduceat(doc, starts))[node]
+        at, doc, node = at[grows], doc[grows], node[grows]
+    return at, doc, node
+
+
 def _repeated(keys: pa.Array, texts: pa.Array, known: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Which words an earlier document covers, and words per text. `known`: prefixes that earlier blocks hold."""
-    codes, whole, counts = _prefixes(texts, window)
-    rank = _ranks(keys)
-    at = np.flatnonzero(whole).astype(np.int32)
-    codes, doc = codes[at], np.repeat(rank, counts)[at]
-    # Within the block, a prefix is repeated in every document but the first that holds it.
-    order = np.argsort(codes, kind="stable")
-    codes, doc, at = codes[order], doc[order], at[order]
-    del order
-    new = np.ones(len(codes), dtype=bool)
-    new[1:] = codes[1:] != codes[:-1]
-    codes, starts = codes[new], np.flatnonzero(new)
-    first = np.minimum.reduceat(doc, starts) if len(starts) else doc[:0]
-    node = np.cumsum(new, dtype=np.int32) - np.int32(1)
-    repeated = doc > first[node]
-    if len(known) and len(starts):
-        place = np.minimum(np.searchsorted(known, codes), len(known) - 1)
-        repeated |= (known[place] == codes)[node]
-    # Places are distinct, so each entry changes once.
-    hit = at[repeated]
-    edges = np.zeros(len(whole) + 1, dtype=np.int32)
+    elsewhere = HashIndex(known)
+    hashes, whole, counts, hits = [np.zeros(0, np.uint64)], [np.zeros(0, bool)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for _, part in slices(texts):
+        words = split_words(part)
+        own, inside = words.hashes(), words.whole_runs(window)
+        found = elsewhere.find(run_hashes(own, window))[0]
+        hits.append(found[inside[found]] + sum(map(len, hashes)))
+        hashes.append(own)
+        whole.append(inside)
+        counts.append(words.counts)
+    n_words = np.concatenate(counts)
+    numbers = np.unique(np.concatenate(hashes), return_inverse=True)[1].astype(np.int32)
+    del hashes
+    at = np.flatnonzero(np.concatenate(whole)).astype(np.int32)
+    doc = np.repeat(_ranks(keys), n_words)[at]
+    at, doc, node = deep_suffixes(numbers, at, doc, window)
+    # Below each node, all documents but the first repeat its passage.
+    starts = np.flatnonzero(np.diff(node, prepend=-1))
+    if len(starts):
+        first = np.repeat(np.minimum.reduceat(doc, starts), np.diff(np.append(starts, len(node))))
+        hits.append(at[doc > first])
+    hit = np.unique(np.concatenate(hits))
+    edges = np.zeros(len(numbers) + 1, dtype=np.int32)
     edges[hit] += 1
     edges[hit + window] -= 1
-    return np.cumsum(edges[:-1], dtype=np.int32) > 0, counts
+    return np.cumsum(edges[:-1], dtype=np.int32) > 0, n_words
 
 
 def _without(data: bytes, gone: np.ndarray) -> bytes:
@@ -98,8 +124,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     blocks = rows.withColumn("block", range_block(rows, "key", max(1, -(-size // BLOCK_BYTES))).cast("int"))
 
     def codes_of(table: pa.Table) -> np.ndarray:
-        codes, whole, _ = _prefixes(_column(table, "text"), window)
-        return codes[whole]
+        return _prefixes(_column(table, "text"), window)
 
     def remove(table: pa.Table, known: np.ndarray) -> pa.Table:
         texts = _column(table, "text")

@@ -1,6 +1,7 @@
 """Near-duplicate and repeat operators against plain-Python versions."""
 
 import random
+from collections import defaultdict
 
 import numpy as np
 import plain
@@ -13,7 +14,7 @@ from pipewatch.llm.blocks import Scratch
 from pipewatch.llm.components import connected
 from pipewatch.llm.embeddings import link_embeddings
 from pipewatch.llm.jaccard import Similarity, jaccard_join
-from pipewatch.llm.substrings import remove_repeats
+from pipewatch.llm.substrings import deep_suffixes, remove_repeats
 
 
 def made_up_docs(seed=3, n=160):
@@ -52,6 +53,23 @@ def test_repeats(docs, monkeypatch, block_bytes):
     assert found == plain.repeats(rows, 13)
 
 
+def test_deep_suffixes():
+    """Short made-up texts over few words, so that nodes of all depths occur."""
+    random = np.random.default_rng(5)
+    texts = [random.integers(0, 3, n).tolist() for n in (0, 3, 4, 30, 60, 60)]
+    words = np.array([w for t in texts for w in t])
+    starts = [(d, i) for d, t in enumerate(texts) for i in range(len(t) - 3)]
+    first = np.cumsum([0, *map(len, texts)])
+    at, doc = np.array([first[d] + i for d, i in starts]), np.array([d for d, _ in starts])
+    below = defaultdict(set)
+    for d, i in starts:
+        below[tuple(texts[d][i : i + 4])].add((d, int(first[d] + i)))
+    found = defaultdict(set)
+    for a, d, n in zip(*deep_suffixes(words, at, doc, 4), strict=True):
+        found[n].add((int(d), int(a)))
+    assert sorted(map(sorted, found.values())) == sorted(sorted(x) for x in below.values() if len({d for d, _ in x}) > 1)
+
+
 def test_repeats_keep_untouched_texts_as_they_are(spark):
     twice = " ".join("w%d" % i for i in range(20))
     rows = [(1, twice), (2, f"start  {twice}\nend"), (3, "a  b\n"), (4, None), (4, twice), (None, twice)]
