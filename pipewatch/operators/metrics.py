@@ -211,18 +211,21 @@ def sample_errors(event_docs: DataFrame, per_stratum: int = 20, seed: int = 7) -
 def error_rate_anomalies(event_docs: DataFrame, baseline_hours: int = 24, sigmas: float = 3.0,
                          min_errors: int = 5) -> DataFrame:
     """Hours where a component's errors exceed mean + sigmas * stddev of the preceding
-    ``baseline_hours`` hours (all inside the component's active span) and ``min_errors``."""
+    ``baseline_hours`` hours (all inside the component's active span) and ``min_errors``.
+
+    Hours without events count as 0 but get no row: sums over a range of hours are the same
+    without them, so one event with a date far off adds one row, not all hours up to it."""
     ev = _timed(event_docs).withColumn(
         "_h", F.floor(F.unix_micros("event_time") / HOUR_MICROS).cast("long"))
     hourly = ev.groupBy("component", "_h").agg(F.count_if("is_error").alias("errors"))
-    span = hourly.groupBy("component").agg(F.min("_h").alias("_first"), F.max("_h").alias("_last"))
-    hours = span.select("component", "_first",
-                        F.explode(F.sequence("_first", "_last")).alias("_h"))
-    filled = (hours.join(hourly, ["component", "_h"], "left")
-              .withColumn("errors", F.coalesce("errors", F.lit(0)).cast("long")))
-    w = Window.partitionBy("component").orderBy("_h").rowsBetween(-baseline_hours, -1)
-    scored = (filled.withColumn("baseline_mean", F.avg("errors").over(w))
-              .withColumn("baseline_stddev", F.stddev_pop("errors").over(w))
+    by_hour = Window.partitionBy("component").orderBy("_h")
+    before = by_hour.rangeBetween(-baseline_hours, -1)
+    total = F.coalesce(F.sum("errors").over(before), F.lit(0))
+    squares = F.coalesce(F.sum(F.col("errors") * F.col("errors")).over(before), F.lit(0))
+    n = F.lit(baseline_hours)
+    scored = (hourly.withColumn("_first", F.first("_h").over(by_hour))
+              .withColumn("baseline_mean", total / n)
+              .withColumn("baseline_stddev", F.sqrt(n * squares - total * total) / n)
               .filter(F.col("_h") - baseline_hours >= F.col("_first")))
     flagged = scored.filter((F.col("errors") > F.col("baseline_mean")
                              + sigmas * F.col("baseline_stddev"))

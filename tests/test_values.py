@@ -2,12 +2,14 @@
 
 import datetime as dt
 from collections import Counter, defaultdict
+from statistics import mean, pstdev
 
 import pytest
 from brute import event_time, has_token
 from test_outages import is_error, result, rows, utc
 
 from conftest import data_dir
+from pipewatch.operators.metrics import error_rate_anomalies
 from pipewatch.plans import detection, incidents, logs, metrics
 from pipewatch.plans import graph as graphs
 
@@ -174,3 +176,21 @@ def test_lines_and_their_records(spark, root):
     whole = logs.assemble_records(spark, root).collect()
     large = [(r["source"], r["component"], r["line_no"], r["n_lines"], len(r["message"]), r["n_lines"] > 100, len(r["message"]) > 20000) for r in whole]
     assert result(logs.oversized_records(spark, root)) == ordered(r for r in large if r[-1] or r[-2])
+
+
+def test_hours_with_many_errors(spark, root, events):
+    """Lower limits than usual, so that small tables have such hours."""
+    hours = defaultdict(Counter)
+    for e in events:
+        if e["component"] is not None and when(e):
+            hours[e["component"]][int((when(e) - dt.datetime(1970, 1, 1)).total_seconds()) // 3600] += is_error(e)
+    flagged = {}
+    for component, errors in hours.items():
+        for hour, n in errors.items():
+            base = [errors.get(h, 0) for h in range(hour - 24, hour)]
+            if hour - 24 >= min(errors) and n >= 1 and n > mean(base) + pstdev(base):
+                flagged[component, dt.datetime(1970, 1, 1) + dt.timedelta(hours=hour)] = (n, mean(base), pstdev(base))
+    found = error_rate_anomalies(spark.read.parquet(f"{root}/event_docs.parquet"), sigmas=1.0, min_errors=1).collect()
+    assert flagged and len(found) == len(flagged)
+    for r in found:
+        assert tuple(r)[2:] == pytest.approx(flagged[r["component"], utc(r["hour"])])
