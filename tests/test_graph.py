@@ -138,3 +138,13 @@ def test_quality_report_counts(spark, odd):
     assert report["duplicate_edges"] == len(rows) - len({(r.src, r.rel, r.dst) for r in rows})
     ends = {r.src for r in rows} | {r.dst for r in rows}
     assert report["isolated_vertices"] == sum(1 for v in vs if v not in ends)
+
+
+def test_long_chains_keep_plans_small(spark):
+    """Many rounds are needed here; the sizes that Spark expects must not multiply with each."""
+    n = 200
+    vertices = spark.createDataFrame([(i, G.PIPELINE, f"c{i * 77 % n:04d}") for i in range(n)], "vertex_id long, label string, name string")
+    edges = spark.createDataFrame([(i, "FEEDS", i + 1) for i in range(n - 1)], "src long, rel string, dst long")
+    groups = G.flow_groups(G.Graph(vertices, edges))
+    assert groups._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 200
+    assert {tuple(r) for r in groups.collect()} == {(f"c{i:04d}", "c0000", n) for i in range(n)}
