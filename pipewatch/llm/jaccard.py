@@ -17,16 +17,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pipewatch.llm.blocks import BLOCK_BYTES, Scratch, pack, shared_codes, text_bytes, then_release, unpack, with_shared_codes
+from pipewatch.llm.blocks import BLOCK_BYTES, Scratch, link_in_parts, pack, shared_codes, text_bytes, then_release, unpack, with_shared_codes
 from pipewatch.llm.components import connected, group_summary
 from pipewatch.llm.words import BLANK_SEPARATED_LOWER, mix, run_hashes, slices, split_words
 
-#: Sets that one task compares; larger families are split, and each pair of parts is a task.
+#: Sets that are compared at once; larger families are split, and each pair of parts is compared.
 PART_SETS = 2000
 #: N-grams whose block codes are worked out at once; a larger set is worked out alone.
 CODED_GRAMS = 1 << 17
 
 _U = np.uint64
+#: The bits of a code that blocks of documents tell each other. Codes that agree in these by chance only cost space.
+SENT_BITS = _U(0xFFFFFFFFFFFF0000)
 
 
 @dataclass(frozen=True)
@@ -223,7 +225,7 @@ def jaccard_join(docs: DataFrame, key: str = "doc_id", text: str = "text", like:
         # Of equal sets in this block, the first one speaks for all.
         first = np.zeros(len(table), dtype=bool)
         first[np.unique(prints, return_index=True)[1]] = True
-        kept = first[owner] & np.isin(codes, np.concatenate([known, own_codes]))
+        kept = first[owner] & (np.isin(codes & SENT_BITS, known) | np.isin(codes, own_codes))
         by_owner = np.argsort(owner[kept], kind="stable")
         shared_by = pa.StructArray.from_arrays([pa.array(level[kept][by_owner], pa.int32()), pa.array(codes[kept][by_owner].view(np.int64))], ["level", "code"])
         cut = np.searchsorted(owner[kept][by_owner], np.arange(len(table) + 1)).astype(np.int32)
@@ -237,7 +239,7 @@ def jaccard_join(docs: DataFrame, key: str = "doc_id", text: str = "text", like:
             "grams": pa.array(grams, pa.binary()),
         })
 
-    shared = shared_codes(blocks, lambda table: block_codes(sets_of(table), like)[0], size // 20, earlier=False)
+    shared = shared_codes(blocks, lambda table: block_codes(sets_of(table), like)[0] & SENT_BITS, size // 20, earlier=False)
     key_type = rows.schema["key"].dataType.simpleString()
     described = scratch.saved(with_shared_codes(blocks, shared, describe, f"key {key_type}, n_grams long, own_level int, print long, codes array<struct<level:int,code:long>>, grams binary"))
 
@@ -251,23 +253,19 @@ def jaccard_join(docs: DataFrame, key: str = "doc_id", text: str = "text", like:
     # Sets that are all of the next level are compared in the family of that level.
     sizes = in_family.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / PART_SETS).cast("int").alias("parts"), F.max("at_home").alias("compares")).where("compares")
     placed = in_family.join(sizes, "family").withColumn("part", F.pmod(F.xxhash64("print"), "parts").cast("int"))
-    # Every pair of parts meets in one task; a family of one part is a task of its own.
-    pairs = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).groupBy("print").agg(
-        F.collect_list(F.struct("family", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "level", "copies")).alias("tasks")
-    )
+    tasks = placed.groupBy("print").agg(F.collect_list(F.struct("family", "parts", "part", "level", "copies")).alias("tasks"))
     whole = described.where("grams is not null").select("print", "grams").dropDuplicates(["print"])
-    paired = whole.join(pairs, "print").select("print", "grams", F.inline("tasks"))
+    members = whole.join(tasks, "print").select("print", "grams", F.inline("tasks"))
 
-    def link(table: pa.Table) -> pa.Table:
+    def link(table: pa.Table, part: np.ndarray | None) -> pa.Table:
         sets = [unpack(x.as_py()) for x in table["grams"]]
         prints = table["print"].to_numpy()
-        across = table["part"].to_numpy() if table["low"][0].as_py() != table["high"][0].as_py() else None
         home = like.level_of(np.array([len(s) for s in sets])) == table["level"].to_numpy()
-        links, label = join_sets(sets, table["copies"].to_numpy(), like.percent, home, across)
+        links, label = join_sets(sets, table["copies"].to_numpy(), like.percent, home, part)
         found = links > 0
         return pa.table({"node": prints[found], "links": links[found], "root": prints[label[found]]})
 
-    linked = scratch.saved(paired.groupBy("family", "low", "high").applyInArrow(lambda table: then_release(link, table), "node long, links long, root long"))
+    linked = link_in_parts(members, "family", link, scratch)
     by_set = group_summary(copies.withColumnRenamed("print", "node"), linked, scratch).withColumnRenamed("node", "print")
     found = described.where("n_grams > 0").select("key", "n_grams", "print").join(by_set, "print").select("key", "n_grams", "n_links", "component")
     empty = described.where("n_grams = 0").select("key", "n_grams", F.lit(0).cast("long").alias("n_links"), F.col("key").alias("component"))

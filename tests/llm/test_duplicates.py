@@ -5,12 +5,13 @@ from collections import defaultdict
 
 import numpy as np
 import plain
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pipewatch.llm import jaccard as jaccard_module
 from pipewatch.llm import queries
-from pipewatch.llm.blocks import Scratch
+from pipewatch.llm.blocks import Scratch, link_in_parts
 from pipewatch.llm.components import connected
 from pipewatch.llm.embeddings import link_embeddings
 from pipewatch.llm.jaccard import Similarity, jaccard_join
@@ -143,3 +144,20 @@ def test_repeated_rows_link_once(spark):
     rows = [(1, one)] * 4 + [(2, near), (None, near + " words"), (3, "other " * 9)]
     found = sorted(((r["key"], r["n_links"], r["component"]) for r in jaccard_join(spark.createDataFrame(rows, "doc_id long, text string")).collect()), key=str)
     assert found == sorted([(1, 5, 1)] * 4 + [(2, 5, 1), (None, 5, 1), (3, 0, 3)], key=str)
+
+
+def test_rows_of_large_families_are_shuffled_once(spark, monkeypatch):
+    """Every two parts of a family meet, without a copy of a row for each part that it meets."""
+    sent = []
+    real = Scratch.saved
+    monkeypatch.setattr(Scratch, "saved", lambda self, df: sent.append(real(self, df)) or sent[-1])
+    rows = spark.range(60).select(F.lit(1).alias("family"), F.lit(12).alias("parts"), (F.col("id") % 12).cast("int").alias("part"), "id")
+
+    def link(table, side):
+        ids = table["id"].to_numpy()
+        others = np.full(len(ids), len(ids) - 1) if side is None else np.bincount(side)[1 - side]
+        return pa.table({"node": ids, "links": others.astype(np.int64), "root": np.full(len(ids), ids.min())})
+
+    links = link_in_parts(rows, "family", link, Scratch(spark)).groupBy("node").agg(F.sum("links").alias("n")).collect()
+    assert {r["node"]: r["n"] for r in links} == dict.fromkeys(range(60), 59)
+    assert sent[0].where("held is not null").agg(F.sum(F.size("held"))).head()[0] == 60
