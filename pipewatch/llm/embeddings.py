@@ -2,28 +2,31 @@
 
 Unit vectors with cosine c are at squared distance 2 - 2c. A random rotation spreads that distance
 over all coordinates, which are then cut into blocks. In at least one block, two near vectors differ
-by no more than the block's proportional part. Each block is joined by range: strips along its first
-coordinate are as wide as that part's root, so near vectors share a strip or lie in neighbouring
-ones. Every pair that passes in some block is verified exactly, in the first block where it passes.
+by no more than the block's proportional part. Each block is joined by range: vectors are ordered by
+its first coordinate, and only those are compared that differ there by no more than that part's root.
+Every pair that passes in some block is verified exactly, in the first block where it passes.
+
+Unrelated vectors of many coordinates pass that range often, so the comparisons grow with the square
+of the rows. What is stored does not: each vector is shuffled once and saved once.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
-from pipewatch.llm.blocks import Scratch
+from pipewatch.llm.blocks import Scratch, link_in_parts
 from pipewatch.llm.components import group_summary, merge_groups
 
 COSINE = 0.95
 #: Blocks of coordinates after the rotation.
 BLOCKS = 4
-#: Vectors of a strip that one task compares with each other or with as many of another part.
-PART_VECTORS = 4096
+#: Vectors that are compared at once with each other or with as many of another part.
+PART_VECTORS = 8192
 #: Rows compared at once; bounds a task's memory.
 TILE = 512
 
@@ -52,36 +55,40 @@ def unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.sqrt((rows**2).sum(axis=1, keepdims=True))
 
 
-def link_vectors(x: np.ndarray, home: np.ndarray, part: np.ndarray | None, block: int, cosine: float, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Links among the unit vectors of a strip (`home`) and the one above it, that pass first in `block`.
+def link_vectors(x: np.ndarray, part: np.ndarray | None, cosine: float, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links among unit vectors: the weight of each one's partners, and its group as its smallest member.
 
-    With `part`, only vectors of different parts are compared. Gives the weight of each one's
-    partners, and its group as its smallest member.
+    With `part`, 0 or 1 for each, only vectors of different parts are compared.
     """
     turned, budget = x @ rotation(x.shape[1]), budgets(x.shape[1], cosine)
     cuts = cuts_of(x.shape[1])
     links, label = np.zeros(len(x), dtype=np.int64), np.arange(len(x))
-    # One product of these gives squared distances in the block, to about six digits.
-    own = turned[:, cuts[block]]
-    norm, one = (own**2).sum(axis=1, keepdims=True), np.ones((len(x), 1))
-    left, right = np.hstack([-2 * own, norm, one]).astype(np.float32), np.hstack([own, one, norm]).astype(np.float32)
 
     def gaps(k: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         p, q = turned[a, cuts[k]], turned[b, cuts[k]]
         return (p**2).sum(axis=1)[:, None] + (q**2).sum(axis=1) - 2 * p @ q.T
 
-    for rows, columns in _sides(home, part):
+    for block, cut in enumerate(cuts):
+        # One product of these gives squared distances in the block, to about six digits.
+        own = turned[:, cut]
+        norm, one = (own**2).sum(axis=1, keepdims=True), np.ones((len(x), 1))
+        left, right = np.hstack([-2 * own, norm, one]).astype(np.float32), np.hstack([own, one, norm]).astype(np.float32)
+        order = np.argsort(own[:, 0], kind="stable")
+        rows, columns = (order, order) if part is None else (order[part[order] == 0], order[part[order] == 1])
+        place, reach = own[columns, 0], np.sqrt(budget[block]) + 1e-9
         for at in range(0, len(rows), TILE):
-            for to in range(at if rows is columns else 0, len(columns), TILE):
-                a, b = rows[at : at + TILE], columns[to : to + TILE]
+            tile = rows[at : at + TILE]
+            begin, end = np.searchsorted(place, [own[tile[0], 0] - reach, own[tile[-1], 0] + reach])
+            for to in range(at if part is None else begin, end, TILE):
+                a, b = tile, columns[to : min(to + TILE, end)]
                 rough = left[a] @ right[b].T
+                if part is None and to == at:
+                    rough[np.tril_indices(len(a), 0, len(b))] = np.inf
                 if rough.min() > budget[block] + 1e-5:
                     continue
                 near = rough <= budget[block] + 1e-5
                 a, b, near = a[near.any(axis=1)], b[near.any(axis=0)], near[near.any(axis=1)][:, near.any(axis=0)]
                 near &= gaps(block, a, b) <= budget[block]
-                if rows is columns:
-                    near &= a[:, None] < b
                 for earlier in range(block):
                     near &= gaps(earlier, a, b) > budget[earlier]
                 near &= x[a] @ x[b].T >= cosine
@@ -92,16 +99,6 @@ def link_vectors(x: np.ndarray, home: np.ndarray, part: np.ndarray | None, block
     return links, label
 
 
-def _sides(home: np.ndarray, part: np.ndarray | None) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Which vectors to compare with which: all but those that are both from the strip above."""
-    if part is None:
-        own, above = np.flatnonzero(home), np.flatnonzero(~home)
-        return [(own, own), (own, above)]
-    low = part == part.min()
-    (own, above), (own_high, above_high) = ((np.flatnonzero(p & home), np.flatnonzero(p & ~home)) for p in (low, ~low))
-    return [(own, own_high), (own, above_high), (above, own_high)]
-
-
 def link_embeddings(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", cosine: float = COSINE) -> DataFrame:
     """One row per vector: key, n_links (other vectors at `cosine` or more) and component (smallest key that links lead to).
 
@@ -110,53 +107,39 @@ def link_embeddings(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
     have none count as vectors of their own.
     """
     scratch = Scratch(vectors.sparkSession)
-    rows = vectors.select(F.col(key).alias("key"), F.col(vector).cast("array<double>").alias("vector"))
+    # Single precision is kept as it is stored; it takes half the space.
+    stored, kind = ("float", np.float32) if isinstance(vectors.schema[vector].dataType.elementType, FloatType) else ("double", np.float64)
+    rows = vectors.select(F.col(key).alias("key"), F.col(vector).cast(f"array<{stored}>").alias("vector"))
     key_type = rows.schema["key"].dataType.simpleString()
 
-    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Packs usable vectors and finds their strips in all blocks."""
+    def usable(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Packs the vectors that can link."""
         for batch in batches:
             packed: list[bytes | None] = [None] * len(batch)
-            strips: list[list[int] | None] = [None] * len(batch)
-            by_dim = defaultdict(list)
             for row, value in enumerate(batch.column(1)):
                 if value.is_valid and len(value) and not value.values.null_count:
                     x = value.values.to_numpy()
                     if np.isfinite(x).all() and x.any():
-                        by_dim[len(x)].append((row, x))
-            for dim, found in by_dim.items():
-                turned = unit(np.stack([x for _, x in found])) @ rotation(dim)
-                firsts = turned[:, [c.start for c in cuts_of(dim)]]
-                # Two near vectors also differ by at most the root of the budget in one coordinate.
-                for (row, x), own in zip(found, np.floor(firsts / np.sqrt(budgets(dim, cosine))).astype(int).tolist(), strict=True):
-                    packed[row], strips[row] = x.tobytes(), own
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary()), pa.array(strips, pa.list_(pa.int32()))], ["key", "vector", "strips"])
-
-    placed = scratch.saved(rows.mapInArrow(place, f"key {key_type}, vector binary, strips array<int>"))
+                        packed[row] = x.tobytes()
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["key", "vector"])
+
     # Equal vectors are one vector from here on, named by a hash of its bytes.
-    usable = placed.where("vector is not null").withColumn("node", F.xxhash64("vector"))
-    distinct = scratch.saved(
-        usable.groupBy("node").agg(F.first("vector").alias("vector"), F.min("key").alias("least"), F.count(F.lit(1)).alias("copies"), F.first("strips").alias("strips"))
-    )
-    strips = distinct.select("node", "copies", "vector", F.octet_length("vector").alias("dim"), F.posexplode("strips").alias("block", "own"))
-    cells = strips.withColumn("strip", F.explode(F.array(F.col("own"), F.col("own") - 1))).withColumn("home", F.col("own") == F.col("strip"))
-    cell = ["dim", "block", "strip"]
-    parts = cells.groupBy(*cell).agg(F.ceil(F.count(F.lit(1)) / PART_VECTORS).cast("int").alias("parts"))
-    split = cells.join(parts, cell).withColumn("part", F.pmod("node", "parts").cast("int"))
-    # Every pair of parts meets in one task.
-    paired = split.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-        *cell, F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "home", "node", "copies", "vector"
-    )
-
-    def link(table: pa.Table) -> pa.Table:
-        x = unit(np.frombuffer(b"".join(v.as_py() for v in table["vector"]), dtype=np.float64).reshape(len(table), -1))
-        part = table["part"].to_numpy() if table["low"][0].as_py() != table["high"][0].as_py() else None
-        links, label = link_vectors(x, table["home"].to_numpy(), part, table["block"][0].as_py(), cosine, table["copies"].to_numpy())
+    packed = rows.mapInArrow(usable, f"key {key_type}, vector binary").withColumn("node", F.when(F.col("vector").isNotNull(), F.xxhash64("vector")))
+    named = scratch.saved(packed.select("key", "node", F.octet_length("vector").alias("dim")))
+    nodes = named.where("node is not null").groupBy("node").agg(F.min("key").alias("least"), F.count(F.lit(1)).alias("copies"), F.first("dim").alias("dim"))
+    parts = nodes.groupBy("dim").agg(F.ceil(F.count(F.lit(1)) / PART_VECTORS).cast("int").alias("parts"))
+    distinct = packed.where("node is not null").groupBy("node").agg(F.first("vector").alias("vector"), F.count(F.lit(1)).alias("copies"))
+    split = distinct.withColumn("dim", F.octet_length("vector")).join(F.broadcast(parts), "dim").withColumn("part", F.pmod("node", "parts").cast("int"))
+
+    def link(table: pa.Table, part: np.ndarray | None) -> pa.Table:
+        x = unit(np.frombuffer(b"".join(v.as_py() for v in table["vector"]), dtype=kind).reshape(len(table), -1))
+        links, label = link_vectors(x, part, cosine, table["copies"].to_numpy())
         found = np.flatnonzero(links)
-        return pa.table({"node": table["node"].take(pa.array(found)), "links": links[found], "root": table["node"].take(pa.array(label[found]))})
+        node = table["node"].to_numpy()
+        return pa.table({"node": node[found], "links": links[found], "root": node[label[found]]})
 
-    linked = scratch.saved(paired.groupBy(*cell, "low", "high").applyInArrow(link, "node long, links long, root long"))
-    found = group_summary(distinct.select("node", "copies", "least"), linked, scratch)
-    joined = usable.select("key", "node").join(found, "node").select("key", "n_links", "component")
-    alone = placed.where("vector is null").select("key", F.lit(0).cast("long").alias("n_links"), F.col("key").alias("component"))
+    linked = link_in_parts(split, "dim", link, scratch)
+    found = group_summary(nodes.select("node", "copies", "least"), linked, scratch)
+    joined = named.where("node is not null").select("key", "node").join(found, "node").select("key", "n_links", "component")
+    alone = named.where("node is null").select("key", F.lit(0).cast("long").alias("n_links"), F.col("key").alias("component"))
     return scratch.finish(joined.unionAll(alone))

@@ -161,3 +161,20 @@ def test_rows_of_large_families_are_shuffled_once(spark, monkeypatch):
     links = link_in_parts(rows, "family", link, Scratch(spark)).groupBy("node").agg(F.sum("links").alias("n")).collect()
     assert {r["node"]: r["n"] for r in links} == dict.fromkeys(range(60), 59)
     assert sent[0].where("held is not null").agg(F.sum(F.size("held"))).head()[0] == 60
+
+
+def test_vectors_are_saved_once(spark, monkeypatch):
+    """Also where many parts of them are compared with each other."""
+    monkeypatch.setattr("pipewatch.llm.embeddings.PART_VECTORS", 5)
+    held, real = [], Scratch.saved
+
+    def saved(self, df):
+        table = real(self, df)
+        if "held" in table.columns:
+            held.append(table.agg(F.sum(F.size("held"))).head()[0])
+        return table
+
+    monkeypatch.setattr(Scratch, "saved", saved)
+    vectors = np.random.default_rng(2).standard_normal((60, 8)).tolist()
+    link_embeddings(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>"))
+    assert held == [60]
