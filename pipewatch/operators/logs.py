@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pipewatch.functions import text as T
 from pipewatch.functions.time import seconds_between, utc_day, utc_timestamp
 from pipewatch.operators.sequence import DEFAULT_BLOCK, block_of, running_value
+from pipewatch.session import saved_once
 
 RECORD_COLUMNS = ["source", "component", "line_no", "n_lines", "message"]
 EVENT_COLUMNS = ["event_id", "source", "component", "line_no", "n_lines", "message", "date",
@@ -209,8 +210,9 @@ def redelivered_lines(lines: DataFrame) -> DataFrame:
 
 def out_of_order_records(events: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Records whose time is earlier than the latest time of an earlier record of the file."""
-    timed = events.filter(F.col("event_time").isNotNull()).select("source", "line_no",
-                                                                  "event_time")
+    # Saved, because the scan reads them twice, and records are costly to assemble.
+    timed = saved_once(events.filter(F.col("event_time").isNotNull())
+                       .select("source", "line_no", "event_time"), "record-times")
     scanned = running_value(timed, ["source"], "line_no", F.col("event_time"), "prior_max",
                             how="max", inclusive=False, block_size=block_size)
     return (scanned.filter(F.col("event_time") < F.col("prior_max"))

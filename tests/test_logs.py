@@ -118,3 +118,9 @@ def test_out_of_order_records(spark):
     got = sorted((r.line_no, r.prior_max.second) for r in
                  L.out_of_order_records(recs, block_size=2).collect())
     assert got == [(2, 5), (4, 9)]
+
+
+def test_records_are_assembled_once_to_find_their_order(spark, small):
+    events = spark.read.parquet(f"{small}/log_lines.parquet").select("source", "line_no", F.col("shipped_at").alias("event_time"))
+    found = L.out_of_order_records(events)
+    assert found.inputFiles() and not set(found.inputFiles()) & set(events.inputFiles())
