@@ -65,15 +65,19 @@ def assemble_records(lines: DataFrame, start_pattern: str = T.HEADER_PATTERN,
     record.  Lines before a file's first header form one record.  Copies of a line
     count once; a trailing carriage return and a leading byte-order mark are removed.
 
-    Returns ``source, component, line_no, n_lines, message`` (plus ``first_line`` and
-    ``arrived``, the first delivery of the record's first line, with ``keep_arrival``).
+    Returns ``source, component, line_no, n_lines, message`` (plus ``first_line``,
+    ``arrived``, the first delivery of the record's first line, and ``last_shipped``, the
+    last delivery of any of its lines, with ``keep_arrival``).
     """
     deduped = _dedupe(lines, block_size)
     header = F.coalesce(F.col("line").rlike(start_pattern), F.lit(False))
     # Last header of each block, aggregated map-side from the raw lines: copies of a
     # line do not change it, so this needs no de-duplication and only a tiny shuffle.
-    raw_header = F.coalesce(T.clean_line(F.col("line"), F.col("line_no")).rlike(start_pattern),
-                            F.lit(False))
+    if start_pattern == T.HEADER_PATTERN:
+        raw_header = T.starts_with_header(F.col("line"), F.col("line_no"))
+    else:
+        raw_header = F.coalesce(T.clean_line(F.col("line"), F.col("line_no")).rlike(start_pattern),
+                                F.lit(False))
     summary = (lines.groupBy("source", block_of(F.col("line_no"), block_size).alias("_blk"))
                .agg(F.max(F.when(raw_header, F.col("line_no"))).alias("_bval")))
     marked = running_value(deduped, ["source"], "line_no",
@@ -88,9 +92,10 @@ def assemble_records(lines: DataFrame, start_pattern: str = T.HEADER_PATTERN,
             F.array_join(F.transform(parts, lambda p: p["line"]), "\n").alias("message")]
     if keep_arrival:
         aggs += [F.min_by("first_shipped_at", "line_no").alias("arrived"),
-                 F.min_by("line", "line_no").alias("first_line")]
+                 F.min_by("line", "line_no").alias("first_line"),
+                 F.max("last_shipped_at").alias("last_shipped")]
     records = marked.groupBy("source", "_start").agg(*aggs).drop("_start")
-    cols = RECORD_COLUMNS + (["first_line", "arrived"] if keep_arrival else [])
+    cols = RECORD_COLUMNS + (["first_line", "arrived", "last_shipped"] if keep_arrival else [])
     return records.select(*cols)
 
 

@@ -33,12 +33,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipewatch.functions import text as T
 from pipewatch.operators.logs import assemble_records
-from pipewatch.session import ensure_checkpoint_dir
+from pipewatch.session import saved_once
 from pipewatch.sources.snapshots import file_exists, folder_numbers, read_partitions, write_partitions
 
 LINE_COLUMNS = ["source", "component", "line_no", "line", "shipped_at"]
@@ -46,17 +46,17 @@ _LINES = "source string, component string, line_no long, line string, shipped_at
 _FILES = "source string, max_line long, open_start long, last_shipped timestamp"
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """``df`` computed once and saved to the checkpoint folder, with a short plan.
-
-    The intermediates of a batch feed several writes; reading them back from the
-    checkpoint keeps each write's plan small and survives the loss of an executor.
-    Caching first stops the checkpoint from computing ``df`` a second time.
-    """
-    cached = df.persist()
-    saved = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return saved
+def _last_records(lines: DataFrame) -> DataFrame:
+    """The first line (``_last``) of each file's last record.  Of a line's copies, the one
+    delivered first counts, as in the records."""
+    header = T.starts_with_header(F.col("line"), F.col("line_no"))
+    by_line = (lines.groupBy("source", "line_no")
+               .agg(F.min(F.when(header, F.col("shipped_at"))).alias("_header"),
+                    F.min(F.when(~header, F.col("shipped_at"))).alias("_other")))
+    starts = F.col("_header").isNotNull() & (
+        F.col("_other").isNull() | (F.col("_header") <= F.col("_other")))
+    return by_line.groupBy("source").agg(
+        F.coalesce(F.max(F.when(starts, F.col("line_no"))), F.min("line_no")).alias("_last"))
 
 
 def _overwrite(df: DataFrame, path: str) -> None:
@@ -81,7 +81,6 @@ class RecordStore:
             "source", "component", "line_no", "n_lines", "message"))
         self.idle_seconds = idle_seconds
         self.extra_sinks = tuple(p.rstrip("/") for p in extra_sinks)
-        ensure_checkpoint_dir(spark)
 
     # -- tables ----------------------------------------------------------------------
     def _state(self, name: str, step: int | None, schema: str) -> DataFrame:
@@ -110,129 +109,105 @@ class RecordStore:
 
     def _run(self, batch: DataFrame, batch_id: int, final: bool) -> None:
         spark = self.spark
-        k = F.lit(batch_id)
-        lines_path = f"{self.path}/lines"
-        _overwrite(batch.select(*LINE_COLUMNS).withColumn("batch_id", k), lines_path)
+        _overwrite(batch.select(*LINE_COLUMNS).withColumn("batch_id", F.lit(batch_id)),
+                   f"{self.path}/lines")
         new = self._state("lines", batch_id, _LINES)
-
         previous = self._last_step(before=batch_id)
-        clocks = self._state("progress", previous, "clock timestamp").select("clock").unionAll(
-            new.select("shipped_at"))
-        clock_now = clocks.agg(F.max("clock")).first()[0]
         files = self._state("files", previous, _FILES)
-        open_lines = self._state("open_lines", previous, _LINES)
 
-        first_clean = T.clean_line(F.min_by("line", "line_no"), F.min("line_no"))
+        header = T.starts_with_header(F.col("line"), F.col("line_no"))
         touched = (new.groupBy("source")
                    .agg(F.min("line_no").alias("_min_new"), F.max("line_no").alias("_max_new"),
                         F.max("shipped_at").alias("_new_ship"),
-                        T.is_header(first_clean).alias("_first_is_header"))
+                        F.min(F.when(header, F.col("line_no"))).alias("_header"),
+                        F.min(F.when(~header, F.col("line_no"))).alias("_other"))
                    .join(files, "source", "left"))
+        first_is_header = (F.col("_header") == F.col("_min_new")) & ~F.coalesce(
+            F.col("_other") == F.col("_min_new"), F.lit(False))
         # Fast: the new lines extend the open record, start a new file, or start with a
         # header after everything emitted so far.  Slow: anything else (late lines).
         fast = (F.col("max_line").isNull()
                 | (F.col("open_start").isNotNull() & (F.col("_min_new") >= F.col("open_start")))
                 | (F.col("open_start").isNull() & (F.col("_min_new") > F.col("max_line"))
-                   & F.col("_first_is_header")))
-        touched = _cut(touched.withColumn("_fast", fast))
-        self._assemble_and_write(batch_id, final, clock_now, new, files, open_lines, touched)
+                   & first_is_header))
+        # The small tables on files are saved: several steps below read them, and their
+        # known size lets Spark join them to the lines without moving the lines.
+        touched = saved_once(touched.withColumn("_fast", F.coalesce(fast, F.lit(False))),
+                             "touched-files")
+        clocks = self._state("progress", previous, "clock timestamp").select("clock").unionAll(
+            touched.select("_new_ship"))
+        clock_now = clocks.agg(F.max("clock")).first()[0]
+        self._assemble_and_write(batch_id, final, clock_now, new, files, touched,
+                                 self._state("open_lines", previous, _LINES))
         _overwrite(spark.createDataFrame([(clock_now, batch_id)],
                                          "clock timestamp, batch_id int"),
                    f"{self.path}/progress")
 
-    def _assemble_and_write(self, batch_id, final, clock_now, new, files, open_lines, touched):
-        spark = self.spark
+    def _assemble_and_write(self, batch_id, final, clock_now, new, files, touched, open_lines):
         k = F.lit(batch_id)
-        idle_cut = None
+        idle = F.lit(final)
         if self.idle_seconds is not None and clock_now is not None:
-            idle_cut = F.lit(clock_now) - F.make_interval(secs=F.lit(float(self.idle_seconds)))
+            idle |= F.col("last_shipped") <= F.lit(clock_now) - F.make_interval(
+                secs=F.lit(float(self.idle_seconds)))
 
         # Files not touched now whose open record is due: idle, or the input ended.
-        waiting = (files.filter(F.col("open_start").isNotNull())
-                   .join(touched.select("source"), "source", "left_anti"))
-        if final:
-            due = waiting
-        elif idle_cut is not None:
-            due = waiting.filter(F.col("last_shipped") <= idle_cut)
-        else:
-            due = waiting.limit(0)
-        due = due.select("source", F.col("open_start").alias("start"))
-
-        fast = touched.filter(F.col("_fast")).select(
-            "source", F.coalesce("open_start", F.when(F.col("max_line").isNotNull(),
-                                                      F.col("_min_new")),
-                                 F.lit(0)).cast("long").alias("start"))
-        from_open = fast.unionByName(due)
-        redo = (open_lines.join(from_open.select("source"), "source", "left_semi")
-                .unionByName(new.join(fast.select("source"), "source", "left_semi")))
-        starts = from_open
+        due = (files.filter(F.col("open_start").isNotNull() & idle)
+               .join(touched.select("source"), "source", "left_anti"))
+        continued = touched.filter("_fast").select("source").unionAll(due.select("source"))
+        redo = open_lines.join(continued, "source", "left_semi")
         replaced = None
-
         slow = touched.filter(~F.col("_fast")).select("source", "_min_new")
-        if slow.limit(1).count() > 0:
-            stored = (spark.read.schema(f"{_LINES}, batch_id int").parquet(f"{self.path}/lines")
-                      .filter(F.col("batch_id") <= batch_id).drop("batch_id")
-                      .join(slow.select("source"), "source", "left_semi"))
-            clean = T.clean_line(F.col("line"), F.col("line_no"))
-            headers = (stored.join(slow, "source")
-                       .filter(T.is_header(clean) & (F.col("line_no") < F.col("_min_new")))
-                       .groupBy("source").agg(F.max("line_no").alias("_h")))
-            slow_starts = replaced = _cut(
-                slow.join(headers, "source", "left")
-                .select("source", F.coalesce("_h", F.lit(0)).cast("long").alias("start")))
-            redo = redo.unionByName(
-                stored.join(slow_starts, "source")
-                .filter(F.col("line_no") >= F.col("start")).drop("start"))
-            starts = starts.unionByName(slow_starts)
-
-        # Both are read by several writes below; save them rather than re-reading the
-        # stored lines for each.
-        redo = _cut(redo.select(*LINE_COLUMNS))
-        starts = _cut(starts)
-        self._emit(batch_id, final, idle_cut, files, open_lines, touched, due, redo, starts,
-                   replaced)
-
-    def _emit(self, batch_id, final, idle_cut, files, open_lines, touched, due, redo, starts,
-              replaced):
-        k = F.lit(batch_id)
-        records = assemble_records(redo)
-        last_ship = redo.groupBy("source").agg(F.max("shipped_at").alias("last_shipped"))
-        records = records.join(last_ship, "source")
-        w = Window.partitionBy("source")
-        records = records.withColumn("_last", F.col("line_no") == F.max("line_no").over(w))
-        idle_closed = F.lit(False) if idle_cut is None else F.col("last_shipped") <= idle_cut
-        due_files = due.select("source", F.lit(True).alias("_due"))
-        records = records.join(due_files, "source", "left")
-        closed = (~F.col("_last") | F.lit(final) | idle_closed
-                  | F.coalesce(F.col("_due"), F.lit(False)))
-        records = _cut(records.withColumn("_closed", closed))
-        emitted = self.transform(records.filter(F.col("_closed"))
-                                 .drop("_last", "_due", "_closed"))
-        emitted = emitted.withColumn("batch_id", k).persist()
-        for sink in (self.path + "/rows",) + self.extra_sinks:
-            self._publish(sink, batch_id, emitted, replaced)
-        emitted.unpersist()
-
-        reopened = (records.filter(~F.col("_closed"))
-                    .select("source", F.col("line_no").alias("_open")))
-        changed = starts.select("source").distinct()
-        # Per-file state: untouched files carry over; re-assembled ones get their new
-        # open record (or none) and delivery time.
-        updated = (changed.join(files, "source", "left")
+        if slow.isEmpty():
+            redo = redo.unionByName(new)
+        else:
+            replaced, again = self._from_last_header(batch_id, slow)
+            redo = (redo.unionByName(new.join(replaced, "source", "left_anti"))
+                    .unionByName(again))
+
+        changed = (_last_records(redo).join(files, "source", "left")
                    .join(touched.select("source", "_max_new", "_new_ship"), "source", "left")
-                   .join(reopened, "source", "left")
-                   .select("source",
-                           F.greatest("max_line", "_max_new").alias("max_line"),
-                           F.col("_open").cast("long").alias("open_start"),
+                   .select("source", F.greatest("max_line", "_max_new").alias("max_line"), "_last",
                            F.greatest("last_shipped", "_new_ship").alias("last_shipped")))
+        changed = saved_once(changed.select("source", "max_line",
+                                            F.when(~idle, F.col("_last")).alias("open_start"),
+                                            "last_shipped"), "changed-files")
+        # A file's lines from its open record on wait; the records before it are complete.
+        waiting = changed.filter(F.col("open_start").isNotNull()).select("source", "open_start")
+        complete = redo if final else (
+            redo.join(waiting, "source", "left")
+            .filter(F.col("open_start").isNull() | (F.col("line_no") < F.col("open_start"))))
+        records = assemble_records(complete.select(*LINE_COLUMNS), keep_arrival=True)
+        emitted = self.transform(records.drop("first_line", "arrived")).withColumn("batch_id", k)
+        rows = f"{self.path}/rows"
+        self._publish(rows, batch_id, emitted, replaced)
+        for sink in self.extra_sinks:
+            stored = read_partitions(self.spark, rows, "batch_id", emitted.schema)
+            self._publish(sink, batch_id, stored.filter(F.col("batch_id") == k), replaced)
+
+        # Untouched files keep their state and open lines.
         kept = files.join(changed, "source", "left_anti")
-        _overwrite(kept.unionByName(updated).withColumn("batch_id", k), f"{self.path}/files")
-        open_now = (redo.join(reopened, "source")
-                    .filter(F.col("line_no") >= F.col("_open")).drop("_open"))
+        _overwrite(kept.unionByName(changed).withColumn("batch_id", k), f"{self.path}/files")
+        open_now = redo.join(waiting, "source").filter(F.col("line_no") >= F.col("open_start"))
         carried = open_lines.join(changed, "source", "left_anti")
         _overwrite(carried.unionByName(open_now.select(*LINE_COLUMNS))
                    .withColumn("batch_id", k), f"{self.path}/open_lines")
 
+    def _from_last_header(self, batch_id: int, slow: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """For files with late lines: the last header before their first new line, and all
+        stored lines from there on."""
+        stored = (self.spark.read.schema(f"{_LINES}, batch_id int").parquet(f"{self.path}/lines")
+                  .filter(F.col("batch_id") <= batch_id).drop("batch_id"))
+        # Tested after the join, so that lines of other files are not searched for headers.
+        before = (F.col("line_no") < F.col("_min_new")) & T.starts_with_header(
+            F.col("line"), F.col("line_no"))
+        starts = saved_once(
+            stored.join(slow, "source").groupBy("source")
+            .agg(F.coalesce(F.max(F.when(before, F.col("line_no"))), F.lit(0)).alias("start")),
+            "late-files")
+        again = (stored.join(starts, "source").filter(F.col("line_no") >= F.col("start"))
+                 .select(*LINE_COLUMNS))
+        return starts, saved_once(again, "late-lines")
+
     def _publish(self, sink: str, batch_id: int, emitted: DataFrame,
                  replaced: DataFrame | None) -> None:
         """Add what this step emitted, without what earlier steps emitted for the files in

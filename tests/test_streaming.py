@@ -3,6 +3,7 @@
 import datetime as dt
 import tempfile
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pipewatch.operators.logs import assemble_records
@@ -70,6 +71,14 @@ def test_each_sink_holds_each_record_once(spark):
         assert _records(store.view()) == expected
 
 
+def test_lines_of_a_batch_are_not_copied_to_checkpoints(spark, monkeypatch):
+    copies, real = [], DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda df, *a, **k: copies.append(df.columns) or real(df, *a, **k))
+    store = RecordStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    store.process(_batch(spark, BATCHES[0]), 0)
+    assert copies == []
+
+
 def test_records_wait_for_next_header_or_idle_time(spark):
     store = RecordStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), idle_seconds=600)
     store.process(_batch(spark, BATCHES[0]), 0)
