@@ -13,7 +13,7 @@ from pipewatch.operators import logs as L
 from pipewatch.operators.coverage import reconcile_index as _reconcile
 from pipewatch.operators.graph import unknown_components as _unknown
 from pipewatch.plans.common import graph, tables
-from pipewatch.session import fresh_work_dir
+from pipewatch.session import fresh_work_dir, saved_once
 from pipewatch.sources.sinks import read_events, write_events
 
 
@@ -122,7 +122,17 @@ def backfill_days(spark: SparkSession, lines: DataFrame, events_path: str, first
     """Rebuild the event-day partitions ``first_day``..``last_day`` (UTC dates, inclusive)
     of the event table from ``lines``; other days and the null day are not touched."""
     first, last = date.fromisoformat(first_day), date.fromisoformat(last_day)
-    chosen = L.ingest(lines).filter(utc_day(F.col("event_time")).between(F.lit(first), F.lit(last)))
+    in_days = utc_day(F.col("event_time")).between(F.lit(first), F.lit(last))
+    # A record's time stands in its header: a date, and milliseconds that reach another day
+    # only with more than three digits.  So only files with a header that may count are
+    # assembled, from the first such header on.
+    start = F.left("line", F.lit(26))
+    day = F.regexp_extract(start, "^\ufeff?(\\d{4}-\\d{2}-\\d{2})[T ]\\d{2}:\\d{2}:\\d{2},", 1)
+    may_count = (day != "") & (day <= last_day) & ((day >= first_day) | start.rlike(r",\d{4}"))
+    starts = saved_once(lines.filter(may_count).groupBy("source").agg(F.min("line_no").alias("_from")),
+                        "backfill-files")
+    needed = lines.join(starts, "source").filter(F.col("line_no") >= F.col("_from")).drop("_from")
+    chosen = L.ingest(needed).filter(in_days)
     write_events(chosen, events_path, [first + timedelta(days=i) for i in range((last - first).days + 1)])
 
 

@@ -2,12 +2,15 @@
 hand-written log, and the file-level checks."""
 
 import datetime as dt
+import tempfile
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from pipewatch.operators import logs as L
+from pipewatch.plans.logs import backfill_days
+from pipewatch.sources.sinks import read_events, write_events
 
 T0 = dt.datetime(2026, 3, 5, 10, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -124,3 +127,22 @@ def test_records_are_assembled_once_to_find_their_order(spark, small):
     events = spark.read.parquet(f"{small}/log_lines.parquet").select("source", "line_no", F.col("shipped_at").alias("event_time"))
     found = L.out_of_order_records(events)
     assert found.inputFiles() and not set(found.inputFiles()) & set(events.inputFiles())
+
+
+def test_backfill_assembles_only_files_with_records_of_the_days(spark, monkeypatch):
+    # Made-up log lines for the test; the code of file c reaches into the next day.
+    rows = [("a", 1, "2026-03-09 10:00:00,000 ERROR before"), ("a", 2, "2026-03-10 10:00:00,000 ERROR in"),
+            ("a", 3, "  at f(A.java:1)"), ("b", 1, "2026-03-12 10:00:00,000 ERROR after"),
+            ("c", 1, "2026-03-09 23:59:59,5000 ERROR late code")]
+    lines = spark.createDataFrame([(s, "comp", n, text) for s, n, text in rows],
+                                  "source string, component string, line_no long, line string"
+                                  ).withColumn("shipped_at", F.current_timestamp())
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/events"
+    write_events(L.ingest(lines), path)
+    before = sorted(map(str, read_events(spark, path).collect()))
+    seen, real = [], L.ingest
+    monkeypatch.setattr(L, "ingest", lambda part: seen.extend(
+        (r.source, r.line_no) for r in part.collect()) or real(part))
+    backfill_days(spark, lines, path, "2026-03-10", "2026-03-11")
+    assert sorted(seen) == [("a", 2), ("a", 3), ("c", 1)]
+    assert sorted(map(str, read_events(spark, path).collect())) == before
