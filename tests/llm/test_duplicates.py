@@ -163,6 +163,21 @@ def test_rows_of_large_families_are_shuffled_once(spark, monkeypatch):
     assert sent[0].where("held is not null").agg(F.sum(F.size("held"))).head()[0] == 60
 
 
+def test_two_parts_reach_their_task_in_small_batches(spark):
+    rows = spark.range(1500).select(F.lit(1).alias("family"), F.lit(3).alias("parts"), (F.col("id") % 3).cast("int").alias("part"), "id")
+
+    def link(table, side):
+        """Gives the rows of the largest batch as the number of links."""
+        ids = table["id"].to_numpy()
+        largest = 0 if side is None else max(len(chunk) for chunk in table["id"].chunks)
+        assert side is None or ([*np.bincount(side)] == [500, 500] and len({*zip(side, ids % 3)}) == 2)
+        return pa.table({"node": ids, "links": np.full(len(ids), largest), "root": ids})
+
+    found = link_in_parts(rows, "family", link, Scratch(spark)).where("links > 0")
+    assert found.count() == 3000
+    assert found.agg(F.max("links")).head()[0] <= 256
+
+
 def test_vectors_are_saved_once(spark, monkeypatch):
     """Also where many parts of them are compared with each other."""
     monkeypatch.setattr("pipewatch.llm.embeddings.PART_VECTORS", 5)
