@@ -7,16 +7,17 @@ and gives each stored record a stable id.  Here each step is a DataFrame operato
 ``clean_lines`` -> ``assemble_records`` -> ``extract_fields`` -> ``drop_levels`` ->
 ``with_event_id``; :func:`ingest` chains them.
 
-Lines are partitioned once by ``(source, block of line numbers)``; de-duplication,
-header carry and partial record assembly all run on that partitioning, so a single
-very large file is still spread over many tasks.
+Lines are partitioned once by ``(source, block of line numbers)``, where a line that
+continues a record counts to the block in which the record starts.  De-duplication and
+record assembly both run on that partitioning, so lines are moved once, and a single very
+large file is still spread over many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pipewatch.functions import text as T
@@ -36,10 +37,9 @@ FIELDS_PREFIX_PATTERN = (
 )
 
 
-def _dedupe(lines: DataFrame, block_size: int) -> DataFrame:
-    """One row per (source, line_no), partitioned by (source, block)."""
-    staged = (lines.select("source", "component", "line_no", "line", "shipped_at")
-              .withColumn("_blk", block_of(F.col("line_no"), block_size))
+def _dedupe(lines: DataFrame, block: Column) -> DataFrame:
+    """One row per (source, line_no), partitioned by (source, ``block``)."""
+    staged = (lines.select("source", "component", "line_no", "line", "shipped_at", block.alias("_blk"))
               .repartition("source", "_blk"))
     return (staged.groupBy("source", "_blk", "line_no")
             .agg(F.min("component").alias("component"),
@@ -51,10 +51,22 @@ def _dedupe(lines: DataFrame, block_size: int) -> DataFrame:
             .drop("raw_line"))
 
 
+def _block_starts(lines: DataFrame, header: Column, block_size: int) -> DataFrame:
+    """For each block of a file after its first ``block_size`` lines: the first header in it
+    (``_first``, may be null) and the last block before it that has one (``_open``).  Of a
+    line's copies, the one delivered first counts."""
+    later = (lines.filter(F.col("line_no") >= block_size)
+             .groupBy("source", "line_no").agg(F.min_by(header, "shipped_at").alias("_header")))
+    firsts = (later.groupBy("source", block_of(F.col("line_no"), block_size).alias("_at"))
+              .agg(F.min(F.when(F.col("_header"), F.col("line_no"))).alias("_first")))
+    before = Window.partitionBy("source").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    return firsts.withColumn("_open", F.max(F.when(F.col("_first").isNotNull(), F.col("_at"))).over(before))
+
+
 def clean_lines(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Deduplicate shipped lines: one row per (source, line_no) with the cleaned text,
     first and last delivery time and the number of deliveries."""
-    return _dedupe(lines, block_size).select(
+    return _dedupe(lines, block_of(F.col("line_no"), block_size)).select(
         "source", "line_no", "component", "line", "first_shipped_at", "last_shipped_at",
         "deliveries")
 
@@ -69,22 +81,23 @@ def assemble_records(lines: DataFrame, start_pattern: str = T.HEADER_PATTERN,
     ``arrived``, the first delivery of the record's first line, and ``last_shipped``, the
     last delivery of any of its lines, with ``keep_arrival``).
     """
-    deduped = _dedupe(lines, block_size)
-    header = F.coalesce(F.col("line").rlike(start_pattern), F.lit(False))
-    # Last header of each block, aggregated map-side from the raw lines: copies of a
-    # line do not change it, so this needs no de-duplication and only a tiny shuffle.
     if start_pattern == T.HEADER_PATTERN:
         raw_header = T.starts_with_header(F.col("line"), F.col("line_no"))
     else:
         raw_header = F.coalesce(T.clean_line(F.col("line"), F.col("line_no")).rlike(start_pattern),
                                 F.lit(False))
-    summary = (lines.groupBy("source", block_of(F.col("line_no"), block_size).alias("_blk"))
-               .agg(F.max(F.when(raw_header, F.col("line_no"))).alias("_bval")))
-    marked = running_value(deduped, ["source"], "line_no",
-                           F.when(header, F.col("line_no")), "_start", how="last",
-                           inclusive=True, block_size=block_size, block_col="_blk",
-                           summary=summary)
-    marked = marked.withColumn("_start", F.coalesce(F.col("_start"), F.lit(0)))
+    # At most one row for every ``block_size`` lines, and none for shorter files.
+    starts = F.broadcast(_block_starts(lines, raw_header, block_size).withColumnRenamed("source", "_file"))
+    placed = lines.join(starts, (F.col("source") == F.col("_file"))
+                        & (block_of(F.col("line_no"), block_size) == F.col("_at")), "left")
+    home = F.when(F.col("line_no") >= F.col("_first"), F.col("_at")).otherwise(
+        F.coalesce(F.col("_open"), F.lit(0)))
+    deduped = _dedupe(placed, home)
+    header = F.coalesce(F.col("line").rlike(start_pattern), F.lit(False))
+    so_far = (Window.partitionBy("source", "_blk").orderBy("line_no")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    start = F.last(F.when(header, F.col("line_no")), ignorenulls=True).over(so_far)
+    marked = deduped.withColumn("_start", F.coalesce(start, F.lit(0)))
     parts = F.array_sort(F.collect_list(F.struct("line_no", "line")))
     aggs = [F.min("component").alias("component"),
             F.min("line_no").alias("line_no"),
@@ -94,7 +107,7 @@ def assemble_records(lines: DataFrame, start_pattern: str = T.HEADER_PATTERN,
         aggs += [F.min_by("first_shipped_at", "line_no").alias("arrived"),
                  F.min_by("line", "line_no").alias("first_line"),
                  F.max("last_shipped_at").alias("last_shipped")]
-    records = marked.groupBy("source", "_start").agg(*aggs).drop("_start")
+    records = marked.groupBy("source", "_blk", "_start").agg(*aggs).drop("_blk", "_start")
     cols = RECORD_COLUMNS + (["first_line", "arrived", "last_shipped"] if keep_arrival else [])
     return records.select(*cols)
 

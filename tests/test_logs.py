@@ -146,3 +146,15 @@ def test_backfill_assembles_only_files_with_records_of_the_days(spark, monkeypat
     backfill_days(spark, lines, path, "2026-03-10", "2026-03-11")
     assert sorted(seen) == [("a", 2), ("a", 3), ("c", 1)]
     assert sorted(map(str, read_events(spark, path).collect())) == before
+
+
+def test_first_delivery_of_a_line_decides_where_a_record_starts(spark):
+    # Made-up lines for the test; line 5 is sent again later with another text.
+    rows = [(1, "2026-03-02 12:00:00,000 ERROR x", 0), (2, "a", 0), (3, "b", 0), (4, "c", 0), (5, "d", 0),
+            (5, "2026-03-02 12:00:09,000 ERROR y", 9), (6, "e", 0), (7, "2026-03-02 12:00:10,000 WARN z", 0),
+            (8, "f", 0), (9, "g", 0)]
+    lines = spark.createDataFrame([("s", "c", n, text, dt.datetime(2026, 3, 2, 12, 0, at)) for n, text, at in rows],
+                                  "source string, component string, line_no long, line string, shipped_at timestamp")
+    for block_size in (2, 3, 100):
+        got = {(r.line_no, r.n_lines) for r in L.assemble_records(lines, block_size=block_size).collect()}
+        assert got == {(1, 6), (7, 3)}
