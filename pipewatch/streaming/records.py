fan_out_events: late lines are looked up only in the steps that can hold them

Symptom: A batch with late lines read all lines stored since the stream began, twice, so its cost grew with the age of the stream.
Evidence: Over 2.7 million lines the last of six batches read 5.4 million stored lines to find 1,431 of them; the run read 59.2 million rows, 21.5 million of them to cut the input into pieces.
Fix: Each step keeps the first and last header and the last line of the files it touched. From these a batch tells which steps hold lines after the header before a late line; it reads their lines once, and looks for replaced rows from the first of these steps on.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2392 -> 2116 s, shuffle 5.39 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 25.10 -> 17.19 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 189 -> 189 MB; at 6 GB of input CPU 7908 -> 6824 s, shuffle 35.07 -> 27.77 GB, spill 0.00 -> 0.00 GB, read 167.36 -> 112.93 GB, longest task 16 -> 25 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1870 -> 1997 s, shuffle 5.46 -> 4.32 GB, spill 0.00 -> 0.00 GB, read 25.17 -> 17.22 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 189 -> 189 MB.

@@ -8,6 +8,8 @@ Micro-batch n is step 2n; a flush after it is step 2n + 1, so that no later batc
 its place:
 
 ``lines``       every delivered line (the raw input of batch K);
+``touched``     per file with lines in batch K: their first and last number, and those of the
+                first and last header among them;
 ``rows``        rows emitted by batch K (records, or events derived from them), without
                 those that a later batch replaced;
 ``files``       per file after batch K: last line number, start of the open record
@@ -23,7 +25,7 @@ In the usual case a batch re-assembles a file from its open record: the open lin
 plus the new lines, never the stored history.  Only a file that receives a line
 before its open record (a late or re-sent line), or a continuation after its last
 record was already emitted, is re-read from ``lines``, from the header before its
-first new line, and the rows that earlier steps emitted from there on leave ``rows`` and
+first new line (``touched`` tells which steps have lines from there on), and the rows that earlier steps emitted from there on leave ``rows`` and
 every further sink in the same write that adds the new ones.  So each sink, read with
 ``read_partitions``, holds each record once and whole at any moment, and the work of a batch
 is its new lines, the open records and the files with late lines.  A batch reads the state of the step before it, not that of all steps.
@@ -33,7 +35,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pipewatch.functions import text as T
@@ -44,6 +46,9 @@ from pipewatch.sources.snapshots import file_exists, folder_numbers, read_partit
 LINE_COLUMNS = ["source", "component", "line_no", "line", "shipped_at"]
 _LINES = "source string, component string, line_no long, line string, shipped_at timestamp"
 _FILES = "source string, max_line long, open_start long, last_shipped timestamp"
+_TOUCHED = ("source string, _min_new long, _max_new long, _new_ship timestamp, _header long, "
+            "_last_header long, _other long, max_line long, open_start long, "
+            "last_shipped timestamp, _fast boolean")
 
 
 def _last_records(lines: DataFrame) -> DataFrame:
@@ -120,6 +125,7 @@ class RecordStore:
                    .agg(F.min("line_no").alias("_min_new"), F.max("line_no").alias("_max_new"),
                         F.max("shipped_at").alias("_new_ship"),
                         F.min(F.when(header, F.col("line_no"))).alias("_header"),
+                        F.max(F.when(header, F.col("line_no"))).alias("_last_header"),
                         F.min(F.when(~header, F.col("line_no"))).alias("_other"))
                    .join(files, "source", "left"))
         first_is_header = (F.col("_header") == F.col("_min_new")) & ~F.coalesce(
@@ -132,8 +138,9 @@ class RecordStore:
                    & first_is_header))
         # The small tables on files are saved: several steps below read them, and their
         # known size lets Spark join them to the lines without moving the lines.
-        touched = saved_once(touched.withColumn("_fast", F.coalesce(fast, F.lit(False))),
-                             "touched-files")
+        _overwrite(touched.withColumn("_fast", F.coalesce(fast, F.lit(False)))
+                   .withColumn("batch_id", F.lit(batch_id)), f"{self.path}/touched")
+        touched = self._state("touched", batch_id, _TOUCHED)
         clocks = self._state("progress", previous, "clock timestamp").select("clock").unionAll(
             touched.select("_new_ship"))
         clock_now = clocks.agg(F.max("clock")).first()[0]
@@ -155,14 +162,17 @@ class RecordStore:
                .join(touched.select("source"), "source", "left_anti"))
         continued = touched.filter("_fast").select("source").unionAll(due.select("source"))
         redo = open_lines.join(continued, "source", "left_semi")
-        replaced = None
+        replaced, since = None, batch_id
         slow = touched.filter(~F.col("_fast")).select("source", "_min_new")
         if slow.isEmpty():
             redo = redo.unionByName(new)
         else:
-            replaced, again = self._from_last_header(batch_id, slow)
-            redo = (redo.unionByName(new.join(replaced, "source", "left_anti"))
-                    .unionByName(again))
+            steps, stored = self._stored_lines(batch_id, slow)
+            since = min(steps, default=batch_id)
+            replaced = self._last_headers(stored, slow)
+            redo = redo.unionByName(
+                new.unionByName(stored).join(replaced, "source", "left")
+                .filter(F.col("start").isNull() | (F.col("line_no") >= F.col("start"))).drop("start"))
 
         changed = (_last_records(redo).join(files, "source", "left")
                    .join(touched.select("source", "_max_new", "_new_ship"), "source", "left")
@@ -179,10 +189,10 @@ class RecordStore:
         records = assemble_records(complete.select(*LINE_COLUMNS), keep_arrival=True)
         emitted = self.transform(records.drop("first_line", "arrived")).withColumn("batch_id", k)
         rows = f"{self.path}/rows"
-        self._publish(rows, batch_id, emitted, replaced)
+        self._publish(rows, batch_id, emitted, replaced, since)
         for sink in self.extra_sinks:
             stored = read_partitions(self.spark, rows, "batch_id", emitted.schema)
-            self._publish(sink, batch_id, stored.filter(F.col("batch_id") == k), replaced)
+            self._publish(sink, batch_id, stored.filter(F.col("batch_id") == k), replaced, since)
 
         # Untouched files keep their state and open lines.
         kept = files.join(changed, "source", "left_anti")
@@ -192,30 +202,44 @@ class RecordStore:
         _overwrite(carried.unionByName(open_now.select(*LINE_COLUMNS))
                    .withColumn("batch_id", k), f"{self.path}/open_lines")
 
-    def _from_last_header(self, batch_id: int, slow: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """For files with late lines: the last header before their first new line, and all
-        stored lines from there on."""
-        stored = (self.spark.read.schema(f"{_LINES}, batch_id int").parquet(f"{self.path}/lines")
-                  .filter(F.col("batch_id") <= batch_id).drop("batch_id"))
-        # Tested after the join, so that lines of other files are not searched for headers.
+    def _stored_lines(self, batch_id: int, slow: DataFrame) -> tuple[list[int], DataFrame]:
+        """For files with late lines: the lines that earlier steps stored from the last header
+        before the first new line on, or from a line before it, and the steps that were read."""
+        spark = self.spark
+        history = (spark.read.schema(f"{_TOUCHED}, batch_id int").parquet(f"{self.path}/touched")
+                   .filter(F.col("batch_id") < batch_id)
+                   .select("source", "batch_id", "_header", "_last_header", F.col("_max_new").alias("_max")))
+        known = (F.when(F.col("_last_header") < F.col("_min_new"), F.col("_last_header"))
+                 .when(F.col("_header") < F.col("_min_new"), F.col("_header")))
+        low = F.coalesce(F.max(known).over(Window.partitionBy("source")), F.lit(0))
+        # Each late file has a row of its own, also if no earlier step lists it.
+        seen = history.join(slow, "source").unionByName(slow, allowMissingColumns=True)
+        seen = saved_once(seen.select("source", "batch_id", "_max", low.alias("_low")), "late-steps")
+        steps = {r[0] for r in seen.filter(F.col("_max") >= F.col("_low")).select("batch_id").distinct().collect()}
+        # A store of an earlier version has steps without a table of touched files.
+        steps |= {n for n in set(folder_numbers(spark, f"{self.path}/lines", "batch_id"))
+                  - set(folder_numbers(spark, f"{self.path}/touched", "batch_id")) if n < batch_id}
+        lines = (spark.read.schema(f"{_LINES}, batch_id int").parquet(f"{self.path}/lines")
+                 .filter(F.col("batch_id").isin(*steps)).alias("l")
+                 .join(seen.alias("s"), F.expr("l.source = s.source and l.line_no >= s._low"), "left_semi"))
+        return sorted(steps), saved_once(lines.select(*LINE_COLUMNS), "late-lines")
+
+    def _last_headers(self, stored: DataFrame, slow: DataFrame) -> DataFrame:
+        """The line (``start``) of the last header before each file's first new line, or 0."""
         before = (F.col("line_no") < F.col("_min_new")) & T.starts_with_header(
             F.col("line"), F.col("line_no"))
-        starts = saved_once(
-            stored.join(slow, "source").groupBy("source")
-            .agg(F.coalesce(F.max(F.when(before, F.col("line_no"))), F.lit(0)).alias("start")),
-            "late-files")
-        again = (stored.join(starts, "source").filter(F.col("line_no") >= F.col("start"))
-                 .select(*LINE_COLUMNS))
-        return starts, saved_once(again, "late-lines")
+        headers = stored.join(slow, "source").filter(before).groupBy("source").agg(F.max("line_no").alias("start"))
+        return saved_once(slow.join(headers, "source", "left")
+                          .select("source", F.coalesce("start", F.lit(0)).alias("start")), "late-files")
 
     def _publish(self, sink: str, batch_id: int, emitted: DataFrame,
-                 replaced: DataFrame | None) -> None:
-        """Add what this step emitted, without what earlier steps emitted for the files in
-        ``replaced`` from line ``start`` on.  Readers see both changes at once."""
+                 replaced: DataFrame | None, since: int) -> None:
+        """Add what this step emitted, without what earlier steps, from ``since`` on, emitted for
+        the files in ``replaced`` from line ``start`` on.  Readers see both changes at once."""
         rows = None if replaced is None else read_partitions(self.spark, sink, "batch_id")
         steps = []
         if rows is not None:
-            earlier = rows.filter(F.col("batch_id") < batch_id).join(replaced, "source", "left")
+            earlier = rows.filter((F.col("batch_id") >= since) & (F.col("batch_id") < batch_id)).join(replaced, "source", "left")
             gone = F.coalesce(F.col("line_no") >= F.col("start"), F.lit(False))
             steps = [r[0] for r in earlier.filter(gone).select("batch_id").distinct().collect()]
         if steps:

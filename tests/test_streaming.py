@@ -1,6 +1,7 @@
 """The streaming record store against batch assembly over the same lines."""
 
 import datetime as dt
+import shutil
 import tempfile
 
 from pyspark.sql import DataFrame
@@ -71,6 +72,34 @@ def test_each_sink_holds_each_record_once(spark):
         assert _records(store.view()) == expected
 
 
+def test_late_lines_are_looked_up_in_the_steps_that_can_hold_them(spark, monkeypatch):
+    # Made-up log lines for the test: one file over three batches, then a late line of the third.
+    def text(n, minute):
+        return [("a", n, f"2026-03-02 12:{minute:02d}:00,000 ERROR e{n}", minute), ("a", n + 1, "  at f(A.java:1)", minute)]
+
+    batches = [text(1, 0), text(3, 1), [*text(5, 2), *text(8, 2)], [("a", 7, "  at late(A.java:9)", 9)]]
+    looked_up, real = [], RecordStore._stored_lines
+
+    def note(store, *args):
+        steps, lines = real(store, *args)
+        looked_up.append((steps, sorted(r.line_no for r in lines.collect())))
+        return steps, lines
+
+    monkeypatch.setattr(RecordStore, "_stored_lines", note)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i, rows in enumerate(batches[:3]):
+        RecordStore(spark, f"{folder}/new").process(_batch(spark, rows), i)
+    # A store of an earlier version has no table of touched files.
+    shutil.copytree(f"{folder}/new", f"{folder}/old", ignore=shutil.ignore_patterns("touched"))
+    expected = _records(assemble_records(_batch(spark, [r for rows in batches for r in rows])))
+    for name in ("new", "old"):
+        store = RecordStore(spark, f"{folder}/{name}")
+        store.process(_batch(spark, batches[3]), 3)
+        store.flush()
+        assert _records(store.view()) == expected
+    assert looked_up == [([4], [5, 6, 8, 9]), ([0, 2, 4], [1, 2, 3, 4, 5, 6, 8, 9])]
+
+
 def test_lines_of_a_batch_are_not_copied_to_checkpoints(spark, monkeypatch):
     copies, real = [], DataFrame.checkpoint
     monkeypatch.setattr(DataFrame, "checkpoint", lambda df, *a, **k: copies.append(df.columns) or real(df, *a, **k))
