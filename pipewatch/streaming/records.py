ingest_log_stream: open records are found among the last lines of each file

Symptom: To find the record that stays open in each file, a batch read all its lines again and shuffled one row for each; to store the open lines it read them all once more.
Evidence: Over 268 thousand lines these two steps read the lines of each of the six batches twice, and the first made a sixth of all shuffled data.
Fix: The last header of each file is already known when the touched files are listed. Only lines from there on are saved, in one read without a shuffle, and searched for the open record. Where a copy delivered earlier says that this line is no header, the file's other lines are searched too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2412 -> 2118 s, shuffle 5.39 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 22.99 -> 15.08 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 189 -> 189 MB; at 6 GB of input CPU 9631 -> 7273 s, shuffle 35.08 -> 27.76 GB, spill 0.00 -> 0.00 GB, read 154.82 -> 100.48 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 2248 -> 1990 s, shuffle 5.46 -> 4.32 GB, spill 0.00 -> 0.00 GB, read 23.01 -> 14.92 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 189 -> 189 MB.

@@ -52,16 +52,17 @@ _TOUCHED = ("source string, _min_new long, _max_new long, _new_ship timestamp, _
 
 
 def _last_records(lines: DataFrame) -> DataFrame:
-    """The first line (``_last``) of each file's last record.  Of a line's copies, the one
-    delivered first counts, as in the records."""
+    """The first line (``_last``) of each file's last record, and whether it is a header.  Of a
+    line's copies, the one delivered first counts, as in the records."""
     header = T.starts_with_header(F.col("line"), F.col("line_no"))
     by_line = (lines.groupBy("source", "line_no")
                .agg(F.min(F.when(header, F.col("shipped_at"))).alias("_header"),
                     F.min(F.when(~header, F.col("shipped_at"))).alias("_other")))
     starts = F.col("_header").isNotNull() & (
         F.col("_other").isNull() | (F.col("_header") <= F.col("_other")))
-    return by_line.groupBy("source").agg(
-        F.coalesce(F.max(F.when(starts, F.col("line_no"))), F.min("line_no")).alias("_last"))
+    last_start = F.max(F.when(starts, F.col("line_no")))
+    return by_line.groupBy("source").agg(F.coalesce(last_start, F.min("line_no")).alias("_last"),
+                                         last_start.isNotNull().alias("_is_header"))
 
 
 def _overwrite(df: DataFrame, path: str) -> None:
@@ -174,13 +175,27 @@ class RecordStore:
                 new.unionByName(stored).join(replaced, "source", "left")
                 .filter(F.col("start").isNull() | (F.col("line_no") >= F.col("start"))).drop("start"))
 
-        changed = (_last_records(redo).join(files, "source", "left")
-                   .join(touched.select("source", "_max_new", "_new_ship"), "source", "left")
-                   .select("source", F.greatest("max_line", "_max_new").alias("max_line"), "_last",
-                           F.greatest("last_shipped", "_new_ship").alias("last_shipped")))
-        changed = saved_once(changed.select("source", "max_line",
-                                            F.when(~idle, F.col("_last")).alias("open_start"),
-                                            "last_shipped"), "changed-files")
+        changed = (touched.select("source", F.greatest("max_line", "_max_new").alias("max_line"),
+                                  F.greatest("last_shipped", "_new_ship").alias("last_shipped"),
+                                  F.greatest("_last_header", "open_start").alias("_from"),
+                                  (~F.col("_fast") | F.col("_last_header").isNotNull()).alias("_skips"))
+                   .unionByName(due.select("source", "max_line", "last_shipped"), allowMissingColumns=True))
+        # The last record of a file is looked for from its last header on.
+        ends = changed.filter(~idle).select("source", "_from")
+        tails = saved_once(redo.join(ends, "source")
+                           .filter(F.col("_from").isNull() | (F.col("line_no") >= F.col("_from")))
+                           .select(*LINE_COLUMNS), "last-lines")
+        last = saved_once(_last_records(tails), "last-records")
+        # Where an earlier copy of that line is no header, the record starts further up.
+        further = (last.filter(~F.col("_is_header"))
+                   .join(changed.filter(F.col("_from").isNotNull() & F.col("_skips")), "source", "left_semi"))
+        if not further.isEmpty():
+            tails = saved_once(tails.join(further, "source", "left_anti")
+                               .unionByName(redo.join(further, "source", "left_semi")), "last-lines")
+            last = _last_records(tails)
+        changed = saved_once(changed.join(last, "source", "left")
+                             .select("source", "max_line", F.col("_last").alias("open_start"), "last_shipped"),
+                             "changed-files")
         # A file's lines from its open record on wait; the records before it are complete.
         waiting = changed.filter(F.col("open_start").isNotNull()).select("source", "open_start")
         complete = redo if final else (
@@ -197,7 +212,7 @@ class RecordStore:
         # Untouched files keep their state and open lines.
         kept = files.join(changed, "source", "left_anti")
         _overwrite(kept.unionByName(changed).withColumn("batch_id", k), f"{self.path}/files")
-        open_now = redo.join(waiting, "source").filter(F.col("line_no") >= F.col("open_start"))
+        open_now = tails.join(waiting, "source").filter(F.col("line_no") >= F.col("open_start"))
         carried = open_lines.join(changed, "source", "left_anti")
         _overwrite(carried.unionByName(open_now.select(*LINE_COLUMNS))
                    .withColumn("batch_id", k), f"{self.path}/open_lines")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pipewatch.operators.logs import assemble_records
 from pipewatch.sources.snapshots import read_partitions
+from pipewatch.streaming import records
 from pipewatch.streaming.jobs import detect_stream, incidents_by_component
 from pipewatch.streaming.records import RecordStore
 
@@ -100,6 +101,25 @@ def test_late_lines_are_looked_up_in_the_steps_that_can_hold_them(spark, monkeyp
     assert looked_up == [([4], [5, 6, 8, 9]), ([0, 2, 4], [1, 2, 3, 4, 5, 6, 8, 9])]
 
 
+def test_open_records_are_found_among_the_lines_from_the_last_header_on(spark, monkeypatch):
+    # Made-up log lines for the test.  Of line 5 of file b, the copy delivered first is no header.
+    rows = [("a", n, f"2026-03-02 12:00:00,000 ERROR e{n}" if n % 3 == 1 else "  at f(A.java:1)", 0) for n in range(1, 9)]
+    rows += [("b", 3, "2026-03-02 12:00:00,000 WARN y", 0), ("b", 4, "  at g(A.java:2)", 0), ("b", 5, "  at h(A.java:3)", 0),
+             ("b", 5, "2026-03-02 12:00:00,000 WARN z", 1)]
+    searched, real = [], records._last_records
+    monkeypatch.setattr(records, "_last_records",
+                        lambda lines: searched.append(sorted((r.source, r.line_no) for r in lines.collect())) or real(lines))
+    store = RecordStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    store.process(_batch(spark, rows), 0)
+    assert searched == [[("a", 7), ("a", 8), ("b", 5), ("b", 5)],
+                        [("a", 7), ("a", 8), ("b", 3), ("b", 4), ("b", 5), ("b", 5)]]
+    assert [(s, n) for s, n, _, _ in _records(store.view())] == [("a", 1), ("a", 4)]
+    more = [("a", 9, "  at i(A.java:4)", 2), ("b", 6, "2026-03-02 12:02:00,000 WARN last", 2)]
+    store.process(_batch(spark, more), 1)
+    store.flush()
+    assert _records(store.view()) == _records(assemble_records(_batch(spark, rows + more)))
+
+
 def test_lines_of_a_batch_are_not_copied_to_checkpoints(spark, monkeypatch):
     copies, real = [], DataFrame.checkpoint
     monkeypatch.setattr(DataFrame, "checkpoint", lambda df, *a, **k: copies.append(df.columns) or real(df, *a, **k))
